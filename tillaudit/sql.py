@@ -1,0 +1,9 @@
+"""Reference SQL of the queries whose result plain SQL can state, for DuckDB over the
+input tables registered as views under their names. The tests compare each query with
+its SQL; the SQL is a specification, not how the library computes."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
