@@ -420,3 +420,14 @@ def streaming_silent_retailers(spark: SparkSession, root: str) -> DataFrame:
     agg = stream_jobs.retailer_last_date_stream(_detail_stream(ctx), ctx.as_of_date)
     snap = stream_jobs.run_snapshot(agg, f"{work}/last", f"{work}/checkpoint")
     return stream_jobs.silent_retailers(snap, ctx.retailer_map, ctx.as_of_date)
+
+
+def watermark_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Work through each market's backlog in windows of at most 30 days, advancing a
+    stored copy of the watermarks after each window."""
+    from .plans.catchup import catch_up
+
+    ctx = context(spark, root)
+    table = VersionedTable(spark, new_work_dir(spark, "catchup"), WATERMARK_SCHEMA)
+    table.write(ctx.watermarks.select("market", "latest_date"))
+    return catch_up(ctx.sales, ctx.market_config, table, ctx.as_of_date)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import missing
-from ..schema import LINE_COLUMNS
+from ..schema import FEED_COLUMNS, LINE_COLUMNS
 from ..sources.config import Markets
 
 
@@ -170,3 +170,72 @@ def duplicate_key_hotspots(rows: DataFrame, top: int = 100) -> DataFrame:
     return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *keys, "rows"
     )
+
+
+# Reference SQL of the reports (DuckDB).
+_SALES = "(SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month)"
+
+
+def _line_group_sql(source: str) -> str:
+    keys = ", ".join(["market", *[c for c in LINE_COLUMNS if c != "market"]])
+    return f"""
+SELECT arg_min(record_id, (bq_insert_timestamp, record_id)) AS first_record_id, market,
+       count(*) AS copies, max(bq_insert_timestamp) AS last_insert
+FROM {source} GROUP BY {keys}
+"""
+
+
+REDELIVERED_LINES_SQL = f"SELECT * FROM ({_line_group_sql(_SALES)}) WHERE copies > 1"
+
+FIRST_COPIES_SQL = f"""
+SELECT g.first_record_id AS record_id, g.market, p.bq_insert_timestamp
+FROM ({_line_group_sql("pos_detail")}) g JOIN pos_detail p ON p.record_id = g.first_record_id
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT s.record_id, s.market, s.sales_date, s.bq_insert_timestamp,
+       CAST(datediff('day', s.sales_date, CAST(timezone('UTC', s.bq_insert_timestamp) AS DATE)) AS INTEGER) AS days_late
+FROM {_SALES} s JOIN watermarks w ON w.market = s.market
+WHERE s.sales_date <= w.latest_date
+  AND s.bq_insert_timestamp >= timezone('UTC', CAST(w.latest_date + 1 AS TIMESTAMP))
+"""
+
+FEED_FRESHNESS_SQL = """
+WITH f AS (
+  SELECT 'detail' AS feed, market, retailer_id, max(sales_date) AS last_sales_date, max(bq_insert_timestamp) AS last_load
+  FROM pos_detail WHERE sales_date <= DATE '2027-01-10' GROUP BY ALL
+  UNION ALL
+  SELECT 'month', market, retailer_id, max(sales_date), max(bq_insert_timestamp)
+  FROM pos_month WHERE sales_date <= DATE '2027-01-10' GROUP BY ALL
+)
+SELECT m.market, m.retailer_id, feeds.feed, f.last_sales_date, f.last_load,
+       CAST(datediff('day', f.last_sales_date, DATE '2027-01-10') AS INTEGER) AS days_behind
+FROM retailer_map m CROSS JOIN (VALUES ('detail'), ('month')) feeds(feed)
+LEFT JOIN f ON f.market = m.market AND f.retailer_id = m.retailer_id AND f.feed = feeds.feed
+"""
+
+DUPLICATE_KEY_HOTSPOTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, market NULLS FIRST, sales_date NULLS FIRST,
+                                prod_key NULLS FIRST, retailer_id NULLS FIRST) AS INTEGER) AS rank,
+       market, sales_date, prod_key, retailer_id, rows
+FROM (SELECT market, sales_date, prod_key, retailer_id, count(*) AS rows FROM {_SALES} GROUP BY ALL)
+ORDER BY rank LIMIT 100
+"""
+
+COLUMN_MISSING_PROFILE_SQL = f"""
+WITH s AS {_SALES},
+flags AS (
+  UNPIVOT (SELECT market, {", ".join(
+      (f'CAST(({n} IS NULL OR isnan({n})) AS INTEGER) AS "{n}"' if n in ("pos_unit_sales_qty", "pos_volume_sales_qty")
+       else f'CAST(({n} IS NULL) AS INTEGER) AS "{n}"')
+      for n in FEED_COLUMNS if n not in ("record_id", "market"))} FROM s)
+  ON COLUMNS(* EXCLUDE (market)) INTO NAME column_name VALUE missing
+),
+names AS (SELECT unnest([{", ".join(repr(n) for n in FEED_COLUMNS if n not in ("record_id", "market"))}]) AS column_name),
+agg AS (SELECT market, column_name, count(*) AS rows, sum(missing) AS missing FROM flags GROUP BY ALL)
+SELECT mc.market_name AS country, names.column_name, coalesce(agg.rows, 0) AS rows,
+       CAST(coalesce(agg.missing, 0) AS BIGINT) AS missing,
+       CASE WHEN coalesce(agg.rows, 0) = 0 THEN NULL ELSE agg.missing / agg.rows END AS missing_share
+FROM market_config mc CROSS JOIN names
+LEFT JOIN agg ON agg.market = mc.market_code AND agg.column_name = names.column_name
+"""

@@ -85,3 +85,38 @@ def dormant_stores(rows: DataFrame, markets: Markets, **kw) -> DataFrame:
 
 def dormant_products(rows: DataFrame, markets: Markets, **kw) -> DataFrame:
     return dormant_entities(rows, "prod_key", markets, **kw)
+
+
+# Reference SQL of the dormancy queries (DuckDB).
+def _dormant_sql(entity: str) -> str:
+    return f"""
+WITH s AS (SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month),
+base AS (
+  SELECT s.record_id, s.market, s.{entity} AS entity, s.prod_key, s.sales_date,
+         CAST(date_trunc('month', s.sales_date) AS DATE) AS m, CAST(s.pos_sales_amt AS DOUBLE) AS amt
+  FROM s JOIN market_config mc ON mc.market_code = s.market
+  WHERE s.sales_date IS NOT NULL AND s.{entity} IS NOT NULL
+),
+monthly AS (SELECT market, entity, m, avg(amt) AS a FROM base GROUP BY ALL),
+prev AS (SELECT market, entity, m, lag(a) OVER (PARTITION BY market, entity ORDER BY m) AS p FROM monthly),
+cand AS (
+  SELECT b.*, prev.p FROM base b JOIN prev USING (market, entity, m)
+  WHERE b.amt IS NOT NULL AND prev.p IS NOT NULL
+    AND CASE WHEN prev.p = 0 THEN b.amt < 0 ELSE (prev.p - b.amt) / prev.p * 100 > 90 END
+),
+kept AS (
+  SELECT * FROM cand c WHERE EXISTS (
+    SELECT 1 FROM base z WHERE z.market = c.market AND z.prod_key IS NOT DISTINCT FROM c.prod_key
+      AND z.amt = 0 AND z.m = CAST(c.m + INTERVAL 1 MONTH AS DATE))
+),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY market, entity ORDER BY sales_date, record_id) AS rn FROM kept)
+SELECT mc.market_name AS country, f.entity AS {entity}, f.record_id, f.sales_date,
+       strftime(f.sales_date, '%Y-%m') AS year_month, f.amt AS sales_amount, f.p AS previous_average_sale,
+       CASE WHEN f.p = 0 THEN NULL ELSE (f.p - f.amt) / f.p * 100 END AS drop_percentage
+FROM firsts f JOIN market_config mc ON mc.market_code = f.market
+WHERE f.rn = 1
+"""
+
+
+DORMANT_STORES_SQL = _dormant_sql("retailer_store_id")
+DORMANT_PRODUCTS_SQL = _dormant_sql("prod_key")

@@ -202,3 +202,68 @@ def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
     used_runs = extensions.select(*GAP_KEY, "_run").distinct()
     added = runs.join(used_runs, [*GAP_KEY, "_run"], "left_anti").select(*GAP_COLUMNS)
     return merged_hist.unionByName(added).distinct()
+
+
+# Reference SQL of the gap queries (DuckDB). Unlike the Spark plan, it enumerates every
+# bucket of each entity's span and removes the occupied ones.
+def _gaps_sql(entity: str, labels: dict[str, str]) -> str:
+    return f"""
+WITH s AS (SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month),
+d AS (SELECT DISTINCT mc.market_name AS country, s.{entity} AS entity, s.sales_date
+      FROM s JOIN market_config mc ON mc.market_code = s.market
+      WHERE s.sales_date IS NOT NULL AND s.{entity} IS NOT NULL),
+f AS (SELECT *, min(sales_date) OVER (PARTITION BY country, entity) AS first_date FROM d),
+g AS (SELECT * FROM (VALUES ('Week'), ('Half-Week'), ('Month'), ('Quarter'), ('Year')) t(grain)),
+occ AS (
+  SELECT DISTINCT country, entity, first_date, grain,
+    CASE grain
+      WHEN 'Week' THEN CAST(floor(datediff('day', DATE '1970-01-05', sales_date) / 7) AS BIGINT)
+      WHEN 'Half-Week' THEN CAST(floor(datediff('day', first_date, sales_date) / 2) AS BIGINT)
+      WHEN 'Month' THEN year(sales_date) * 12 + month(sales_date) - 1
+      WHEN 'Quarter' THEN CAST(floor((year(sales_date) * 12 + month(sales_date) - 1) / 3) AS BIGINT)
+      ELSE year(sales_date) END AS idx
+  FROM f, g
+),
+span AS (SELECT country, entity, first_date, grain, min(idx) AS lo, max(idx) AS hi FROM occ GROUP BY ALL),
+every AS (SELECT country, entity, first_date, grain, unnest(generate_series(lo, hi)) AS idx FROM span),
+holes AS (SELECT * FROM every e WHERE NOT EXISTS (
+  SELECT 1 FROM occ o WHERE o.country = e.country AND o.entity = e.entity AND o.grain = e.grain AND o.idx = e.idx)),
+b AS (
+  SELECT country, entity, grain,
+    CASE grain
+      WHEN 'Week' THEN DATE '1970-01-05' + CAST(idx * 7 AS INTEGER)
+      WHEN 'Half-Week' THEN first_date + CAST(idx * 2 AS INTEGER)
+      WHEN 'Month' THEN make_date(CAST(idx // 12 AS INTEGER), CAST(idx % 12 + 1 AS INTEGER), 1)
+      WHEN 'Quarter' THEN make_date(CAST(idx // 4 AS INTEGER), CAST((idx % 4) * 3 + 1 AS INTEGER), 1)
+      ELSE make_date(CAST(idx AS INTEGER), 1, 1) END AS gap_start
+  FROM holes
+),
+e AS (
+  SELECT *, CAST(CASE grain
+      WHEN 'Week' THEN gap_start + 6
+      WHEN 'Half-Week' THEN gap_start + 1
+      WHEN 'Month' THEN last_day(gap_start)
+      WHEN 'Quarter' THEN last_day(gap_start + INTERVAL 2 MONTH)
+      ELSE make_date(year(gap_start), 12, 31) END AS DATE) AS gap_end
+  FROM b
+),
+r AS (
+  SELECT *, CASE WHEN grain = 'Half-Week' THEN gap_start ELSE gap_end END AS period_start_date,
+    CAST(CASE grain
+      WHEN 'Week' THEN gap_end + 7
+      WHEN 'Half-Week' THEN gap_start + 3
+      WHEN 'Month' THEN last_day(gap_start + INTERVAL 1 MONTH)
+      WHEN 'Quarter' THEN last_day(gap_start + INTERVAL 5 MONTH)
+      ELSE make_date(year(gap_start) + 1, 12, 31) END AS DATE) AS period_end_date
+  FROM e
+)
+SELECT country, '{labels["entity_type"]}' AS entity_type, entity, grain AS missing_period,
+       period_start_date, period_end_date,
+       CAST(datediff('day', period_start_date, period_end_date) + 1 AS INTEGER) AS days_missing,
+       '{labels["error_type"]}' AS error_type, '{labels["columns"]}' AS columns, gap_start, gap_end
+FROM r
+"""
+
+
+RETAILER_GAPS_SQL = _gaps_sql("retailer_name", RETAILER)
+PRODUCT_GAPS_SQL = _gaps_sql("prod_key", PRODUCT)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import sqltext
 from ..functions.keys import composite_key
 from ..sources.config import Markets
 from ..sources.tables import broadcast_if_bounded
@@ -94,3 +95,48 @@ def product_key_flag():
 def product_key_check(rows: DataFrame, markets: Markets) -> DataFrame:
     """Rows whose product key reference is null or not exactly the expected key."""
     return to_findings(rows.where(product_key_flag()), markets, PRODUCT_KEY_ERROR, F.lit(PRODUCT_KEY_COLUMNS))
+
+
+# Reference SQL of the key checks (DuckDB).
+_SALES_AND_COUNTRY = f"FROM {sqltext.SALES} s {sqltext.COUNTRY_JOIN}"
+
+
+def _none(col: str) -> str:
+    return f"coalesce(CAST(s.{col} AS VARCHAR), 'None')"
+
+
+_STORE_KEY_SQL = f"({_none('country_code')} || '_' || {_none('retailer_id')} || '_' || {_none('retailer_store_id')})"
+_PRODUCT_KEY_SQL = (
+    f"({_none('country_code')} || '_' || {_none('retailer_id')} || '_' || {_none('mfgr_name')} || '_' "
+    f"|| {_none('retailer_prod_id')})"
+)
+
+RETAILER_NAME_MISMATCH_SQL = f"""
+{sqltext.finding_select(f"'{RETAILER_ERROR}'", f"'{RETAILER_COLUMNS}'")}
+{_SALES_AND_COUNTRY}
+LEFT JOIN retailer_map m ON m.market = s.market AND m.retailer_id = s.retailer_id
+WHERE CASE WHEN m.retailer_id IS NULL THEN s.retailer_name IS NOT NULL
+           ELSE s.retailer_name IS DISTINCT FROM m.retailer_name END
+"""
+
+STORE_KEY_MISMATCH_SQL = f"""
+{sqltext.finding_select(f"'{STORE_KEY_ERROR}'", f"'{STORE_KEY_COLUMNS}'")}
+{_SALES_AND_COUNTRY}
+WHERE s.sales_store_key_reference IS NULL OR s.sales_store_key_reference <> {_STORE_KEY_SQL}
+"""
+
+STORE_KEY_WITH_SUFFIXES_SQL = f"""
+{sqltext.finding_select(f"'{STORE_KEY_ERROR}'", f"'{STORE_KEY_COLUMNS}'")}
+{_SALES_AND_COUNTRY}
+LEFT JOIN store_suffixes x ON x.retailer_id = s.retailer_id
+WHERE s.sales_store_key_reference IS NULL
+   OR (s.sales_store_key_reference <> {_STORE_KEY_SQL}
+       AND NOT coalesce(list_contains(list_transform(x.suffixes, lambda sfx: {_STORE_KEY_SQL} || '_' || sfx),
+                                      s.sales_store_key_reference), false))
+"""
+
+PRODUCT_KEY_MISMATCH_SQL = f"""
+{sqltext.finding_select(f"'{PRODUCT_KEY_ERROR}'", f"'{PRODUCT_KEY_COLUMNS}'")}
+{_SALES_AND_COUNTRY}
+WHERE s.sales_prod_key_reference IS NULL OR s.sales_prod_key_reference <> {_PRODUCT_KEY_SQL}
+"""

@@ -110,3 +110,43 @@ def last_refresh(spark: SparkSession, market_config: DataFrame, rule_sheet: Data
     else:
         base = base.withColumn("last_refresh", F.lit(None).cast("timestamp"))
     return base.select("country", "last_refresh")
+
+
+# Reference SQL of the profile queries.
+_SALES = "(SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month)"
+
+MISSING_COLUMNS_SQL = """
+WITH c AS (SELECT market_name, unnest(contract_columns) AS name,
+                  generate_subscripts(contract_columns, 1) AS pos FROM market_config),
+feed_cols AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'pos_detail')
+SELECT mc.market_name AS country,
+       coalesce(string_agg(c.name, ', ' ORDER BY c.pos)
+                FILTER (WHERE c.name NOT IN (SELECT column_name FROM feed_cols)), '') AS missing_columns
+FROM market_config mc LEFT JOIN c ON c.market_name = mc.market_name
+GROUP BY mc.market_name
+"""
+
+TABLE_SHAPE_SQL = f"""
+SELECT mc.market_name AS country, count(s.market) AS number_of_rows, 51 AS number_of_columns
+FROM market_config mc LEFT JOIN {_SALES} s ON s.market = mc.market_code
+GROUP BY mc.market_name
+"""
+
+MEASURE_TOTALS_SQL = f"""
+SELECT mc.market_name AS country,
+       CAST(coalesce(sum(s.pos_sales_amt), 0) AS DOUBLE) AS total_sales_amount,
+       coalesce(sum(CASE WHEN s.pos_unit_sales_qty IS NULL OR isnan(s.pos_unit_sales_qty)
+                          OR isinf(s.pos_unit_sales_qty) THEN 0 ELSE s.pos_unit_sales_qty END), 0)
+         AS total_unit_sales_quantity
+FROM market_config mc LEFT JOIN {_SALES} s ON s.market = mc.market_code
+GROUP BY mc.market_name
+"""
+
+EMPTY_ROWS_SQL = f"""
+SELECT mc.market_name AS country,
+       count(s.market) FILTER (WHERE {" AND ".join(
+           f"(s.{c} IS NULL OR isnan(s.{c}))" if c in ("pos_unit_sales_qty", "pos_volume_sales_qty") else f"s.{c} IS NULL"
+           for c in DATA_COLUMNS)}) AS empty_rows
+FROM market_config mc LEFT JOIN {_SALES} s ON s.market = mc.market_code
+GROUP BY mc.market_name
+"""

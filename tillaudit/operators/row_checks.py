@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import sqltext as _sql
 from ..functions.dates import parsed_timestamp, unparseable_date
 from ..functions.text import TEXT_CLASSES, content_class, has_control_char
 from ..functions.values import missing, sanitized_number
+from ..schema import FEED_FIELDS as FEED_FIELDS_FOR_SQL
 from ..sources.config import Markets, RuleBook
 from .findings import ENTRY_TYPE, entry, explode_entries, to_findings
 
@@ -356,3 +358,192 @@ def numeric_column_check(
             F.col("column_name").alias("columns"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL of the row checks (DuckDB), generic over the rule sheet: each feed
+# column gets one flag per row, unpivoted and joined with the listed columns.
+
+
+
+def _sql_missing(name, dtype):
+    return _sql.missing_sql(name, dtype)
+
+
+def _sql_control(name, dtype):
+    if isinstance(dtype, T.StringType):
+        return f"coalesce(regexp_matches({name}, '[\\x00-\\x1F\\x7F-\\x9F]'), false)"
+    return "false"
+
+
+def _sql_negative(name, dtype):
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"(CASE WHEN {name} IS NULL OR isnan({name}) OR isinf({name}) THEN 0 ELSE {name} END < 0)"
+    if isinstance(dtype, T.NumericType):
+        return f"(coalesce({name}, 0) < 0)"
+    if isinstance(dtype, T.StringType):
+        return f"coalesce(TRY_CAST({name} AS DECIMAL(38, 9)) < 0, false)"
+    return "false"
+
+
+_DATE_TEXT = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
+_TS_TEXT = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+
+
+def _sql_parsed(name, dtype):
+    if isinstance(dtype, T.StringType):
+        return (
+            f"(CASE WHEN regexp_matches({name}, {_DATE_TEXT}) THEN try_strptime({name}, '%Y-%m-%d') "
+            f"WHEN regexp_matches({name}, {_TS_TEXT}) THEN try_strptime({name}, '%Y-%m-%d %H:%M:%S') END)"
+        )
+    if isinstance(dtype, T.DateType):
+        return f"CAST({name} AS TIMESTAMP)"
+    return "CAST(NULL AS TIMESTAMP)"
+
+
+def _sql_unparseable(name, dtype):
+    if isinstance(dtype, T.StringType):
+        return f"({name} IS NOT NULL AND {_sql_parsed(name, dtype)} IS NULL)"
+    return "false"
+
+
+def _sql_future(name, dtype):
+    return f"coalesce({_sql_parsed(name, dtype)} > TIMESTAMP '2027-01-10 00:00:00', false)"
+
+
+MISSING_VALUE_SQL = _sql.flagged_rows_sql("Null", NULL_ERROR, _sql_missing)
+NAN_VALUE_SQL = _sql.flagged_rows_sql("NaN", NAN_ERROR, _sql_missing)
+CONTROL_CHARACTER_SQL = _sql.flagged_rows_sql("Bad Character", CONTROL_ERROR, _sql_control)
+NEGATIVE_VALUE_SQL = _sql.flagged_cells_sql("Negatives", NEGATIVE_ERROR, _sql_negative)
+UNPARSEABLE_DATE_SQL = _sql.flagged_cells_sql("Invalid Date", UNPARSEABLE_DATE_ERROR, _sql_unparseable)
+
+
+def _first_listed_sql(check_name: str, error_type: str, flag_of, absent_flags: bool) -> str:
+    absent = "coalesce(f.flag, true)" if absent_flags else "coalesce(f.flag, false)"
+    return f"""
+WITH s AS {_sql.SALES},
+r AS (SELECT market, arg_min(column_name, line_no) AS column_name FROM {_sql.rule_columns(check_name)} GROUP BY market),
+f AS {_sql.cells(flag_of)},
+hits AS (
+  SELECT s.record_id, r.column_name FROM s JOIN r ON r.market = s.market
+  LEFT JOIN f ON f.record_id = s.record_id AND f.column_name = r.column_name
+  WHERE {absent}
+)
+{_sql.finding_select(f"'{error_type}'", "hits.column_name")}
+FROM s JOIN hits ON hits.record_id = s.record_id {_sql.COUNTRY_JOIN}
+"""
+
+
+COUNTRY_CODE_MISMATCH_SQL = _first_listed_sql(
+    "Country Code", COUNTRY_ERROR, lambda n, t: f"(CAST({n} AS VARCHAR) IS DISTINCT FROM market)", True
+)
+FUTURE_DATE_SQL = _first_listed_sql("Invalid Date", FUTURE_DATE_ERROR, _sql_future, False)
+
+
+def _sql_as_double(name, dtype):
+    if isinstance(dtype, T.NumericType):
+        return f"CAST({name} AS DOUBLE)"
+    return f"TRY_CAST({name} AS DOUBLE)"
+
+
+ZERO_MISMATCH_SQL = f"""
+WITH s AS {_sql.SALES},
+r AS (SELECT market, column_name, row_number() OVER (PARTITION BY market ORDER BY line_no) AS k
+      FROM {_sql.rule_columns("Sales Mismatch")}
+      WHERE column_name IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'pos_detail')),
+pair AS (SELECT market, max(column_name) FILTER (WHERE k = 1) AS a, max(column_name) FILTER (WHERE k = 2) AS b
+         FROM r GROUP BY market HAVING count(*) >= 2),
+miss AS {_sql.cells(_sql_missing)},
+zero AS {_sql.cells(lambda n, t: f"({_sql_as_double(n, t)} = 0)" if isinstance(t, (T.NumericType, T.StringType)) else "false")},
+hits AS (
+  SELECT s.record_id, pair.a || ', ' || pair.b AS cols
+  FROM s JOIN pair ON pair.market = s.market
+  JOIN miss ma ON ma.record_id = s.record_id AND ma.column_name = pair.a
+  JOIN miss mb ON mb.record_id = s.record_id AND mb.column_name = pair.b
+  JOIN zero za ON za.record_id = s.record_id AND za.column_name = pair.a
+  JOIN zero zb ON zb.record_id = s.record_id AND zb.column_name = pair.b
+  WHERE NOT ma.flag AND NOT mb.flag AND coalesce(za.flag, false) <> coalesce(zb.flag, false)
+)
+{_sql.finding_select(f"'{MISMATCH_ERROR}'", "hits.cols")}
+FROM s JOIN hits ON hits.record_id = s.record_id {_sql.COUNTRY_JOIN}
+"""
+
+
+def _sql_text(name, dtype):
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CASE WHEN isnan({name}) THEN 'NaN' ELSE CAST({name} AS VARCHAR) END"
+    return f"CAST({name} AS VARCHAR)"
+
+
+def _value_cells() -> str:
+    fields = [(n, t) for n, t in FEED_FIELDS_FOR_SQL if n not in ("record_id", "market")]
+    exprs = ", ".join(
+        f"struct_pack(v := {_sql_text(n, t)}, isnull := {n} IS NULL) AS \"{n}\"" for n, t in fields
+    )
+    return (
+        f"(UNPIVOT (SELECT record_id, market, {exprs} FROM {_sql.SALES}) "
+        "ON COLUMNS(* EXCLUDE (record_id, market)) INTO NAME column_name VALUE cell)"
+    )
+
+
+
+DUPLICATE_ROWS_SQL = f"""
+WITH s AS {_sql.SALES},
+r AS (SELECT * FROM {_sql.rule_columns("Duplicate")}
+      WHERE column_name IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'pos_detail')),
+listed AS (SELECT market, string_agg(column_name, ', ' ORDER BY line_no) AS cols FROM r GROUP BY market),
+c AS {_value_cells()},
+keys AS (
+  SELECT c.record_id, c.market, list(c.cell ORDER BY r.line_no) AS k
+  FROM c JOIN r ON r.market = c.market AND r.column_name = c.column_name
+  GROUP BY c.record_id, c.market
+),
+dup AS (SELECT record_id, market FROM (SELECT *, count(*) OVER (PARTITION BY market, k) AS n FROM keys) WHERE n > 1)
+{_sql.finding_select(f"'{DUPLICATE_ERROR}'", "listed.cols")}
+FROM s JOIN dup ON dup.record_id = s.record_id JOIN listed ON listed.market = s.market {_sql.COUNTRY_JOIN}
+"""
+
+
+def _sql_class(name, dtype):
+    if isinstance(dtype, T.StringType):
+        return (
+            f"CASE WHEN {name} IS NULL THEN 'null' "
+            f"WHEN regexp_matches({name}, '^[+-]?[0-9]+$') THEN 'integer' "
+            f"WHEN regexp_matches({name}, '^[+-]?([0-9]+[.][0-9]*|[.][0-9]+)$') THEN 'decimal' "
+            f"WHEN regexp_matches({name}, '^(true|false)$', 'i') THEN 'boolean' "
+            f"WHEN regexp_matches({name}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN 'date' "
+            "ELSE 'string' END"
+        )
+    return f"CASE WHEN {name} IS NULL THEN 'null' ELSE '{dtype.simpleString()}' END"
+
+
+ODD_TYPE_SQL = f"""
+WITH s AS {_sql.SALES},
+r AS (SELECT DISTINCT market, column_name FROM {_sql.rule_columns("Odd Data Types")}),
+c AS (UNPIVOT (SELECT record_id, market, {", ".join(f'{_sql_class(n, t)} AS "{n}"' for n, t in FEED_FIELDS_FOR_SQL if n not in ("record_id", "market"))}
+      FROM {_sql.SALES}) ON COLUMNS(* EXCLUDE (record_id, market)) INTO NAME column_name VALUE cls),
+listed AS (SELECT c.* FROM c JOIN r ON r.market = c.market AND r.column_name = c.column_name),
+counts AS (SELECT market, column_name, cls, count(*) AS n FROM listed GROUP BY ALL),
+mode AS (SELECT market, column_name, arg_min(cls, (-n, cls)) AS mode_cls FROM counts GROUP BY market, column_name),
+hits AS (SELECT l.record_id, l.column_name FROM listed l JOIN mode m USING (market, column_name) WHERE l.cls <> m.mode_cls)
+{_sql.finding_select(f"'{ODD_TYPE_ERROR}'", "hits.column_name")}
+FROM s JOIN hits ON hits.record_id = s.record_id {_sql.COUNTRY_JOIN}
+"""
+
+NON_NUMERIC_COLUMNS_SQL = f"""
+WITH r AS {_sql.rule_columns("Numeric")},
+feed_cols AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'pos_detail')
+SELECT mc.market_name AS country, '{NUMERIC_ERROR}' AS error_type, r.column_name AS columns
+FROM r JOIN market_config mc ON mc.market_code = r.market
+JOIN feed_cols f ON f.column_name = r.column_name
+WHERE NOT (f.data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT', 'BOOLEAN', 'HUGEINT')
+           OR f.data_type LIKE 'DECIMAL%')
+"""
+
+SANITIZED_MEASURES_SQL = f"""
+SELECT record_id,
+  CAST(coalesce(pos_sales_amt, 0) AS DOUBLE) AS pos_sales_amt,
+  CASE WHEN pos_unit_sales_qty IS NULL OR isnan(pos_unit_sales_qty) OR isinf(pos_unit_sales_qty) THEN 0
+       ELSE pos_unit_sales_qty END AS pos_unit_sales_qty
+FROM {_sql.SALES}
+"""

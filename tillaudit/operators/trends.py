@@ -95,3 +95,63 @@ def feed_reconciliation(detail: DataFrame, month: DataFrame) -> DataFrame:
         "month_sales",
         (F.col("detail_sales") - F.col("month_sales")).alias("difference"),
     )
+
+
+# Reference SQL of the trend queries (DuckDB).
+_SALES = "(SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month)"
+
+MONTHLY_TOTALS_SQL = f"""
+SELECT CAST(date_trunc('month', s.sales_date) AS DATE) AS month,
+       CAST(coalesce(sum(s.pos_sales_amt), 0) AS DOUBLE) AS total_sales,
+       sum(CASE WHEN s.pos_unit_sales_qty IS NULL OR isnan(s.pos_unit_sales_qty) OR isinf(s.pos_unit_sales_qty)
+                THEN 0 ELSE s.pos_unit_sales_qty END) AS total_quantity,
+       mc.market_name AS country
+FROM {_SALES} s JOIN market_config mc ON mc.market_code = s.market
+WHERE s.sales_date BETWEEN DATE '2022-01-01' AND DATE '2027-01-10'
+GROUP BY ALL
+"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS (
+  SELECT mc.market_name AS country, CAST(date_trunc('month', s.sales_date) AS DATE) AS month,
+         coalesce(sum(s.pos_sales_amt), 0) AS total
+  FROM {_SALES} s JOIN market_config mc ON mc.market_code = s.market
+  WHERE s.sales_date IS NOT NULL GROUP BY ALL
+),
+g AS (SELECT *, lag(total) OVER (PARTITION BY country ORDER BY month) AS prev FROM m)
+SELECT country, strftime(month, '%Y-%m') AS month, format('{{:,.2f}}', round(total, 2)) AS month_sales,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+            ELSE (CAST(total AS DOUBLE) / CAST(prev AS DOUBLE) - 1) * 100 END AS growth_percentage,
+       strftime(month, '%B, %Y') AS month_name
+FROM g
+"""
+
+RETAILER_MONTHLY_GROWTH_SQL = f"""
+WITH m AS (
+  SELECT mc.market_name AS country, s.retailer_id, CAST(date_trunc('month', s.sales_date) AS DATE) AS month,
+         CAST(coalesce(sum(s.pos_sales_amt), 0) AS DOUBLE) AS total
+  FROM {_SALES} s JOIN market_config mc ON mc.market_code = s.market
+  WHERE s.sales_date IS NOT NULL AND s.retailer_id IS NOT NULL GROUP BY ALL
+),
+g AS (SELECT *, lag(total) OVER (PARTITION BY country, retailer_id ORDER BY month) AS prev FROM m)
+SELECT country, retailer_id, month, total,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE (total / prev - 1) * 100 END AS growth_percentage
+FROM g
+"""
+
+FEED_RECONCILIATION_SQL = """
+WITH d AS (
+  SELECT market, retailer_id, CAST(date_trunc('month', sales_date) AS DATE) AS month,
+         CAST(coalesce(sum(pos_sales_amt), 0) AS DOUBLE) AS detail_sales
+  FROM pos_detail WHERE retailer_id IS NOT NULL AND sales_date IS NOT NULL GROUP BY ALL
+),
+m AS (
+  SELECT market, retailer_id, CAST(date_trunc('month', sales_date) AS DATE) AS month,
+         CAST(coalesce(sum(pos_sales_amt), 0) AS DOUBLE) AS month_sales
+  FROM pos_month WHERE retailer_id IS NOT NULL AND sales_date IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(d.market, m.market) AS market, coalesce(d.retailer_id, m.retailer_id) AS retailer_id,
+       coalesce(d.month, m.month) AS month, d.detail_sales, m.month_sales,
+       d.detail_sales - m.month_sales AS difference
+FROM d FULL OUTER JOIN m ON d.market = m.market AND d.retailer_id = m.retailer_id AND d.month = m.month
+"""

@@ -349,47 +349,66 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def audit_market(
-    ctx: AuditContext, store: AuditStore, market: str, save_watermark: bool = True
-) -> dict[str, int] | None:
-    """Audit one market from its stored watermark, publish its results, then advance
-    the watermark. Returns rows held per result table for the market, or None when the
-    market has no watermark or no configuration. With ``save_watermark`` false the run
-    ends after the results, as a run stopped before its last step does."""
+DORMANT_TABLE_SCHEMA = T.StructType([f for f in DORMANCY_SCHEMA.fields if f.name != "entity_type"])
+
+
+def result_sets(ctx: AuditContext, batch: DataFrame, codes: list[str]) -> dict[str, tuple[DataFrame, T.StructType]]:
+    """The appended result sets of an audit batch, with their table schemas."""
+    dorm = dormancy_report(ctx, batch)
+    dcols = DORMANT_TABLE_SCHEMA.fieldNames()
+    return {
+        "summary": (table_summary(ctx, batch, codes), SUMMARY_SCHEMA),
+        "row_findings": (row_check_log(ctx, batch), FINDING_SCHEMA),
+        "key_findings": (key_check_log(ctx, batch), FINDING_SCHEMA),
+        "dormant_stores": (dorm.where(F.col("entity_type") == "store").select(*dcols), DORMANT_TABLE_SCHEMA),
+        "dormant_products": (dorm.where(F.col("entity_type") == "product").select(*dcols), DORMANT_TABLE_SCHEMA),
+    }
+
+
+def run_audit(
+    ctx: AuditContext, store: AuditStore, only: list[str] | None = None, save_watermark: bool = True
+) -> list[str]:
+    """Audit the watermarked markets (all, or those in ``only``) in one pass.
+
+    The batch of every audited market is read once with literal bounds and
+    checkpointed. Each result table gets one guarded append (whole per country or not
+    at all), each gap history one merge written as a new version, the totals table a
+    replacement of the audited markets' partitions. The watermark state is written last,
+    once everything else is, so a stopped run is repeated as it is. With
+    ``save_watermark`` false the run ends before that step. Returns the audited markets.
+    """
     spark = ctx.spark
     store.seed(ctx)
     wm_table = store.watermarks()
     state = wm_table.read()
-    bounds = [b for b in ctx.bounds(state) if b[0] == market]
-    if not bounds:
-        return None
-    country = ctx.markets.name_of(market)
+    bounds = [b for b in ctx.bounds(state) if only is None or b[0] in only]
+    codes = sorted(b[0] for b in bounds)
+    if not codes:
+        return []
     batch = _materialize(spark, feeds.audit_batch(ctx.sales, bounds))
-
-    results = {
-        "summary": (table_summary(ctx, batch, [market]), SUMMARY_SCHEMA),
-        "row_findings": (row_check_log(ctx, batch), FINDING_SCHEMA),
-        "key_findings": (key_check_log(ctx, batch), FINDING_SCHEMA),
-    }
-    dorm = dormancy_report(ctx, batch)
-    dcols = [c for c in DORMANCY_SCHEMA.fieldNames() if c not in ("entity_type",)]
-    results["dormant_stores"] = (dorm.where(F.col("entity_type") == "store").select(*dcols),
-                                 T.StructType([f for f in DORMANCY_SCHEMA.fields if f.name != "entity_type"]))
-    results["dormant_products"] = (dorm.where(F.col("entity_type") == "product").select(*dcols),
-                                   T.StructType([f for f in DORMANCY_SCHEMA.fields if f.name != "entity_type"]))
-    publish(spark, results, store.root, [country])
+    publish(spark, result_sets(ctx, batch, codes), store.root, [ctx.markets.name_of(c) for c in codes])
 
     retailer_new, product_new = new_gaps(ctx, batch)
     for et, new in (("retailer", retailer_new), ("product", product_new)):
         hist = store.gap_history(et)
-        merged = gap_ops.merge_gap_history(hist.read_or_empty(), new)
-        hist.write(merged)
+        hist.write(gap_ops.merge_gap_history(hist.read_or_empty(), new))
 
-    refresh_monthly_totals(ctx, [market], store.table("monthly_totals"))
+    refresh_monthly_totals(ctx, codes, store.table("monthly_totals"))
 
-    # Results are all written: only now does the watermark move.
+    # Results are all written: only now do the watermarks move.
     if save_watermark:
-        wm_table.write(advance_watermark(state, batch.where(F.col("market") == market), ctx.as_of_date))
+        wm_table.write(advance_watermark(state, batch, ctx.as_of_date))
+    return codes
+
+
+def audit_market(
+    ctx: AuditContext, store: AuditStore, market: str, save_watermark: bool = True
+) -> dict[str, int] | None:
+    """Audit one market from its stored watermark, publish its results, then advance
+    its watermark. Returns the rows each result table holds for the market, or None
+    when the market has no watermark or no configuration."""
+    if not run_audit(ctx, store, [market], save_watermark):
+        return None
     return held_rows(ctx, store, market)
 
 
@@ -410,13 +429,27 @@ def held_rows(ctx: AuditContext, store: AuditStore, market: str) -> dict[str, in
     return out
 
 
+def held_rows_by_country(ctx: AuditContext, store: AuditStore) -> DataFrame:
+    """Rows per result table and country, as the store holds them now."""
+    spark = ctx.spark
+    country_only = T.StructType([T.StructField("country", T.StringType())])
+    parts = []
+    for table in RESULT_TABLES:
+        if table in ("retailer_gaps", "product_gaps"):
+            df = store.gap_history(table.split("_")[0]).read_or_empty().select("country")
+        else:
+            df = read_result_table(spark, store.table(table), country_only)
+        parts.append(df.groupBy("country").agg(F.count(F.lit(1)).alias("rows")).withColumn("result_table", F.lit(table)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("result_table", "country", "rows")
+
+
 def audit_all(ctx: AuditContext, store: AuditStore) -> DataFrame:
-    """Audit every configured market with a watermark, one after the other, and return
-    the watermark state afterwards. Each market's watermark is saved after its results,
-    so after a stop the same call resumes: the guarded append refuses results already
-    written, the gap merge is idempotent and the totals replace their partitions."""
-    store.seed(ctx)
-    codes = ctx.watermarked_markets(store.watermarks().read())
-    for code in codes:
-        audit_market(ctx, store, code)
+    """Audit every configured market with a watermark and return the watermark state
+    afterwards. After a stop the same call resumes: the guarded append refuses result
+    sets already written, the gap merge is idempotent and the totals replace their
+    partitions."""
+    run_audit(ctx, store)
     return store.watermarks().read()

@@ -195,3 +195,36 @@ def rule_sheet_issues(rule_sheet: DataFrame, feed_columns: list[str]) -> DataFra
     return lines.select(
         "market", "line_no", "check_name", "column_name", F.explode(issues).alias("issue")
     )
+
+
+# Reference SQL of the rule-sheet queries.
+ENABLED_RULES_SQL = """
+WITH l AS (
+  SELECT DISTINCT market, line_no, section, check_name, column_name, setting FROM rule_sheet
+  WHERE check_name NOT IN ('Project ID', 'Dataset ID', 'Table ID')
+)
+SELECT market, section, check_name,
+  CASE WHEN section = 'row'
+       THEN count(*) FILTER (WHERE lower(setting) = 'yes' AND column_name IS NOT NULL) > 0
+       ELSE bool_or(coalesce(lower(setting) = 'yes', false)) END AS enabled,
+  CASE WHEN section = 'row'
+       THEN coalesce(list(column_name ORDER BY line_no)
+                     FILTER (WHERE lower(setting) = 'yes' AND column_name IS NOT NULL), [])
+       ELSE [] END AS columns
+FROM l GROUP BY market, section, check_name
+"""
+
+RULE_SHEET_ISSUES_SQL = """
+WITH l AS (
+  SELECT DISTINCT market, line_no, section, check_name, column_name, setting FROM rule_sheet
+  WHERE check_name NOT IN ('Project ID', 'Dataset ID', 'Table ID')
+),
+feed_cols AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'pos_detail')
+SELECT market, line_no, check_name, column_name, 'unknown column' AS issue FROM l
+WHERE section = 'row' AND (column_name IS NULL OR column_name NOT IN (SELECT column_name FROM feed_cols))
+UNION ALL
+SELECT market, line_no, check_name, column_name, 'unclear setting' FROM l
+WHERE setting IS NOT NULL AND lower(setting) NOT IN ('yes', 'no')
+UNION ALL
+SELECT market, line_no, check_name, column_name, 'no setting' FROM l WHERE setting IS NULL
+"""

@@ -99,3 +99,30 @@ def collect_bounds(bounds: DataFrame) -> list[tuple[str, dt.date | None, dt.date
 def audit_batch(sales: DataFrame, bounds: list[tuple[str, dt.date | None, dt.date | None]]) -> DataFrame:
     """Rows of every bounded market's audit window, both bounds inclusive."""
     return sales.where(window_predicate(bounds))
+
+
+# Reference SQL of the feed queries.
+UNION_FEEDS_SQL = "SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month"
+
+LATEST_SALES_DATE_SQL = """
+SELECT market, max(sales_date) AS latest_date
+FROM (SELECT market, sales_date FROM pos_detail UNION ALL SELECT market, sales_date FROM pos_month)
+GROUP BY market
+"""
+
+INCREMENTAL_WINDOW_SQL = """
+SELECT record_id, market, sales_date
+FROM (SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month)
+WHERE sales_date BETWEEN DATE '2026-11-30' AND DATE '2026-12-31'
+"""
+
+AUDIT_BATCH_SQL = """
+WITH s AS (SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month),
+hi AS (SELECT market, max(sales_date) AS hi FROM s GROUP BY market)
+SELECT s.*
+FROM s
+JOIN market_config mc ON mc.market_code = s.market
+JOIN watermarks w ON w.market = s.market
+JOIN hi ON hi.market = s.market
+WHERE s.sales_date BETWEEN w.latest_date AND hi.hi
+"""

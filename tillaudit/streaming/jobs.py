@@ -183,3 +183,31 @@ def run_first_copies(first: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     return best.select(
         F.col("_first.record_id").alias("record_id"), "market", F.col("_first.bq_insert_timestamp").alias("bq_insert_timestamp")
     )
+
+
+# Reference SQL of the final results of the streaming jobs (DuckDB, over the whole table).
+STREAM_MONTHLY_TOTALS_SQL = """
+SELECT mc.market_name AS country, CAST(date_trunc('month', p.sales_date) AS DATE) AS month, count(*) AS rows,
+       CAST(coalesce(sum(p.pos_sales_amt), 0) AS DOUBLE) AS total_sales,
+       sum(CASE WHEN p.pos_unit_sales_qty IS NULL OR isnan(p.pos_unit_sales_qty) OR isinf(p.pos_unit_sales_qty)
+                THEN 0 ELSE p.pos_unit_sales_qty END) AS total_quantity
+FROM pos_detail p JOIN market_config mc ON mc.market_code = p.market
+WHERE p.sales_date BETWEEN DATE '2022-01-01' AND DATE '2027-01-10'
+GROUP BY ALL
+"""
+
+STREAM_LATEST_DATE_SQL = """
+SELECT market, max(sales_date) AS latest_date FROM pos_detail
+WHERE sales_date <= DATE '2027-01-10' GROUP BY market
+"""
+
+SILENT_RETAILERS_SQL = """
+WITH last AS (
+  SELECT market, retailer_id, max(sales_date) AS last_sales_date FROM pos_detail
+  WHERE sales_date <= DATE '2027-01-10' GROUP BY ALL
+)
+SELECT m.market, m.retailer_id, l.last_sales_date,
+       CAST(datediff('day', l.last_sales_date, DATE '2027-01-10') AS INTEGER) AS days_silent
+FROM retailer_map m LEFT JOIN last l ON l.market = m.market AND l.retailer_id = m.retailer_id
+WHERE l.last_sales_date IS NULL OR datediff('day', l.last_sales_date, DATE '2027-01-10') > 14
+"""
