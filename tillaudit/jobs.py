@@ -176,7 +176,6 @@ def merge_gap_history(spark: SparkSession, root: str) -> DataFrame:
     new = gap_ops.retailer_gaps(ctx.sales, ctx.markets).unionByName(gap_ops.product_gaps(ctx.sales, ctx.markets))
     merged = gap_ops.merge_gap_history(ctx.gap_history, new)
     table = VersionedTable(spark, new_work_dir(spark, "gap_history"), GAP_SCHEMA)
-    table.write(ctx.gap_history.select(*GAP_COLUMNS))
     table.write(merged)
     return table.read()
 

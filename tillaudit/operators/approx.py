@@ -55,16 +55,24 @@ def heavy_stores(rows: DataFrame, min_share: float = 0.045) -> DataFrame:
 
 
 def approx_column_cardinality(rows: DataFrame) -> DataFrame:
-    """Estimated distinct non-null values of every column, in one aggregate."""
-    cols = rows.columns
-    agg = rows.agg(*[F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(f"_d{i}") for i, c in enumerate(cols)])
-    return agg.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("double").alias("approx_distinct"))
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("_c")
-    ).select("_c.column_name", "_c.approx_distinct")
+    """Estimated distinct non-null values of every column.
+
+    Each row is unpivoted into one 64-bit hash per non-null cell, tagged with its
+    column name, and one sketch per column aggregates them. The unpivot and the partial
+    aggregate run in the same stage, so only one sketch per column and task is shuffled.
+    """
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+                for c in rows.columns
+            ]
+        )
+    )
+    return (
+        rows.select(cells.alias("_c"))
+        .select("_c.column_name", "_c.h")
+        .where(F.col("h").isNotNull())
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("h", DISTINCT_RSD).cast("double").alias("approx_distinct"))
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import WEEK_ORIGIN, month_index, week_index
 from ..schema import GAP_COLUMNS
+from ..session import materialize
 from ..sources.config import Markets
 
 GRAINS = ("Week", "Half-Week", "Month", "Quarter", "Year")
@@ -135,10 +136,12 @@ def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
     4. Other new gaps are added, one row per bucket.
 
     Coverage and runs come from running windows over the sorted gaps of one entity and
-    grain, so no stored gap is ever paired with every new one. Merging the output again
-    with the same new gaps changes nothing.
+    grain, so no stored gap is ever paired with every new one. The distinct history and
+    the runs are each read three or two times, so both are checkpointed once instead of
+    being recomputed from the sales rows. Merging the output again with the same new
+    gaps changes nothing.
     """
-    hist = history.select(*GAP_COLUMNS).distinct()
+    hist = materialize(history.select(*GAP_COLUMNS).distinct())
     new = new_gaps.select(*GAP_COLUMNS).distinct()
 
     tagged = hist.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
@@ -157,7 +160,9 @@ def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
     order = Window.partitionBy(*GAP_KEY).orderBy("gap_start", "gap_end")
     starts_run = F.coalesce(F.col("gap_start") != F.date_add(F.lag("gap_end").over(order), 1), F.lit(True))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = remaining.withColumn("_starts", starts_run.cast("int")).withColumn("_run", F.sum("_starts").over(running))
+    runs = materialize(
+        remaining.withColumn("_starts", starts_run.cast("int")).withColumn("_run", F.sum("_starts").over(running))
+    )
     run_bounds = runs.groupBy(*GAP_KEY, "_run").agg(
         F.min("gap_start").alias("_run_start"),
         F.max(F.struct("gap_end", "period_end_date")).alias("_last"),

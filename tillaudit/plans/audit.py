@@ -38,6 +38,7 @@ from ..schema import (
 from ..sources import feeds
 from ..sources.config import Markets, RuleBook, enabled_rules
 from ..sources.tables import TableSet
+from ..session import materialize
 from .sinks import publish, read_result_table
 from .state import VersionedTable, advance_watermark
 
@@ -340,15 +341,6 @@ class AuditStore:
                 hist.write(ctx.gap_history.where(F.col("entity_type") == et).select(*GAP_COLUMNS))
 
 
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut the lineage of a frame many checks read: a reliable checkpoint in the shared
-    checkpoint folder, which survives executor loss."""
-    from ..session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
-
-
 DORMANT_TABLE_SCHEMA = T.StructType([f for f in DORMANCY_SCHEMA.fields if f.name != "entity_type"])
 
 
@@ -385,7 +377,7 @@ def run_audit(
     codes = sorted(b[0] for b in bounds)
     if not codes:
         return []
-    batch = _materialize(spark, feeds.audit_batch(ctx.sales, bounds))
+    batch = materialize(feeds.audit_batch(ctx.sales, bounds))
     publish(spark, result_sets(ctx, batch, codes), store.root, [ctx.markets.name_of(c) for c in codes])
 
     retailer_new, product_new = new_gaps(ctx, batch)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every audit session should carry. Timestamps are UTC throughout; AQE re-plans
 # joins and shuffle sizes from runtime statistics and splits skewed join partitions.
@@ -50,3 +50,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tillaudit/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame that later steps read several times to the shared checkpoint folder
+    and cut its lineage there; a lost executor then costs a re-read, not a recompute."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
