@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import FINDING_SCHEMA
 from ..sources.config import Markets
@@ -16,37 +17,36 @@ def entry(error_type: str, columns: Column) -> Column:
     return F.struct(F.lit(error_type).alias("error_type"), columns.alias("columns"))
 
 
-def finding_columns(markets: Markets, error_type: Column, columns: Column) -> list[Column]:
-    """The 15 finding columns for the current row, measures as doubles."""
-    return [
+def finding_columns(markets: Markets, error_type: Column, columns: Column, available: list[str]) -> list[Column]:
+    """The 15 finding columns for the current row, measures as doubles; a context column
+    the feeds lack is null."""
+    head = [
         F.col("record_id").cast("bigint").alias("record_id"),
         markets.country().alias("country"),
         error_type.alias("error_type"),
         columns.alias("columns"),
-        F.col("sales_date").cast("date").alias("sales_date"),
-        F.col("pos_sales_amt").try_cast("double").alias("pos_sales_amt"),
-        F.col("pos_unit_sales_qty").try_cast("double").alias("pos_unit_sales_qty"),
-        F.col("store_key").cast("string").alias("store_key"),
-        F.col("mfgr_name").cast("string").alias("mfgr_name"),
-        F.col("prod_key").cast("string").alias("prod_key"),
-        F.col("retailer_name").cast("string").alias("retailer_name"),
-        F.col("retailer_id").cast("bigint").alias("retailer_id"),
-        F.col("sales_store_key_reference").cast("string").alias("sales_store_key_reference"),
-        F.col("country_code").cast("string").alias("country_code"),
-        F.col("retailer_store_id").cast("string").alias("retailer_store_id"),
     ]
+    context = []
+    for f in FINDING_SCHEMA.fields[4:]:
+        if f.name not in available:
+            context.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
+            context.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            context.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return head + context
 
 
 def to_findings(rows: DataFrame, markets: Markets, error_type: str, columns: Column) -> DataFrame:
     """Project flagged rows to findings with one error type and a columns text."""
-    return rows.select(*finding_columns(markets, F.lit(error_type), columns))
+    return rows.select(*finding_columns(markets, F.lit(error_type), columns, rows.columns))
 
 
 def explode_entries(rows: DataFrame, markets: Markets, entries: Column) -> DataFrame:
     """One finding per entry of an ``array<struct<error_type, columns>>`` column."""
     exploded = rows.select("*", F.explode(entries).alias("_entry"))
     return exploded.select(
-        *finding_columns(markets, F.col("_entry.error_type"), F.col("_entry.columns"))
+        *finding_columns(markets, F.col("_entry.error_type"), F.col("_entry.columns"), rows.columns)
     )
 
 
