@@ -430,3 +430,13 @@ def watermark_catchup(spark: SparkSession, root: str) -> DataFrame:
     table = VersionedTable(spark, new_work_dir(spark, "catchup"), WATERMARK_SCHEMA)
     table.write(ctx.watermarks.select("market", "latest_date"))
     return catch_up(ctx.sales, ctx.market_config, table, ctx.as_of_date)
+
+
+def backfill_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the full audit month by month into a fresh result store; one row per
+    market and window with its bounds and rows."""
+    from .plans.backfill import backfill_by_month as replay
+
+    ctx = context(spark, root)
+    store = AuditStore(spark, new_work_dir(spark, "backfill"))
+    return replay(ctx, store)

@@ -1,9 +1,9 @@
 """Dormant stores and products: a sale that fell more than 90% below the entity's
 previous month average, followed by a zero sale of the same product the next month.
 
-The monthly averages are one grouped aggregate (one row per entity and month); the
-previous month is a ``lag`` over that small table, where an entity has one row per
-month. Sales rows meet it in one equi-join on (market, entity, month), and the earliest
+The monthly averages and the zero-sale months come from one grouped aggregate of the
+rows (one row per entity, product and month); the previous month is a ``lag`` over the
+monthly table, where an entity has one row per month. Sales rows meet it in one equi-join on (market, entity, month), and the earliest
 qualifying row per entity is a ``min`` over a struct, which aggregates map-side
 instead of sorting a hot entity's rows in a single task.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.config import Markets
 
 DEFAULT_THRESHOLD = 90.0
@@ -24,6 +25,7 @@ def dormant_entities(
     markets: Markets,
     follow_up_key: str = "prod_key",
     threshold: float = DEFAULT_THRESHOLD,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """First collapsing row per entity that a zero sale of its ``follow_up_key`` follows
     in the next calendar month (at any store of the same market)."""
@@ -32,36 +34,54 @@ def dormant_entities(
     ).select(
         "record_id",
         "market",
+        *scope,
         F.col(entity).alias("_entity"),
         F.col(follow_up_key).alias("_follow"),
         "sales_date",
         F.trunc("sales_date", "month").alias("_month"),
         F.col("pos_sales_amt").cast("double").alias("_amount"),
     )
-    monthly = base.groupBy("market", "_entity", "_month").agg(F.avg("_amount").alias("_avg"))
+    # One pass over the rows: per market, entity, follow-up key and month, the amount
+    # total and count and whether a zero sale exists. The monthly averages and the zero
+    # months both derive from it; it is checkpointed so that neither column pruning nor
+    # the semi join's push-down below the feed union makes Spark aggregate the rows again.
+    cells = materialize(
+        base.groupBy("market", *scope, "_entity", "_follow", "_month").agg(
+            F.sum("_amount").alias("_sum"),
+            F.count("_amount").alias("_n"),
+            F.max((F.col("_amount") == 0).cast("int")).alias("_zero"),
+        )
+    )
+    monthly = cells.groupBy("market", *scope, "_entity", "_month").agg((F.sum("_sum") / F.sum("_n")).alias("_avg"))
     prev = monthly.select(
         "market",
+        *scope,
         "_entity",
         "_month",
-        F.lag("_avg").over(Window.partitionBy("market", "_entity").orderBy("_month")).alias("_prev"),
+        F.lag("_avg").over(Window.partitionBy("market", *scope, "_entity").orderBy("_month")).alias("_prev"),
     ).where(F.col("_prev").isNotNull())
     amount, prev_avg = F.col("_amount"), F.col("_prev")
     drops = F.when(prev_avg == 0, amount < 0).otherwise((prev_avg - amount) / prev_avg * 100 > F.lit(threshold))
-    candidates = base.join(prev, ["market", "_entity", "_month"]).where(amount.isNotNull() & drops)
+    candidates = base.join(prev, ["market", *scope, "_entity", "_month"]).where(amount.isNotNull() & drops)
 
     zeros = (
-        base.where(F.col("_amount") == 0)
-        .select("market", F.col("_follow").alias("_z_follow"), F.col("_month").alias("_z_month"))
+        cells.where(F.col("_zero") == 1)
+        .select("market", *[F.col(c).alias(f"_z{c}") for c in scope], F.col("_follow").alias("_z_follow"),
+                F.col("_month").alias("_z_month"))
         .distinct()
     )
+    same_scope = F.lit(True)
+    for c in scope:
+        same_scope = same_scope & (candidates[c] == zeros[f"_z{c}"])
     followed = candidates.join(
         zeros,
         (candidates["market"] == zeros["market"])
+        & same_scope
         & candidates["_follow"].eqNullSafe(zeros["_z_follow"])
         & (zeros["_z_month"] == F.add_months(candidates["_month"], 1)),
         "left_semi",
     )
-    first = followed.groupBy("market", "_entity").agg(
+    first = followed.groupBy("market", *scope, "_entity").agg(
         F.min(F.struct("sales_date", "record_id", "_amount", "_prev")).alias("_first")
     )
     pct = F.when(F.col("_first._prev") == 0, F.lit(None).cast("double")).otherwise(
@@ -76,6 +96,7 @@ def dormant_entities(
         F.col("_first._amount").alias("sales_amount"),
         F.col("_first._prev").alias("previous_average_sale"),
         pct.alias("drop_percentage"),
+        *scope,
     )
 
 

@@ -73,32 +73,31 @@ def reported_period(grain: Column, gap_start: Column, gap_end: Column) -> tuple[
     return start, end
 
 
-def find_gaps(rows: DataFrame, entity: str, markets: Markets, labels: dict[str, str]) -> DataFrame:
-    """Every empty bucket of every grain within each entity's span, one row per bucket."""
+def find_gaps(
+    rows: DataFrame, entity: str, markets: Markets, labels: dict[str, str], scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every empty bucket of every grain within each entity's span, one row per bucket.
+    ``scope`` columns split a market's rows into separately audited batches and are
+    carried to the output."""
+    key = ["market", *scope, "entity"]
     dates = (
         rows.where(F.col("sales_date").isNotNull() & F.col(entity).isNotNull() & F.col("market").isin(*markets.codes))
-        .select("market", F.col(entity).alias("entity"), "sales_date")
+        .select("market", *scope, F.col(entity).alias("entity"), "sales_date")
         .distinct()
     )
-    span = Window.partitionBy("market", "entity")
+    span = Window.partitionBy(*key)
     dated = dates.withColumn("first_date", F.min("sales_date").over(span))
     buckets = dated.select(
-        "market", "entity", "first_date", F.explode(_bucket_indexes(F.col("sales_date"), F.col("first_date"))).alias("b")
-    ).select("market", "entity", "first_date", "b.grain", "b.idx").distinct()
-    seq = Window.partitionBy("market", "entity", "grain").orderBy("idx")
+        *key, "first_date", F.explode(_bucket_indexes(F.col("sales_date"), F.col("first_date"))).alias("b")
+    ).select(*key, "first_date", "b.grain", "b.idx").distinct()
+    seq = Window.partitionBy(*key, "grain").orderBy("idx")
     holes = (
         buckets.withColumn("next_idx", F.lead("idx").over(seq))
         .where(F.col("next_idx") > F.col("idx") + 1)
-        .select(
-            "market",
-            "entity",
-            "first_date",
-            "grain",
-            F.explode(F.sequence(F.col("idx") + 1, F.col("next_idx") - 1)).alias("idx"),
-        )
+        .select(*key, "first_date", "grain", F.explode(F.sequence(F.col("idx") + 1, F.col("next_idx") - 1)).alias("idx"))
     )
     gap_start, gap_end = _bucket_bounds(F.col("grain"), F.col("idx"), F.col("first_date"))
-    holes = holes.select(markets.country().alias("country"), "entity", "grain", gap_start.alias("gap_start"),
+    holes = holes.select(markets.country().alias("country"), *scope, "entity", "grain", gap_start.alias("gap_start"),
                          gap_end.alias("gap_end"))
     p_start, p_end = reported_period(F.col("grain"), F.col("gap_start"), F.col("gap_end"))
     return holes.select(
@@ -113,21 +112,24 @@ def find_gaps(rows: DataFrame, entity: str, markets: Markets, labels: dict[str,
         F.lit(labels["columns"]).alias("columns"),
         "gap_start",
         "gap_end",
+        *scope,
     )
 
 
-def retailer_gaps(rows: DataFrame, markets: Markets) -> DataFrame:
-    return find_gaps(rows, "retailer_name", markets, RETAILER)
+def retailer_gaps(rows: DataFrame, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
+    return find_gaps(rows, "retailer_name", markets, RETAILER, scope)
 
 
-def product_gaps(rows: DataFrame, markets: Markets) -> DataFrame:
-    return find_gaps(rows, "prod_key", markets, PRODUCT)
+def product_gaps(rows: DataFrame, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
+    return find_gaps(rows, "prod_key", markets, PRODUCT, scope)
 
 
 GAP_KEY = ["country", "entity_type", "entity", "missing_period"]
 
 
-def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
+def merge_gap_history(
+    history: DataFrame, new_gaps: DataFrame, cut_lineage: bool = True, batch: str | None = None
+) -> DataFrame:
     """Merge new gaps into the stored history, per country, entity type, entity and grain.
 
     1. New gaps lying within a stored gap are dropped.
@@ -135,16 +137,26 @@ def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
     3. A run starting the day after a stored gap ends extends that gap.
     4. Other new gaps are added, one row per bucket.
 
-    Coverage and runs come from running windows over the sorted gaps of one entity and
-    grain, so no stored gap is ever paired with every new one. The distinct history and
-    the runs are each read three or two times, so both are checkpointed once instead of
-    being recomputed from the sales rows. Merging the output again with the same new
-    gaps changes nothing.
+    With ``batch``, the new gaps come from consecutive audit batches (the column orders
+    them, and gaps of different batches do not overlap in time), and the result is the
+    one merging them batch after batch would give: runs do not cross batches, a run that
+    continues the previous batch's gap extends that gap, and chains of such runs keep
+    extending it. Without ``batch`` every run is its own chain, which is the merge above.
+
+    Coverage, runs and chains come from running windows over the sorted gaps of one
+    entity and grain, so no stored gap is ever paired with every new one. The distinct
+    history and the runs are read several times, so both are checkpointed once instead of
+    being recomputed from the sales rows; callers whose inputs are already stored pass
+    ``cut_lineage=False``. Merging the output again with the same new gaps changes
+    nothing.
     """
-    hist = materialize(history.select(*GAP_COLUMNS).distinct())
-    new = new_gaps.select(*GAP_COLUMNS).distinct()
+    keep = materialize if cut_lineage else (lambda df: df)
+    hist = keep(history.select(*GAP_COLUMNS).distinct())
+    order_col = batch or "_batch"
+    new = new_gaps.select(*GAP_COLUMNS, (F.col(batch) if batch else F.lit(0)).alias(order_col)).distinct()
 
-    tagged = hist.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    # 1. Coverage: the latest stored end among stored gaps starting no later.
+    tagged = hist.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)), allowMissingColumns=True)
     upto = (
         Window.partitionBy(*GAP_KEY)
         .orderBy("gap_start", "_new")
@@ -157,10 +169,15 @@ def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
         .drop("_new", "_covered_to")
     )
 
+    # 2. Runs of adjacent buckets within one batch.
     order = Window.partitionBy(*GAP_KEY).orderBy("gap_start", "gap_end")
-    starts_run = F.coalesce(F.col("gap_start") != F.date_add(F.lag("gap_end").over(order), 1), F.lit(True))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = materialize(
+    starts_run = F.coalesce(
+        (F.col("gap_start") != F.date_add(F.lag("gap_end").over(order), 1))
+        | (F.col(order_col) != F.lag(order_col).over(order)),
+        F.lit(True),
+    )
+    runs = keep(
         remaining.withColumn("_starts", starts_run.cast("int")).withColumn("_run", F.sum("_starts").over(running))
     )
     run_bounds = runs.groupBy(*GAP_KEY, "_run").agg(
@@ -168,32 +185,78 @@ def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
         F.max(F.struct("gap_end", "period_end_date")).alias("_last"),
     )
 
+    # 3. Chains: runs each starting the day after the previous run ends.
+    by_start = Window.partitionBy(*GAP_KEY).orderBy("_run_start")
+    starts_chain = F.coalesce(
+        F.col("_run_start") != F.date_add(F.lag("_last.gap_end").over(by_start), 1), F.lit(True)
+    )
+    chained = run_bounds.withColumn("_chain", F.sum(starts_chain.cast("int")).over(
+        by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    chains = chained.groupBy(*GAP_KEY, "_chain").agg(
+        F.min(F.struct("_run_start", "_run", "_last")).alias("_head"),
+        F.max("_last").alias("_end"),
+        F.count(F.lit(1)).alias("_runs"),
+    )
+
+    # A chain whose head starts the day after a stored gap ends extends that gap.
     h = hist.alias("h")
-    r = run_bounds.alias("r")
-    link = [F.col(f"h.{k}") == F.col(f"r.{k}") for k in GAP_KEY] + [
-        F.col("r._run_start") == F.date_add(F.col("h.gap_end"), 1)
+    c = chains.alias("c")
+    link = [F.col(f"h.{k}") == F.col(f"c.{k}") for k in GAP_KEY] + [
+        F.col("c._head._run_start") == F.date_add(F.col("h.gap_end"), 1)
     ]
-    extensions = h.join(r, link, "inner").select(
+    extensions = h.join(c, link, "inner").select(
         *[F.col(f"h.{k}") for k in GAP_KEY],
         F.col("h.gap_start").alias("_h_start"),
         F.col("h.gap_end").alias("_h_end"),
         F.col("h.period_start_date").alias("_h_pstart"),
-        F.col("r._run").alias("_run"),
-        F.col("r._last.gap_end").alias("_new_end"),
-        F.col("r._last.period_end_date").alias("_new_pend"),
+        F.col("c._chain").alias("_chain"),
+        F.col("c._end.gap_end").alias("_new_end"),
+        F.col("c._end.period_end_date").alias("_new_pend"),
     )
-    # A stored gap extended by several runs sharing its end keeps the longest run.
     ext_by_hist = extensions.groupBy(*GAP_KEY, "_h_start", "_h_end", "_h_pstart").agg(
         F.max(F.struct("_new_end", "_new_pend")).alias("_ext")
     )
-    merged_hist = (
-        hist.join(
-            ext_by_hist.withColumnRenamed("_h_start", "gap_start")
-            .withColumnRenamed("_h_end", "gap_end")
-            .withColumnRenamed("_h_pstart", "period_start_date"),
-            [*GAP_KEY, "gap_start", "gap_end", "period_start_date"],
-            "left",
+    merged_hist = _extend(
+        hist,
+        ext_by_hist.withColumnRenamed("_h_start", "gap_start")
+        .withColumnRenamed("_h_end", "gap_end")
+        .withColumnRenamed("_h_pstart", "period_start_date"),
+        [*GAP_KEY, "gap_start", "gap_end", "period_start_date"],
+    )
+
+    # 4. Other chains: the head run's gaps are added; later runs extend its last gap.
+    used = extensions.select(*GAP_KEY, "_chain").distinct()
+    free = chains.join(used, [*GAP_KEY, "_chain"], "left_anti")
+    head_rows = runs.join(
+        free.select(
+            *GAP_KEY,
+            F.col("_head._run").alias("_run"),
+            F.col("_head._last.gap_end").alias("_head_end"),
+            "_end",
+            "_runs",
+        ),
+        [*GAP_KEY, "_run"],
+    )
+    tail = F.col("_tail")
+    added = (
+        head_rows.withColumn("_tail", (F.col("gap_end") == F.col("_head_end")) & (F.col("_runs") > 1))
+        .withColumn("gap_end", F.when(tail, F.col("_end.gap_end")).otherwise(F.col("gap_end")))
+        .withColumn("period_end_date", F.when(tail, F.col("_end.period_end_date")).otherwise(F.col("period_end_date")))
+        .withColumn(
+            "days_missing",
+            F.when(tail, (F.datediff("period_end_date", "period_start_date") + 1).cast("int")).otherwise(
+                F.col("days_missing")
+            ),
         )
+        .select(*GAP_COLUMNS)
+    )
+    return merged_hist.unionByName(added).distinct()
+
+
+def _extend(hist: DataFrame, ext: DataFrame, on: list[str]) -> DataFrame:
+    """Stored gaps with their extension applied: new end, new reported end, day count."""
+    return (
+        hist.join(ext, on, "left")
         .withColumn("gap_end", F.coalesce(F.col("_ext._new_end"), F.col("gap_end")))
         .withColumn("period_end_date", F.coalesce(F.col("_ext._new_pend"), F.col("period_end_date")))
         .withColumn(
@@ -204,9 +267,6 @@ def merge_gap_history(history: DataFrame, new_gaps: DataFrame) -> DataFrame:
         )
         .select(*GAP_COLUMNS)
     )
-    used_runs = extensions.select(*GAP_KEY, "_run").distinct()
-    added = runs.join(used_runs, [*GAP_KEY, "_run"], "left_anti").select(*GAP_COLUMNS)
-    return merged_hist.unionByName(added).distinct()
 
 
 # Reference SQL of the gap queries (DuckDB). Unlike the Spark plan, it enumerates every

@@ -34,23 +34,36 @@ def expected_product_key():
     return composite_key(F.col("country_code"), F.col("retailer_id"), F.col("mfgr_name"), F.col("retailer_prod_id"))
 
 
-def retailer_mapping_flagged(rows: DataFrame, retailer_map: DataFrame) -> DataFrame:
-    """Rows whose retailer_name differs from the mapped name of (market, retailer_id);
-    with no mapped name, rows whose retailer_name is not null."""
+MAPPED_COLUMNS = ("_map_market", "_map_id", "_mapped_name")
+
+
+def with_mapped_name(rows: DataFrame, retailer_map: DataFrame) -> DataFrame:
+    """Rows with the mapped name of their (market, retailer_id), by a size-checked
+    broadcast join against the retailer map."""
     ref = retailer_map.select(
         F.col("market").alias("_map_market"),
         F.col("retailer_id").alias("_map_id"),
         F.col("retailer_name").alias("_mapped_name"),
     )
-    joined = rows.join(
+    return rows.join(
         broadcast_if_bounded(ref),
         (rows["market"] == ref["_map_market"]) & (rows["retailer_id"] == ref["_map_id"]),
         "left",
     )
-    bad = F.when(F.col("_map_id").isNull(), F.col("retailer_name").isNotNull()).otherwise(
+
+
+def retailer_name_flag():
+    """On rows carrying the mapped name: the name differs, or there is no mapping and the
+    row names a retailer."""
+    return F.when(F.col("_map_id").isNull(), F.col("retailer_name").isNotNull()).otherwise(
         ~F.col("retailer_name").eqNullSafe(F.col("_mapped_name"))
     )
-    return joined.where(bad).drop("_map_market", "_map_id", "_mapped_name")
+
+
+def retailer_mapping_flagged(rows: DataFrame, retailer_map: DataFrame) -> DataFrame:
+    """Rows whose retailer_name differs from the mapped name of (market, retailer_id);
+    with no mapped name, rows whose retailer_name is not null."""
+    return with_mapped_name(rows, retailer_map).where(retailer_name_flag()).drop(*MAPPED_COLUMNS)
 
 
 def retailer_mapping_check(rows: DataFrame, retailer_map: DataFrame, markets: Markets) -> DataFrame:
@@ -140,3 +153,21 @@ PRODUCT_KEY_MISMATCH_SQL = f"""
 {_SALES_AND_COUNTRY}
 WHERE s.sales_prod_key_reference IS NULL OR s.sales_prod_key_reference <> {_PRODUCT_KEY_SQL}
 """
+
+
+def key_entries(retailer_on: list[str] | None, store_on: list[str] | None, product_on: list[str] | None):
+    """Finding entries of the three key checks for a row that carries its mapped name;
+    each check applies to the listed markets, or to every market when None."""
+
+    def entry_if(codes, flag, error_type, columns):
+        scope = F.lit(True) if codes is None else F.col("market").isin(*codes)
+        return F.when(
+            scope & F.coalesce(flag, F.lit(False)),
+            F.array(F.struct(F.lit(error_type).alias("error_type"), F.lit(columns).alias("columns"))),
+        ).otherwise(F.array().cast("array<struct<error_type:string,columns:string>>"))
+
+    return F.concat(
+        entry_if(retailer_on, retailer_name_flag(), RETAILER_ERROR, RETAILER_COLUMNS),
+        entry_if(store_on, store_key_flag(), STORE_KEY_ERROR, STORE_KEY_COLUMNS),
+        entry_if(product_on, product_key_flag(), PRODUCT_KEY_ERROR, PRODUCT_KEY_COLUMNS),
+    )

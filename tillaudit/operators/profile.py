@@ -31,11 +31,11 @@ def empty_row_flag(rows: DataFrame) -> Column:
     return flag
 
 
-def market_metrics(rows: DataFrame) -> DataFrame:
-    """Rows, measure totals and empty rows per market, in one aggregate."""
+def market_metrics(rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Rows, measure totals and empty rows per market (and scope value), in one aggregate."""
     amt = rows.schema["pos_sales_amt"].dataType
     qty = rows.schema["pos_unit_sales_qty"].dataType
-    return rows.groupBy("market").agg(
+    return rows.groupBy("market", *scope).agg(
         F.count(F.lit(1)).alias("number_of_rows"),
         exact_sum_as_double(F.when(~missing(F.col("pos_sales_amt"), amt), F.col("pos_sales_amt"))).alias(
             "total_sales_amount"

@@ -24,6 +24,7 @@ from ..functions.text import TEXT_CLASSES, content_class, has_control_char
 from ..functions.values import missing, sanitized_number
 from ..schema import FEED_FIELDS as FEED_FIELDS_FOR_SQL
 from ..sources.config import Markets, RuleBook
+from ..sources.tables import broadcast_if_bounded
 from .findings import ENTRY_TYPE, entry, explode_entries, to_findings
 
 NULL_ERROR = "Null Value Error"
@@ -231,12 +232,15 @@ def _masked(name: str, per_market: dict[str, list[str]]) -> Column:
     return F.when(F.col("market").isin(*listing), F.col(name))
 
 
-def duplicate_rows(rows: DataFrame, rules: RuleBook, markets: Markets) -> tuple[DataFrame, dict[str, list[str]]]:
+def duplicate_rows(
+    rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()
+) -> tuple[DataFrame, dict[str, list[str]]]:
     """Rows sharing every listed duplicate column with another row of their market.
 
     Groups are counted with a partial (map-side) aggregate, then the rows of groups of
     two or more are found with a null-safe semi join; AQE splits a hot group's join
-    partition, where a window would send the whole group to one task.
+    partition, where a window would send the whole group to one task. ``scope`` names
+    columns that split a market's rows into separately audited batches.
     """
     per_market = rules.per_market_columns("Duplicate", markets.codes, set(rows.columns))
     keys = _keyed_columns(per_market)
@@ -246,16 +250,18 @@ def duplicate_rows(rows: DataFrame, rules: RuleBook, markets: Markets) -> tuple[
         "*", *[_masked(c, per_market).alias(f"_k{i}") for i, c in enumerate(keys)]
     )
     key_cols = [f"_k{i}" for i in range(len(keys))]
-    groups = scoped.groupBy("market", *key_cols).count().where(F.col("count") > 1).drop("count")
+    groups = scoped.groupBy("market", *scope, *key_cols).count().where(F.col("count") > 1).drop("count")
     g = groups.alias("g")
-    cond = [F.col("s.market") == F.col("g.market")] + [F.col(f"s.{k}").eqNullSafe(F.col(f"g.{k}")) for k in key_cols]
+    cond = [F.col(f"s.{k}") == F.col(f"g.{k}") for k in ("market", *scope)] + [
+        F.col(f"s.{k}").eqNullSafe(F.col(f"g.{k}")) for k in key_cols
+    ]
     flagged = scoped.alias("s").join(g, cond, "left_semi").drop(*key_cols)
     return flagged, per_market
 
 
-def duplicate_check(rows: DataFrame, rules: RuleBook, markets: Markets) -> DataFrame:
+def duplicate_check(rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
     """Every member of a group of two or more rows agreeing on all listed columns."""
-    flagged, per_market = duplicate_rows(rows, rules, markets)
+    flagged, per_market = duplicate_rows(rows, rules, markets, scope)
     columns = _per_market(
         {code: F.lit(", ".join(cols)) for code, cols in per_market.items()}, F.lit(None).cast("string")
     )
@@ -268,7 +274,7 @@ def _classes_of(dtype: T.DataType) -> list[str]:
     return sorted(["null", dtype.simpleString()])
 
 
-def odd_type_modes(rows: DataFrame, per_market: dict[str, list[str]]) -> DataFrame:
+def odd_type_modes(rows: DataFrame, per_market: dict[str, list[str]], scope: tuple[str, ...] = ()) -> DataFrame:
     """Per market, the commonest content class of each listed column (ties go to the
     alphabetically first class). One row per market: ``market, _mode0, _mode1, ...``.
 
@@ -283,7 +289,7 @@ def odd_type_modes(rows: DataFrame, per_market: dict[str, list[str]]) -> DataFra
         listed = F.col("market").isin(*[m for m, cs in per_market.items() if c in cs])
         for j, k in enumerate(_classes_of(rows.schema[c].dataType)):
             aggs.append(F.count_if(listed & (cls == F.lit(k))).alias(f"_n{i}_{j}"))
-    counts = scoped.groupBy("market").agg(*aggs)
+    counts = scoped.groupBy("market", *scope).agg(*aggs)
     modes = []
     for i, c in enumerate(cols):
         candidates = F.array(
@@ -294,7 +300,7 @@ def odd_type_modes(rows: DataFrame, per_market: dict[str, list[str]]) -> DataFra
         )
         best = F.array_min(F.filter(candidates, lambda s: s["neg"] < 0))
         modes.append(best["cls"].alias(f"_mode{i}"))
-    return counts.select("market", *modes)
+    return counts.select("market", *scope, *modes)
 
 
 def odd_type_entries(rows: DataFrame, per_market: dict[str, list[str]]) -> Column:
@@ -312,18 +318,21 @@ def odd_type_entries(rows: DataFrame, per_market: dict[str, list[str]]) -> Colum
     return F.transform(names, lambda n: entry(ODD_TYPE_ERROR, n))
 
 
-def with_odd_type_modes(rows: DataFrame, rules: RuleBook, markets: Markets) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Rows with their market's mode columns attached (a join to one row per market)."""
+def with_odd_type_modes(
+    rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Rows with their market's mode columns attached: a join to one row per market (and
+    scope value), broadcast after its size is checked."""
     per_market = rules.per_market_columns("Odd Data Types", markets.codes, set(rows.columns))
     if not per_market:
         return rows, per_market
-    modes = odd_type_modes(rows, per_market)
-    return rows.join(F.broadcast(modes), "market", "left"), per_market
+    modes = odd_type_modes(rows, per_market, scope)
+    return rows.join(broadcast_if_bounded(modes), ["market", *scope], "left"), per_market
 
 
-def odd_type_check(rows: DataFrame, rules: RuleBook, markets: Markets) -> DataFrame:
+def odd_type_check(rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
     """One finding per listed cell whose content class is not its column's mode."""
-    joined, per_market = with_odd_type_modes(rows, rules, markets)
+    joined, per_market = with_odd_type_modes(rows, rules, markets, scope)
     if not per_market:
         return to_findings(rows.limit(0), markets, ODD_TYPE_ERROR, F.lit(None).cast("string"))
     return explode_entries(joined, markets, odd_type_entries(rows, per_market))

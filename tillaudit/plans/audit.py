@@ -161,16 +161,35 @@ def row_local_checks(as_of: dt.datetime) -> list[rc.RowCheck]:
     ]
 
 
-def fused_row_findings(rows: DataFrame, rules: RuleBook, markets: Markets, as_of: dt.datetime,
-                       with_odd_types: bool = True) -> DataFrame:
-    """Findings of every row-local check and the odd-type check in one projection: the
-    checks' entries are concatenated per row and exploded once."""
-    source, per_market = (rc.with_odd_type_modes(rows, rules, markets) if with_odd_types else (rows, {}))
+def fused_findings(
+    rows: DataFrame,
+    rules: RuleBook,
+    markets: Markets,
+    as_of: dt.datetime,
+    with_odd_types: bool = True,
+    retailer_map: DataFrame | None = None,
+    key_markets: tuple[list[str] | None, list[str] | None, list[str] | None] = (None, None, None),
+    scope: tuple[str, ...] = (),
+) -> DataFrame:
+    """Findings of every row-local check, the odd-type check and (with a retailer map)
+    the three key checks in one projection over one scan: the per-market modes and the
+    retailer map are attached by broadcast joins of a bounded size, the checks' entries
+    are concatenated per row and exploded once."""
+    source, per_market = (rc.with_odd_type_modes(rows, rules, markets, scope) if with_odd_types else (rows, {}))
     parts = [chk.entries(rows, rules, markets) for chk in row_local_checks(as_of)]
     if per_market:
         parts.append(rc.odd_type_entries(rows, per_market))
-    entries = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return explode_entries(source, markets, F.filter(entries.cast(f"array<{ENTRY_TYPE}>"), lambda e: e.isNotNull()))
+    if retailer_map is not None:
+        source = kc.with_mapped_name(source, retailer_map)
+        parts.append(kc.key_entries(*key_markets))
+    entries = F.concat(*[p.cast(f"array<{ENTRY_TYPE}>") for p in parts])
+    return explode_entries(source, markets, entries)
+
+
+def fused_row_findings(rows: DataFrame, rules: RuleBook, markets: Markets, as_of: dt.datetime,
+                       with_odd_types: bool = True) -> DataFrame:
+    """Findings of every row-local check and the odd-type check in one projection."""
+    return fused_findings(rows, rules, markets, as_of, with_odd_types)
 
 
 def numeric_findings(ctx: AuditContext, countries_with_rows: DataFrame | None) -> DataFrame:
@@ -198,37 +217,31 @@ def row_check_log(ctx: AuditContext, batch: DataFrame) -> DataFrame:
 
 
 def key_check_log(ctx: AuditContext, batch: DataFrame) -> DataFrame:
-    """Key findings of the batch for the key checks each market switches on."""
+    """Key findings of the batch for the key checks each market switches on, in one
+    pass: the retailer map is broadcast, the key references are row-local."""
     codes = ctx.markets.codes
     retailer_on = [c for c in codes if _on(ctx.rules, c, "Retailer Key")]
     store_on = [c for c in codes if _on(ctx.rules, c, "Store Key")]
     product_on = [c for c in codes if _on(ctx.rules, c, "Product Key")]
-    parts = [
-        kc.retailer_mapping_check(batch.where(F.col("market").isin(*retailer_on)), ctx.retailer_map, ctx.markets),
-        kc.store_key_check(batch.where(F.col("market").isin(*store_on)), ctx.markets),
-        kc.product_key_check(batch.where(F.col("market").isin(*product_on)), ctx.markets),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    scoped = batch.where(F.col("market").isin(*sorted(set(retailer_on + store_on + product_on))))
+    joined = kc.with_mapped_name(scoped, ctx.retailer_map)
+    return explode_entries(joined, ctx.markets, kc.key_entries(retailer_on, store_on, product_on))
 
 
 def whole_feed_findings(ctx: AuditContext, rows: DataFrame) -> DataFrame:
     """Findings of every row and key check over the given rows, whatever the switches:
-    the row-local and odd-type checks fused, duplicates, and the three key checks."""
-    fused = fused_row_findings(rows, ctx.rules, ctx.markets, ctx.as_of)
-    return (
-        fused.unionByName(rc.duplicate_check(rows, ctx.rules, ctx.markets))
-        .unionByName(kc.retailer_mapping_check(rows, ctx.retailer_map, ctx.markets))
-        .unionByName(kc.store_key_check(rows, ctx.markets))
-        .unionByName(kc.product_key_check(rows, ctx.markets))
-    )
+    row-local, odd-type and key checks fused in one pass, plus duplicates."""
+    fused = fused_findings(rows, ctx.rules, ctx.markets, ctx.as_of, retailer_map=ctx.retailer_map)
+    return fused.unionByName(rc.duplicate_check(rows, ctx.rules, ctx.markets))
 
 
 # -- profile ---------------------------------------------------------------------------
 
 
-def table_summary(ctx: AuditContext, batch: DataFrame, codes: list[str]) -> DataFrame:
-    """One profile row per audited market, each metric null when its switch is off."""
-    metrics = profile.market_metrics(batch)
+def table_summary(ctx: AuditContext, batch: DataFrame, codes: list[str], scope: tuple[str, ...] = ()) -> DataFrame:
+    """One profile row per audited market (and scope value), each metric null when its
+    switch is off."""
+    metrics = profile.market_metrics(batch, scope)
     miss = profile.missing_columns(ctx.market_config, ctx.sales.columns)
     refresh = profile.last_refresh(ctx.spark, ctx.market_config, ctx.rule_sheet, ctx.resolve_table)
     base = (
@@ -247,7 +260,7 @@ def table_summary(ctx: AuditContext, batch: DataFrame, codes: list[str]) -> Data
         "last_refresh": F.col("last_refresh"),
         "empty_rows": F.coalesce(F.col("empty_rows"), F.lit(0)).cast("bigint"),
     }
-    cols = [F.col("country")]
+    cols = [F.col("country"), *scope]
     for name, switch in PROFILE_SWITCHES.items():
         on = [c for c in codes if _on(ctx.rules, c, switch)]
         dtype = SUMMARY_SCHEMA[name].dataType

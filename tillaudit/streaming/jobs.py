@@ -18,12 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import measure_or_zero
-from ..operators import key_checks as kc
-from ..operators.findings import ENTRY_TYPE, explode_entries
-from ..plans.audit import row_local_checks
+from ..plans.audit import fused_findings
 from ..schema import FEED_SCHEMA, FINDING_SCHEMA, LINE_COLUMNS
 from ..sources.config import Markets, RuleBook
-from ..sources.tables import broadcast_if_bounded
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,35 +47,9 @@ def stream_row_findings(
     retailer_map: DataFrame,
     as_of: dt.datetime,
 ) -> DataFrame:
-    """Row-local findings and key findings of each arriving row (no state)."""
-    parts = [chk.entries(stream, rules, markets) for chk in row_local_checks(as_of)]
-    row_entries = F.concat(*parts)
-    ref = retailer_map.select(
-        F.col("market").alias("_map_market"), F.col("retailer_id").alias("_map_id"),
-        F.col("retailer_name").alias("_mapped_name"),
-    )
-    joined = stream.join(
-        broadcast_if_bounded(ref),
-        (stream["market"] == ref["_map_market"]) & (stream["retailer_id"] == ref["_map_id"]),
-        "left",
-    )
-    retailer_bad = F.when(F.col("_map_id").isNull(), F.col("retailer_name").isNotNull()).otherwise(
-        ~F.col("retailer_name").eqNullSafe(F.col("_mapped_name"))
-    )
-
-    def one(flag, error_type, columns):
-        return F.when(
-            flag,
-            F.array(F.struct(F.lit(error_type).alias("error_type"), F.lit(columns).alias("columns"))),
-        ).otherwise(F.array().cast(f"array<{ENTRY_TYPE}>"))
-
-    entries = F.concat(
-        row_entries.cast(f"array<{ENTRY_TYPE}>"),
-        one(retailer_bad, kc.RETAILER_ERROR, kc.RETAILER_COLUMNS),
-        one(kc.store_key_flag(), kc.STORE_KEY_ERROR, kc.STORE_KEY_COLUMNS),
-        one(kc.product_key_flag(), kc.PRODUCT_KEY_ERROR, kc.PRODUCT_KEY_COLUMNS),
-    )
-    return explode_entries(joined, markets, entries)
+    """Row-local findings and key findings of each arriving row. Every check is
+    row-local (the retailer map is a broadcast stream-static join), so no state is kept."""
+    return fused_findings(stream, rules, markets, as_of, with_odd_types=False, retailer_map=retailer_map)
 
 
 def run_row_findings(findings: DataFrame, sink: str, checkpoint: str) -> DataFrame:
