@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.values import missing
 from ..schema import FEED_COLUMNS, LINE_COLUMNS
 from ..sources.config import Markets
+from ..sources.tables import broadcast_if_bounded
 
 
 def findings_by_error_type(findings: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def redelivered_lines(rows: DataFrame) -> DataFrame:
 def late_arrivals(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Rows loaded after their market's watermark had passed their sales date."""
     wm = watermarks.select("market", "latest_date")
-    joined = rows.join(F.broadcast(wm), "market")
+    joined = rows.join(broadcast_if_bounded(wm), "market")
     cutoff = F.date_add("latest_date", 1).cast("timestamp")
     return joined.where(
         (F.col("sales_date") <= F.col("latest_date")) & (F.col("bq_insert_timestamp") >= cutoff)

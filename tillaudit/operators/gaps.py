@@ -250,13 +250,19 @@ def merge_gap_history(
         )
         .select(*GAP_COLUMNS)
     )
-    return merged_hist.unionByName(added).distinct()
+    # Stored rows are distinct and added rows are new buckets no stored row covers, so
+    # only extended stored rows can coincide (two stored rows differing only in their old
+    # end); just those are de-duplicated.
+    return merged_hist.unionByName(added)
 
 
 def _extend(hist: DataFrame, ext: DataFrame, on: list[str]) -> DataFrame:
-    """Stored gaps with their extension applied: new end, new reported end, day count."""
-    return (
-        hist.join(ext, on, "left")
+    """Stored gaps with their extension applied: new end, new reported end, day count;
+    extended rows that end up identical are kept once."""
+    joined = hist.join(ext, on, "left")
+    untouched = joined.where(F.col("_ext").isNull()).select(*GAP_COLUMNS)
+    extended = (
+        joined.where(F.col("_ext").isNotNull())
         .withColumn("gap_end", F.coalesce(F.col("_ext._new_end"), F.col("gap_end")))
         .withColumn("period_end_date", F.coalesce(F.col("_ext._new_pend"), F.col("period_end_date")))
         .withColumn(
@@ -266,7 +272,9 @@ def _extend(hist: DataFrame, ext: DataFrame, on: list[str]) -> DataFrame:
             ).otherwise(F.col("days_missing")),
         )
         .select(*GAP_COLUMNS)
+        .distinct()
     )
+    return untouched.unionByName(extended)
 
 
 # Reference SQL of the gap queries (DuckDB). Unlike the Spark plan, it enumerates every

@@ -138,6 +138,8 @@ def _country_names(cols: list[str], schema: T.StructType) -> Column:
 def _future_names(as_of: dt.datetime) -> Callable[[list[str], T.StructType], Column]:
     def build(cols: list[str], schema: T.StructType) -> Column:
         c = cols[0]
+        if c not in schema.fieldNames():
+            return F.array().cast("array<string>")
         after = F.coalesce(parsed_timestamp(F.col(c), _dtype(schema, c)) > F.lit(as_of), F.lit(False))
         return F.when(after, F.array(F.lit(c))).otherwise(F.array().cast("array<string>"))
 
@@ -158,7 +160,7 @@ UNPARSEABLE_DATE_CHECK = RowCheck("Invalid Date", UNPARSEABLE_DATE_ERROR, True,
 
 
 def future_date_check_of(as_of: dt.datetime = DEFAULT_AS_OF) -> RowCheck:
-    return RowCheck("Invalid Date", FUTURE_DATE_ERROR, False, _future_names(as_of))
+    return RowCheck("Invalid Date", FUTURE_DATE_ERROR, False, _future_names(as_of), keep_absent=True)
 
 
 def null_check(rows: DataFrame, rules: RuleBook, markets: Markets) -> DataFrame:

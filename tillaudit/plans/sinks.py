@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from ..sources.tables import MAX_CONFIG_ROWS
 
 
@@ -33,12 +34,27 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> li
 def overlapping_countries(new_rows: DataFrame, stored: DataFrame, key: str = "country") -> list[str]:
     """Countries for which some new row equals a stored row on every column, nulls equal.
 
-    The stored side is reduced to the new rows' countries first; the equality is a
-    null-safe semi join, planned as a shuffle join on all columns.
+    Two rows can only be equal within one country and one sales date, so the stored
+    side is first cut to the new rows' countries (partition pruning) and sales-date range
+    (row-group pruning), both as literals; the equality is then a null-safe semi join.
     """
     cols = [c for c in new_rows.columns if c in stored.columns]
+    scope = new_rows.groupBy(key).agg(F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi"),
+                                      F.count_if(F.col("sales_date").isNull()).alias("undated")) \
+        if "sales_date" in cols else new_rows.select(key).distinct()
+    bounds = scope.limit(MAX_CONFIG_ROWS + 1).collect()
+    if not bounds:
+        return []
+    keep = F.lit(False)
+    for b in bounds:
+        in_country = F.col(key).eqNullSafe(F.lit(b[key]))
+        if "sales_date" in cols:
+            dated = F.col("sales_date").between(F.lit(b["lo"]), F.lit(b["hi"])) if b["lo"] is not None else F.lit(False)
+            undated = F.col("sales_date").isNull() if b["undated"] else F.lit(False)
+            in_country = in_country & (dated | undated)
+        keep = keep | in_country
     n = new_rows.select(*cols).alias("n")
-    s = stored.select(*cols).alias("s")
+    s = stored.where(keep).select(*cols).alias("s")
     cond = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols]
     hits = n.join(s, cond, "left_semi").select(key).distinct()
     return sorted(r[key] for r in hits.limit(MAX_CONFIG_ROWS).collect())
@@ -59,7 +75,8 @@ def guarded_append(
     that country; otherwise nothing of that country is written. An absent table is
     created with ``schema``. Returns the rows written per country of the new rows.
     """
-    new_rows = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    # The overlap test, the counts and the write all read the new rows: compute them once.
+    new_rows = materialize(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     stored = read_result_table(spark, path, schema)
     blocked = set(overlapping_countries(new_rows, stored, key))
     per_country = {r[key]: r["n"] for r in new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -16,10 +16,24 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
 }
 
+# Additional settings for a large cluster: many initial shuffle partitions that AQE
+# coalesces to ~256 MB each, 256 MB input splits, and skewed join partitions split
+# once they are 4x the median and over 512 MB.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the audit depends on."""
-    for key, value in RECOMMENDED_CONF.items():
+def apply_recommended_conf(spark: SparkSession, large_cluster: bool = False) -> None:
+    """Set the runtime SQL settings the audit depends on (and the large-cluster ones)."""
+    conf = dict(RECOMMENDED_CONF, **(LARGE_CLUSTER_CONF if large_cluster else {}))
+    for key, value in conf.items():
         spark.conf.set(key, value)
 
 
