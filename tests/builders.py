@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tillaudit.schema import FEED_SCHEMA
 from tillaudit.sources.config import Market, MarketRules, Markets, RuleBook

@@ -22,9 +22,11 @@ from .operators import trends
 from .operators.dormancy import dormant_products, dormant_stores
 from .plans import audit
 from .plans.audit import AuditContext, AuditStore
+from .plans.backfill import backfill_by_month as replay
+from .plans.catchup import catch_up
 from .plans.sinks import read_result_table
 from .plans.state import VersionedTable, advance_watermark
-from .schema import FINDING_SCHEMA, GAP_COLUMNS, GAP_SCHEMA, SUMMARY_SCHEMA, DORMANCY_SCHEMA, WATERMARK_SCHEMA
+from .schema import DORMANCY_SCHEMA, FINDING_SCHEMA, GAP_SCHEMA, SUMMARY_SCHEMA, WATERMARK_SCHEMA
 from .session import new_work_dir
 from .sources import config, feeds
 from .sources.tables import TableSet
@@ -262,13 +264,13 @@ def gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def dormancy_report(spark: SparkSession, root: str) -> DataFrame:
     ctx = context(spark, root)
-    dorm = audit.dormancy_report(ctx, ctx.batch())
+    stores, products = audit.dormant_sets(ctx, ctx.batch())
     dest = new_work_dir(spark, "dormancy")
-    schema = T.StructType([f for f in DORMANCY_SCHEMA.fields if f.name != "entity_type"])
+    schema = audit.DORMANT_TABLE_SCHEMA
     parts = []
-    for et, table in (("store", "dormant_stores"), ("product", "dormant_products")):
+    for et, table, rows in (("store", "dormant_stores", stores), ("product", "dormant_products", products)):
         path = f"{dest}/{table}"
-        dorm.where(F.col("entity_type") == et).drop("entity_type").write.partitionBy("country").parquet(path)
+        rows.write.partitionBy("country").parquet(path)
         parts.append(read_result_table(spark, path, schema).withColumn("entity_type", F.lit(et)))
     return parts[0].unionByName(parts[1]).select(*DORMANCY_SCHEMA.fieldNames())
 
@@ -424,8 +426,6 @@ def streaming_silent_retailers(spark: SparkSession, root: str) -> DataFrame:
 def watermark_catchup(spark: SparkSession, root: str) -> DataFrame:
     """Work through each market's backlog in windows of at most 30 days, advancing a
     stored copy of the watermarks after each window."""
-    from .plans.catchup import catch_up
-
     ctx = context(spark, root)
     table = VersionedTable(spark, new_work_dir(spark, "catchup"), WATERMARK_SCHEMA)
     table.write(ctx.watermarks.select("market", "latest_date"))
@@ -435,8 +435,6 @@ def watermark_catchup(spark: SparkSession, root: str) -> DataFrame:
 def backfill_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Replay the full audit month by month into a fresh result store; one row per
     market and window with its bounds and rows."""
-    from .plans.backfill import backfill_by_month as replay
-
     ctx = context(spark, root)
     store = AuditStore(spark, new_work_dir(spark, "backfill"))
     return replay(ctx, store)

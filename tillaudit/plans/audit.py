@@ -287,41 +287,51 @@ def gap_report(ctx: AuditContext, batch: DataFrame, history: DataFrame) -> DataF
     return gap_ops.merge_gap_history(history, retailer.unionByName(product))
 
 
-def dormancy_report(ctx: AuditContext, batch: DataFrame) -> DataFrame:
-    """Dormant stores and products of the batch for the markets that switch them on."""
+def dormant_sets(ctx: AuditContext, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dormant stores and dormant products of the batch, for the markets that switch
+    each on, as entity rows of the dormancy tables."""
     codes = ctx.markets.codes
     store_on = [c for c in codes if _on(ctx.rules, c, "Dormant Store")]
     product_on = [c for c in codes if _on(ctx.rules, c, "Dormant Product")]
     stores = dormant_stores(batch.where(F.col("market").isin(*store_on)), ctx.markets)
     products = dormant_products(batch.where(F.col("market").isin(*product_on)), ctx.markets)
     rest = ["record_id", "sales_date", "year_month", "sales_amount", "previous_average_sale", "drop_percentage"]
-    return stores.select(
-        "country", F.lit("store").alias("entity_type"), F.col("retailer_store_id").alias("entity"), *rest
-    ).unionByName(
-        products.select("country", F.lit("product").alias("entity_type"), F.col("prod_key").alias("entity"), *rest)
+    return (
+        stores.select("country", F.col("retailer_store_id").alias("entity"), *rest),
+        products.select("country", F.col("prod_key").alias("entity"), *rest),
     )
 
 
+def dormancy_report(ctx: AuditContext, batch: DataFrame) -> DataFrame:
+    """Dormant stores and products of the batch for the markets that switch them on."""
+    stores, products = dormant_sets(ctx, batch)
+    return stores.withColumn("entity_type", F.lit("store")).unionByName(
+        products.withColumn("entity_type", F.lit("product"))
+    ).select(*DORMANCY_SCHEMA.fieldNames())
+
+
 def totals_markets(ctx: AuditContext, codes: list[str]) -> list[str]:
     return [c for c in codes if _on(ctx.rules, c, "Month on Month Growth")]
 
 
 def refresh_monthly_totals(ctx: AuditContext, codes: list[str], path: str) -> DataFrame:
     """Recompute the monthly totals of the given markets over the whole feeds and
-    replace only their partitions of the totals table."""
+    replace only their part of the totals table.
+
+    The table is versioned: the new version holds the other markets' stored rows and the
+    refreshed markets' new totals, partitioned by country; nothing stored is deleted, and
+    readers see the latest finished version. Refreshing twice gives the same table.
+    """
     refreshed = totals_markets(ctx, codes)
-    totals = monthly_totals(
-        ctx.sales.where(F.col("market").isin(*refreshed)), ctx.markets, DEFAULT_START, ctx.as_of_date
-    )
+    table = VersionedTable(ctx.spark, path, MONTHLY_TOTALS_SCHEMA)
     if refreshed:
-        (
-            totals.select(*MONTHLY_TOTALS_SCHEMA.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("country")
-            .parquet(path)
-        )
-    return read_result_table(ctx.spark, path, MONTHLY_TOTALS_SCHEMA)
+        totals = monthly_totals(
+            ctx.sales.where(F.col("market").isin(*refreshed)), ctx.markets, DEFAULT_START, ctx.as_of_date
+        ).select(*MONTHLY_TOTALS_SCHEMA.fieldNames())
+        names = [ctx.markets.name_of(c) for c in refreshed]
+        kept = table.read_or_empty().where(~F.col("country").isin(*names))
+        table.write(kept.unionByName(totals), partition_by=["country"])
+    return table.read_or_empty().select(*MONTHLY_TOTALS_SCHEMA.fieldNames())
 
 
 # -- one market, all markets -------------------------------------------------------------
@@ -359,14 +369,13 @@ DORMANT_TABLE_SCHEMA = T.StructType([f for f in DORMANCY_SCHEMA.fields if f.name
 
 def result_sets(ctx: AuditContext, batch: DataFrame, codes: list[str]) -> dict[str, tuple[DataFrame, T.StructType]]:
     """The appended result sets of an audit batch, with their table schemas."""
-    dorm = dormancy_report(ctx, batch)
-    dcols = DORMANT_TABLE_SCHEMA.fieldNames()
+    stores, products = dormant_sets(ctx, batch)
     return {
         "summary": (table_summary(ctx, batch, codes), SUMMARY_SCHEMA),
         "row_findings": (row_check_log(ctx, batch), FINDING_SCHEMA),
         "key_findings": (key_check_log(ctx, batch), FINDING_SCHEMA),
-        "dormant_stores": (dorm.where(F.col("entity_type") == "store").select(*dcols), DORMANT_TABLE_SCHEMA),
-        "dormant_products": (dorm.where(F.col("entity_type") == "product").select(*dcols), DORMANT_TABLE_SCHEMA),
+        "dormant_stores": (stores, DORMANT_TABLE_SCHEMA),
+        "dormant_products": (products, DORMANT_TABLE_SCHEMA),
     }
 
 
@@ -429,7 +438,7 @@ def held_rows(ctx: AuditContext, store: AuditStore, market: str) -> dict[str, in
     for et, switch in (("retailer", "Missing Retailer"), ("product", "Missing Product")):
         hist = store.gap_history(et).read_or_empty()
         out[f"{et}_gaps"] = hist.where(F.col("country") == country).count() if rules.on(switch) else 0
-    totals = read_result_table(spark, store.table("monthly_totals"), MONTHLY_TOTALS_SCHEMA)
+    totals = VersionedTable(spark, store.table("monthly_totals"), MONTHLY_TOTALS_SCHEMA).read_or_empty()
     out["monthly_totals"] = totals.where(F.col("country") == country).count() if rules.on("Month on Month Growth") else 0
     return out
 
@@ -442,6 +451,8 @@ def held_rows_by_country(ctx: AuditContext, store: AuditStore) -> DataFrame:
     for table in RESULT_TABLES:
         if table in ("retailer_gaps", "product_gaps"):
             df = store.gap_history(table.split("_")[0]).read_or_empty().select("country")
+        elif table == "monthly_totals":
+            df = VersionedTable(spark, store.table(table), MONTHLY_TOTALS_SCHEMA).read_or_empty().select("country")
         else:
             df = read_result_table(spark, store.table(table), country_only)
         parts.append(df.groupBy("country").agg(F.count(F.lit(1)).alias("rows")).withColumn("result_table", F.lit(table)))

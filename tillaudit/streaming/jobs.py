@@ -13,6 +13,7 @@ store keeps that off the JVM heap.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,20 +59,45 @@ def run_row_findings(findings: DataFrame, sink: str, checkpoint: str) -> DataFra
     return findings.sparkSession.read.schema(FINDING_SCHEMA).parquet(sink)
 
 
-def _snapshot_sink(sink: str):
-    """A foreachBatch sink that stores each batch's complete result under its batch id;
-    replaying a batch after a restart overwrites the same folder."""
+def _batch_sink(sink: str):
+    """A foreachBatch sink that stores each batch's output in a folder of its own,
+    ``batch=<id>/attempt=<uuid>``. A batch replayed after a restart writes a second,
+    identical attempt instead of overwriting the first; readers use finished attempts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+        batch.write.mode("errorifexists").parquet(f"{sink}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
+def _finished_attempts(spark: SparkSession, sink: str) -> list[tuple[int, str]]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    if not fs.exists(root):
+        return out
+    for b in fs.listStatus(root):
+        name = b.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        for a in fs.listStatus(b.getPath()):
+            if a.getPath().getName().startswith("attempt=") and fs.exists(a.getPath().suffix("/_SUCCESS")):
+                out.append((int(name[6:]), a.getPath().toString()))
+    return sorted(out)
+
+
 def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    snaps = spark.read.parquet(sink)
-    last = snaps.agg(F.max("batch")).first()[0]
-    return snaps.where(F.col("batch") == F.lit(last)).drop("batch")
+    """The output of the latest finished batch (any one of its identical attempts)."""
+    attempts = _finished_attempts(spark, sink)
+    last = max(b for b, _ in attempts)
+    path = next(p for b, p in attempts if b == last)
+    return spark.read.parquet(path)
+
+
+def all_batches(spark: SparkSession, sink: str) -> DataFrame:
+    """Every finished attempt of every batch."""
+    return spark.read.parquet(*[p for _, p in _finished_attempts(spark, sink)])
 
 
 def monthly_totals_stream(stream: DataFrame, markets: Markets, start: dt.date, end: dt.date) -> DataFrame:
@@ -89,7 +115,7 @@ def monthly_totals_stream(stream: DataFrame, markets: Markets, start: dt.date, e
 
 def run_snapshot(aggregate: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Keep a complete-mode aggregate's latest snapshot in ``sink``."""
-    _run(aggregate.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(sink)), checkpoint)
+    _run(aggregate.writeStream.outputMode("complete").foreachBatch(_batch_sink(sink)), checkpoint)
     return latest_snapshot(aggregate.sparkSession, sink)
 
 
@@ -143,12 +169,9 @@ def run_first_copies(first: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Emit each line's improved first copy per batch (update mode); the result is the
     best copy per line over everything emitted."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
-
     spark = first.sparkSession
-    _run(first.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    emitted = spark.read.parquet(sink).drop("batch")
+    _run(first.writeStream.outputMode("update").foreachBatch(_batch_sink(sink)), checkpoint)
+    emitted = all_batches(spark, sink)
     keys = [c for c in emitted.columns if c != "_first"]
     best = emitted.groupBy(*keys).agg(F.min("_first").alias("_first"))
     return best.select(
