@@ -438,3 +438,16 @@ def backfill_by_month(spark: SparkSession, root: str) -> DataFrame:
     ctx = context(spark, root)
     store = AuditStore(spark, new_work_dir(spark, "backfill"))
     return replay(ctx, store)
+
+
+def findings_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns fail most: findings per country, error type and named column over
+    the whole feeds."""
+    return analytics.findings_by_column(_whole_findings(context(spark, root)))
+
+
+def control_char_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the listed text columns holding non-display characters, with their count
+    and code points."""
+    ctx = context(spark, root)
+    return analytics.control_char_cells(ctx.sales, ctx.rules, ctx.markets)

@@ -8,7 +8,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.text import CONTROL_CHARS, control_char_count
 from ..functions.values import missing
 from ..schema import FEED_COLUMNS, LINE_COLUMNS
 from ..sources.config import Markets
@@ -29,6 +31,50 @@ def findings_monthly_trend(findings: DataFrame) -> DataFrame:
     )
 
 
+def findings_by_column(findings: DataFrame) -> DataFrame:
+    """Findings per country, error type and named column: which columns fail most.
+
+    A finding naming several columns counts once for each of them."""
+    named = findings.where(F.col("columns").isNotNull()).select(
+        "country", "error_type", "record_id", F.explode(F.split("columns", ", ")).alias("column_name")
+    )
+    return named.groupBy("country", "error_type", "column_name").agg(
+        F.count(F.lit(1)).alias("findings"), F.countDistinct("record_id").alias("flagged_rows")
+    )
+
+
+def control_char_cells(rows: DataFrame, rules, markets: Markets) -> DataFrame:
+    """Per row and listed text column holding non-display characters: how many it holds
+    and which code points they are, so the source can be repaired.
+
+    One unpivot of the listed text columns and a filter, in the same stage as the scan."""
+    per_market = rules.per_market_columns("Bad Character", markets.codes, set(rows.columns))
+    cols = sorted({c for cs in per_market.values() for c in cs if isinstance(rows.schema[c].dataType, T.StringType)})
+    schema = "record_id bigint, country string, column_name string, control_chars int, code_points array<int>"
+    if not cols:
+        return rows.sparkSession.createDataFrame([], schema)
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.when(F.col("market").isin(*[m for m, cs in per_market.items() if c in cs]), F.col(c)).alias("v"),
+                )
+                for c in cols
+            ]
+        )
+    )
+    found = rows.select("record_id", "market", cells.alias("_c")).where(F.col("_c.v").rlike(CONTROL_CHARS))
+    chars = F.regexp_extract_all(F.col("_c.v"), F.lit(f"({CONTROL_CHARS})"), 1)
+    return found.select(
+        "record_id",
+        markets.country().alias("country"),
+        F.col("_c.column_name").alias("column_name"),
+        control_char_count(F.col("_c.v")).cast("int").alias("control_chars"),
+        F.array_sort(F.array_distinct(F.transform(chars, lambda ch: F.ascii(ch)))).alias("code_points"),
+    )
+
+
 def flagged_records(findings: DataFrame) -> DataFrame:
     """Distinct record ids with at least one finding, with their sorted reasons."""
     return (

@@ -66,6 +66,23 @@ class AppendResult:
     rows_written: int
 
 
+def append_new_rows(
+    spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType, key: str = "country"
+) -> int:
+    """Append only the rows the table does not hold yet (null-safe on every column), for
+    replays whose windows overlap on their boundary day. Returns the rows written."""
+    new_rows = materialize(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).distinct())
+    stored = read_result_table(spark, path, schema)
+    cols = schema.fieldNames()
+    n, s = new_rows.alias("n"), stored.select(*cols).alias("s")
+    fresh = n.join(s, [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols], "left_anti")
+    fresh = materialize(fresh)
+    written = fresh.count()
+    if written:
+        fresh.write.mode("append").partitionBy(key).parquet(path)
+    return written
+
+
 def guarded_append(
     spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType, key: str = "country"
 ) -> list[AppendResult]:
