@@ -8,6 +8,7 @@ session's ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,13 @@ from .plans.state import VersionedTable, advance_watermark
 from .schema import DORMANCY_SCHEMA, FINDING_SCHEMA, GAP_SCHEMA, SUMMARY_SCHEMA, WATERMARK_SCHEMA
 from .session import new_work_dir
 from .sources import config, feeds
-from .sources.tables import TableSet
+from .sources.tables import TableSet, collect_config
 from .streaming import jobs as stream_jobs
 
 
+LOG = logging.getLogger(__name__)
+
+
 def context(spark: SparkSession, root: str) -> AuditContext:
     return AuditContext(spark, TableSet(root))
 
@@ -55,9 +59,12 @@ def incremental_window(
 
 
 def load_feed_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every watermarked market's audit window of rows, after the contract check."""
+    """Every watermarked market's audit window of rows, after the contract check: the
+    contract columns each market's feeds lack are logged as warnings."""
     ctx = context(spark, root)
-    profile.missing_columns(ctx.market_config, ctx.sales.columns)
+    for row in collect_config(profile.missing_columns(ctx.market_config, ctx.sales.columns), "contract check"):
+        if row["missing_columns"]:
+            LOG.warning("feeds of %s lack contract columns: %s", row["country"], row["missing_columns"])
     return ctx.batch()
 
 

@@ -12,7 +12,7 @@ simply run again.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +73,11 @@ class AuditContext:
     spark: SparkSession
     tables: TableSet
     as_of: dt.datetime = AS_OF
-    _cache: dict = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        # Sales dates, load timestamps and date text are all UTC; date conversions of
+        # timestamps follow the session zone, so the audit pins it.
+        self.spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     @property
     def as_of_date(self) -> dt.date:
