@@ -6,7 +6,7 @@ import pytest
 
 from tillaudit import jobs
 from tillaudit.operators import analytics, dormancy, gaps, key_checks, profile, row_checks, trends
-from tillaudit.plans import state
+from tillaudit.plans import audit, state
 from tillaudit.sources import config, feeds
 from tillaudit.streaming import jobs as stream_jobs
 
@@ -57,6 +57,9 @@ CASES = [
     (jobs.streaming_latest_date, stream_jobs.STREAM_LATEST_DATE_SQL),
     (jobs.streaming_silent_retailers, stream_jobs.SILENT_RETAILERS_SQL),
     (jobs.streaming_redelivery_filter, analytics.FIRST_COPIES_SQL),
+    (jobs.row_check_log, audit.ROW_CHECK_LOG_SQL),
+    (jobs.key_check_log, audit.KEY_CHECK_LOG_SQL),
+    (jobs.dormancy_report, audit.DORMANCY_REPORT_SQL),
 ]
 
 
@@ -65,3 +68,10 @@ CASES = [
 def test_query_matches_reference_sql(spark, job, sql, folder):
     root = data_root(folder)
     assert_same_rows(job(spark, root), duckdb_over(root), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_summary_matches_reference_sql_but_for_the_refresh_time(spark, folder):
+    root = data_root(folder)
+    df = jobs.table_summary(spark, root).drop("last_refresh")
+    assert_same_rows(df, duckdb_over(root), audit.TABLE_SUMMARY_WITHOUT_REFRESH_SQL)

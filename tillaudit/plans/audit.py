@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import sqltext
+from ..operators import dormancy
 from ..operators import gaps as gap_ops
 from ..operators import key_checks as kc
 from ..operators import profile
@@ -27,6 +29,7 @@ from ..operators.dormancy import dormant_products, dormant_stores
 from ..operators.findings import ENTRY_TYPE, explode_entries
 from ..operators.trends import DEFAULT_START, monthly_totals
 from ..schema import (
+    DATA_COLUMNS,
     DORMANCY_SCHEMA,
     FINDING_SCHEMA,
     GAP_COLUMNS,
@@ -473,3 +476,93 @@ def audit_all(ctx: AuditContext, store: AuditStore) -> DataFrame:
     partitions."""
     run_audit(ctx, store)
     return store.watermarks().read()
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL of the audit-batch results (DuckDB): the checks' SQL with the feeds
+# replaced by the watermarked batches, so groups and modes form within a market's batch.
+
+def _on_batch(sql: str) -> str:
+    return sql.replace(sqltext.SALES, f"({feeds.AUDIT_BATCH_SQL})")
+
+
+def _switched_on(check_name: str) -> str:
+    return (
+        "(SELECT mc.market_name FROM market_config mc JOIN (SELECT DISTINCT * FROM rule_sheet) r "
+        f"ON r.market = mc.market_code WHERE r.check_name = '{check_name}' AND lower(r.setting) = 'yes')"
+    )
+
+
+_NO_CONTEXT = ", ".join(
+    f"CAST(NULL AS {'BIGINT' if f.dataType == T.LongType() else 'DOUBLE' if f.dataType == T.DoubleType() else 'DATE' if f.dataType == T.DateType() else 'VARCHAR'}) AS {f.name}"
+    for f in FINDING_SCHEMA.fields[4:]
+)
+
+ROW_CHECK_LOG_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT * FROM ({_on_batch(q)})"
+        for q in (
+            rc.MISSING_VALUE_SQL,
+            rc.NAN_VALUE_SQL,
+            rc.DUPLICATE_ROWS_SQL,
+            rc.CONTROL_CHARACTER_SQL,
+            rc.NEGATIVE_VALUE_SQL,
+            rc.ZERO_MISMATCH_SQL,
+            rc.ODD_TYPE_SQL,
+            rc.COUNTRY_CODE_MISMATCH_SQL,
+            rc.FUTURE_DATE_SQL,
+        )
+    ]
+    + [
+        f"""SELECT CAST(NULL AS BIGINT) AS record_id, n.country, n.error_type, n.columns, {_NO_CONTEXT}
+FROM ({rc.NON_NUMERIC_COLUMNS_SQL}) n JOIN market_config mc ON mc.market_name = n.country
+WHERE mc.market_code IN (SELECT DISTINCT market FROM ({feeds.AUDIT_BATCH_SQL}))"""
+    ]
+)
+
+KEY_CHECK_LOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_on_batch(q)}) WHERE country IN {_switched_on(switch)}"
+    for q, switch in (
+        (kc.RETAILER_NAME_MISMATCH_SQL, "Retailer Key"),
+        (kc.STORE_KEY_MISMATCH_SQL, "Store Key"),
+        (kc.PRODUCT_KEY_MISMATCH_SQL, "Product Key"),
+    )
+)
+
+DORMANCY_REPORT_SQL = f"""
+SELECT country, 'store' AS entity_type, retailer_store_id AS entity, record_id, sales_date, year_month,
+       sales_amount, previous_average_sale, drop_percentage
+FROM ({_on_batch(dormancy.DORMANT_STORES_SQL)}) WHERE country IN {_switched_on("Dormant Store")}
+UNION ALL
+SELECT country, 'product', prod_key, record_id, sales_date, year_month, sales_amount, previous_average_sale,
+       drop_percentage
+FROM ({_on_batch(dormancy.DORMANT_PRODUCTS_SQL)}) WHERE country IN {_switched_on("Dormant Product")}
+"""
+
+# The last refresh time of a table is file metadata SQL cannot read; this states every
+# other column of the summary and leaves last_refresh out.
+TABLE_SUMMARY_WITHOUT_REFRESH_SQL = f"""
+WITH b AS ({feeds.AUDIT_BATCH_SQL}),
+m AS (SELECT mc.market_code, mc.market_name FROM market_config mc JOIN watermarks w ON w.market = mc.market_code),
+sw AS (SELECT market, check_name, bool_or(coalesce(lower(setting) = 'yes', false)) AS on_
+       FROM (SELECT DISTINCT * FROM rule_sheet) WHERE section = 'profile' GROUP BY ALL),
+metrics AS (
+  SELECT market, count(*) AS n,
+         CAST(coalesce(sum(pos_sales_amt), 0) AS DOUBLE) AS amt,
+         coalesce(sum(CASE WHEN pos_unit_sales_qty IS NULL OR isnan(pos_unit_sales_qty) OR isinf(pos_unit_sales_qty)
+                           THEN 0 ELSE pos_unit_sales_qty END), 0) AS qty,
+         count(*) FILTER (WHERE {" AND ".join(
+             f"({c} IS NULL OR isnan({c}))" if c in ("pos_unit_sales_qty", "pos_volume_sales_qty") else f"{c} IS NULL"
+             for c in DATA_COLUMNS)}) AS empty
+  FROM b GROUP BY market
+),
+miss AS ({profile.MISSING_COLUMNS_SQL})
+SELECT m.market_name AS country,
+  CASE WHEN (SELECT on_ FROM sw WHERE sw.market = m.market_code AND check_name = 'All Columns Exist') THEN miss.missing_columns END AS missing_columns,
+  CASE WHEN (SELECT on_ FROM sw WHERE sw.market = m.market_code AND check_name = 'Total Rows') THEN coalesce(metrics.n, 0) END AS number_of_rows,
+  CASE WHEN (SELECT on_ FROM sw WHERE sw.market = m.market_code AND check_name = 'Total Columns') THEN 51 END AS number_of_columns,
+  CASE WHEN (SELECT on_ FROM sw WHERE sw.market = m.market_code AND check_name = 'Total Sales') THEN coalesce(metrics.amt, 0) END AS total_sales_amount,
+  CASE WHEN (SELECT on_ FROM sw WHERE sw.market = m.market_code AND check_name = 'Total Quantity') THEN coalesce(metrics.qty, 0) END AS total_unit_sales_quantity,
+  CASE WHEN (SELECT on_ FROM sw WHERE sw.market = m.market_code AND check_name = 'Empty Rows') THEN coalesce(metrics.empty, 0) END AS empty_rows
+FROM m LEFT JOIN metrics ON metrics.market = m.market_code LEFT JOIN miss ON miss.country = m.market_name
+"""
