@@ -57,6 +57,12 @@ CASES = [
     (jobs.streaming_latest_date, stream_jobs.STREAM_LATEST_DATE_SQL),
     (jobs.streaming_silent_retailers, stream_jobs.SILENT_RETAILERS_SQL),
     (jobs.streaming_redelivery_filter, analytics.FIRST_COPIES_SQL),
+    (jobs.findings_by_error_type, analytics.FINDINGS_BY_ERROR_TYPE_SQL),
+    (jobs.findings_monthly_trend, analytics.FINDINGS_MONTHLY_TREND_SQL),
+    (jobs.findings_by_column, analytics.FINDINGS_BY_COLUMN_SQL),
+    (jobs.retailer_quality_scorecard, analytics.RETAILER_QUALITY_SCORECARD_SQL),
+    (jobs.quarantine_bad_rows, analytics.QUARANTINED_ROWS_SQL),
+    (jobs.gap_summary, analytics.GAP_SUMMARY_SQL),
     (jobs.row_check_log, audit.ROW_CHECK_LOG_SQL),
     (jobs.key_check_log, audit.KEY_CHECK_LOG_SQL),
     (jobs.dormancy_report, audit.DORMANCY_REPORT_SQL),
@@ -75,3 +81,10 @@ def test_table_summary_matches_reference_sql_but_for_the_refresh_time(spark, fol
     root = data_root(folder)
     df = jobs.table_summary(spark, root).drop("last_refresh")
     assert_same_rows(df, duckdb_over(root), audit.TABLE_SUMMARY_WITHOUT_REFRESH_SQL)
+
+
+def test_dormancy_report_matches_reference_sql_where_stores_go_dormant(spark):
+    root = data_root("sf0.1")
+    df = jobs.dormancy_report(spark, root)
+    assert df.count() > 0
+    assert_same_rows(df, duckdb_over(root), audit.DORMANCY_REPORT_SQL)

@@ -15,6 +15,8 @@ from ..functions.values import missing
 from ..schema import FEED_COLUMNS, LINE_COLUMNS
 from ..sources.config import Markets
 from ..sources.tables import broadcast_if_bounded
+from . import key_checks, row_checks
+from .gaps import PRODUCT_GAPS_SQL, RETAILER_GAPS_SQL
 
 
 def findings_by_error_type(findings: DataFrame) -> DataFrame:
@@ -286,3 +288,68 @@ SELECT mc.market_name AS country, names.column_name, coalesce(agg.rows, 0) AS ro
 FROM market_config mc CROSS JOIN names
 LEFT JOIN agg ON agg.market = mc.market_code AND agg.column_name = names.column_name
 """
+
+
+def _whole_findings_sql() -> str:
+    """Findings of every row and key check over the whole feeds, as reference SQL."""
+    parts = (
+        row_checks.MISSING_VALUE_SQL,
+        row_checks.NAN_VALUE_SQL,
+        row_checks.DUPLICATE_ROWS_SQL,
+        row_checks.CONTROL_CHARACTER_SQL,
+        row_checks.NEGATIVE_VALUE_SQL,
+        row_checks.ZERO_MISMATCH_SQL,
+        row_checks.ODD_TYPE_SQL,
+        row_checks.COUNTRY_CODE_MISMATCH_SQL,
+        row_checks.FUTURE_DATE_SQL,
+        key_checks.RETAILER_NAME_MISMATCH_SQL,
+        key_checks.STORE_KEY_MISMATCH_SQL,
+        key_checks.PRODUCT_KEY_MISMATCH_SQL,
+    )
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in parts)
+
+
+WHOLE_FINDINGS_SQL = _whole_findings_sql()
+
+FINDINGS_BY_ERROR_TYPE_SQL = f"""
+SELECT country, error_type, count(*) AS findings, count(DISTINCT record_id) AS flagged_rows
+FROM ({WHOLE_FINDINGS_SQL}) GROUP BY ALL
+"""
+
+FINDINGS_MONTHLY_TREND_SQL = f"""
+SELECT country, error_type, CAST(date_trunc('month', sales_date) AS DATE) AS month, count(*) AS findings
+FROM ({WHOLE_FINDINGS_SQL}) GROUP BY ALL
+"""
+
+FINDINGS_BY_COLUMN_SQL = f"""
+SELECT country, error_type, column_name, count(*) AS findings, count(DISTINCT record_id) AS flagged_rows
+FROM (SELECT country, error_type, record_id, unnest(string_split(columns, ', ')) AS column_name
+      FROM ({WHOLE_FINDINGS_SQL}) WHERE columns IS NOT NULL)
+GROUP BY ALL
+"""
+
+RETAILER_QUALITY_SCORECARD_SQL = f"""
+WITH flagged AS (SELECT DISTINCT record_id FROM ({WHOLE_FINDINGS_SQL}) WHERE record_id IS NOT NULL)
+SELECT s.market, s.retailer_id, CAST(date_trunc('month', s.sales_date) AS DATE) AS month, count(*) AS rows,
+       count(f.record_id) AS flagged_rows, count(f.record_id) / count(*) AS flagged_share
+FROM {_SALES} s LEFT JOIN flagged f ON f.record_id = s.record_id
+GROUP BY ALL
+"""
+
+QUARANTINED_ROWS_SQL = f"""
+WITH f AS (SELECT record_id, list_sort(list_distinct(list(error_type))) AS reasons
+           FROM ({WHOLE_FINDINGS_SQL}) WHERE record_id IS NOT NULL GROUP BY record_id)
+SELECT s.record_id, s.market, f.reasons FROM {_SALES} s JOIN f ON f.record_id = s.record_id
+"""
+
+
+def _gap_summary_sql() -> str:
+    return f"""
+SELECT country, entity_type, missing_period, count(*) AS gaps, count(DISTINCT entity) AS entities,
+       CAST(sum(datediff('day', gap_start, gap_end) + 1) AS BIGINT) AS gap_days
+FROM (SELECT * FROM ({RETAILER_GAPS_SQL}) UNION ALL SELECT * FROM ({PRODUCT_GAPS_SQL}))
+GROUP BY ALL
+"""
+
+
+GAP_SUMMARY_SQL = _gap_summary_sql()
