@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import CONTROL_CHARS, control_char_count
+from ..functions.keys import line_digest
 from ..functions.values import missing
 from ..schema import FEED_COLUMNS, LINE_COLUMNS
 from ..sources.config import Markets
@@ -142,12 +143,14 @@ def column_missing_profile(rows: DataFrame, market_config: DataFrame, markets: M
 def redelivered_lines(rows: DataFrame) -> DataFrame:
     """Lines delivered more than once: rows equal on market and every content column.
 
-    A grouped aggregate on the line's columns (nulls and NaNs compare equal in Spark
-    grouping); the first copy is a ``min`` over (insert time, record id).
+    A grouped aggregate on the market and a digest of the line's content columns, so the
+    shuffle carries four small columns per row instead of the whole line; the first copy
+    is a ``min`` over (insert time, record id).
     """
-    keys = ["market", *[c for c in LINE_COLUMNS if c in rows.columns and c != "market"]]
+    content = [c for c in LINE_COLUMNS if c in rows.columns and c != "market"]
     return (
-        rows.groupBy(*keys)
+        rows.select("market", line_digest(rows, content).alias("_line"), "bq_insert_timestamp", "record_id")
+        .groupBy("market", "_line")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min(F.struct("bq_insert_timestamp", "record_id")).alias("_first"),

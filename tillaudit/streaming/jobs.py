@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import line_digest
 from ..functions.values import measure_or_zero
 from ..plans.audit import fused_findings
 from ..schema import FEED_SCHEMA, FINDING_SCHEMA, LINE_COLUMNS
@@ -155,14 +156,16 @@ def silent_retailers(last_dates: DataFrame, retailer_map: DataFrame, as_of: dt.d
     )
 
 
-def line_keys(stream: DataFrame) -> list[str]:
-    return ["market", *[c for c in LINE_COLUMNS if c != "market" and c in stream.columns]]
-
-
 def first_copies_stream(stream: DataFrame) -> DataFrame:
     """Per line, the copy with the earliest insert time (ties: smaller record id), kept
-    up to date as copies arrive in any order."""
-    return stream.groupBy(*line_keys(stream)).agg(F.min(F.struct("bq_insert_timestamp", "record_id")).alias("_first"))
+    up to date as copies arrive in any order. The state is keyed by the market and a
+    digest of the line's content, 32 bytes per line instead of the whole line."""
+    content = [c for c in LINE_COLUMNS if c != "market" and c in stream.columns]
+    return (
+        stream.select("market", line_digest(stream, content).alias("_line"), "bq_insert_timestamp", "record_id")
+        .groupBy("market", "_line")
+        .agg(F.min(F.struct("bq_insert_timestamp", "record_id")).alias("_first"))
+    )
 
 
 def run_first_copies(first: DataFrame, sink: str, checkpoint: str) -> DataFrame:
