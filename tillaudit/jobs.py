@@ -38,6 +38,7 @@ LOG = logging.getLogger(__name__)
 
 
 def context(spark: SparkSession, root: str) -> AuditContext:
+    """The audit's inputs under ``root``, read lazily and once per job."""
     return AuditContext(spark, TableSet(root))
 
 
@@ -45,16 +46,19 @@ def context(spark: SparkSession, root: str) -> AuditContext:
 
 
 def union_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Both sales feeds as one frame, combined by name; every row kept."""
     return context(spark, root).sales
 
 
 def latest_sales_date(spark: SparkSession, root: str) -> DataFrame:
+    """Latest delivered sales date per market, the upper bound of its audit window."""
     return feeds.latest_sales_date(context(spark, root).sales)
 
 
 def incremental_window(
     spark: SparkSession, root: str, lo: dt.date = dt.date(2026, 11, 30), hi: dt.date = dt.date(2026, 12, 31)
 ) -> DataFrame:
+    """Record, market and date of the feed rows dated within ``[lo, hi]``."""
     return feeds.incremental_window(context(spark, root).sales, lo, hi).select("record_id", "market", "sales_date")
 
 
@@ -69,10 +73,12 @@ def load_feed_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enabled_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Each market's rule sheet as switches and ordered column lists."""
     return config.enabled_rules(context(spark, root).rule_sheet)
 
 
 def rule_sheet_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-sheet lines the audit would silently ignore or misread."""
     ctx = context(spark, root)
     return config.rule_sheet_issues(ctx.rule_sheet, ctx.sales.columns)
 
@@ -81,26 +87,31 @@ def rule_sheet_issues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, the contract columns the feeds lack."""
     ctx = context(spark, root)
     return profile.missing_columns(ctx.market_config, ctx.sales.columns)
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, rows across both feeds and the column count."""
     ctx = context(spark, root)
     return profile.table_shape(ctx.sales, ctx.market_config)
 
 
 def measure_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, exact sales total and sanitized quantity total."""
     ctx = context(spark, root)
     return profile.measure_totals(ctx.sales, ctx.market_config)
 
 
 def empty_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, rows whose data columns are all missing."""
     ctx = context(spark, root)
     return profile.empty_rows(ctx.sales, ctx.market_config)
 
 
 def last_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, when the table its rule sheet names was last modified."""
     ctx = context(spark, root)
     return profile.last_refresh(spark, ctx.market_config, ctx.rule_sheet, ctx.resolve_table)
 
@@ -129,15 +140,18 @@ unparseable_date_check = _row_check(rc.unparseable_date_check)
 
 
 def future_date_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose first listed date lies after the audit time."""
     ctx = context(spark, root)
     return rc.future_date_check(ctx.sales, ctx.rules, ctx.markets, ctx.as_of)
 
 
 def sanitize_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Sales amount and quantity of every row with missing and infinite values as 0."""
     return rc.sanitize_numeric(context(spark, root).sales)
 
 
 def numeric_column_check(spark: SparkSession, root: str) -> DataFrame:
+    """Listed columns whose declared type is not numeric, per market."""
     ctx = context(spark, root)
     return rc.numeric_column_check(config.enabled_rules(ctx.rule_sheet), ctx.market_config, ctx.sales.schema)
 
@@ -146,21 +160,25 @@ def numeric_column_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retailer_mapping_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose retailer name differs from the retailer map."""
     ctx = context(spark, root)
     return kc.retailer_mapping_check(ctx.sales, ctx.retailer_map, ctx.markets)
 
 
 def store_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose store key reference is not built from its parts."""
     ctx = context(spark, root)
     return kc.store_key_check(ctx.sales, ctx.markets)
 
 
 def store_key_suffix_check(spark: SparkSession, root: str) -> DataFrame:
+    """Store key check accepting each retailer's channel suffixes."""
     ctx = context(spark, root)
     return kc.store_key_suffix_check(ctx.sales, ctx.store_suffixes, ctx.markets)
 
 
 def product_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose product key reference is not built from its parts."""
     ctx = context(spark, root)
     return kc.product_key_check(ctx.sales, ctx.markets)
 
@@ -169,11 +187,13 @@ def product_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retailer_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Empty weeks, half-weeks, months, quarters and years of each retailer's span."""
     ctx = context(spark, root)
     return gap_ops.retailer_gaps(ctx.sales, ctx.markets)
 
 
 def product_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Empty weeks, half-weeks, months, quarters and years of each product's span."""
     ctx = context(spark, root)
     return gap_ops.product_gaps(ctx.sales, ctx.markets)
 
@@ -190,31 +210,37 @@ def merge_gap_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dormant_stores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose sale collapsed and whose product then sold zero."""
     ctx = context(spark, root)
     return dormant_stores(ctx.sales, ctx.markets)
 
 
 def dormant_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose sale collapsed and then sold zero."""
     ctx = context(spark, root)
     return dormant_products(ctx.sales, ctx.markets)
 
 
 def monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales and quantity per market over the whole feeds since 2022."""
     ctx = context(spark, root)
     return trends.monthly_totals(ctx.sales, ctx.markets, trends.DEFAULT_START, ctx.as_of_date)
 
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per market with growth, formatted for a report."""
     ctx = context(spark, root)
     return trends.monthly_growth(ctx.sales, ctx.markets)
 
 
 def retailer_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales and growth per retailer."""
     ctx = context(spark, root)
     return trends.retailer_monthly_growth(ctx.sales, ctx.markets)
 
 
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per retailer in the fine-grain and the month feed, side by side."""
     ctx = context(spark, root)
     return trends.feed_reconciliation(ctx.detail, ctx.month)
 
@@ -241,16 +267,19 @@ def _written(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType
 
 
 def row_check_log(spark: SparkSession, root: str) -> DataFrame:
+    """Row-level findings of every watermarked market's batch, written partitioned by country."""
     ctx = context(spark, root)
     return _written(spark, audit.row_check_log(ctx, ctx.batch()), "row_findings", FINDING_SCHEMA)
 
 
 def key_check_log(spark: SparkSession, root: str) -> DataFrame:
+    """Key findings of every watermarked market's batch for its switched-on key checks."""
     ctx = context(spark, root)
     return _written(spark, audit.key_check_log(ctx, ctx.batch()), "key_findings", FINDING_SCHEMA)
 
 
 def table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per watermarked market's batch, written partitioned by country."""
     ctx = context(spark, root)
     return _written(
         spark, audit.table_summary(ctx, ctx.batch(), ctx.watermarked_markets()), "summary", SUMMARY_SCHEMA
@@ -258,6 +287,7 @@ def table_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gap histories after merging the batches' new gaps, one versioned table per entity type."""
     ctx = context(spark, root)
     store = AuditStore(spark, new_work_dir(spark, "gap_report"))
     store.seed(ctx)
@@ -270,6 +300,7 @@ def gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dormancy_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dormant stores and products of the batches, written to their own tables."""
     ctx = context(spark, root)
     stores, products = audit.dormant_sets(ctx, ctx.batch())
     dest = new_work_dir(spark, "dormancy")
@@ -283,6 +314,7 @@ def dormancy_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Totals table after replacing the audited markets' part with fresh totals."""
     ctx = context(spark, root)
     path = f"{new_work_dir(spark, 'monthly_totals')}/monthly_totals"
     return audit.refresh_monthly_totals(ctx, ctx.watermarked_markets(), path)
@@ -298,6 +330,7 @@ def audit_market_run(spark: SparkSession, root: str, market: str = "TH") -> Data
 
 
 def audit_all_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Audit every watermarked market into a fresh result store; the watermarks after."""
     ctx = context(spark, root)
     store = AuditStore(spark, new_work_dir(spark, "audit"))
     return audit.audit_all(ctx, store)
@@ -312,14 +345,17 @@ def _whole_findings(ctx: AuditContext) -> DataFrame:
 
 
 def findings_by_error_type(spark: SparkSession, root: str) -> DataFrame:
+    """Findings and flagged rows per country and error type over the whole feeds."""
     return analytics.findings_by_error_type(_whole_findings(context(spark, root)))
 
 
 def findings_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Findings per country, error type and month over the whole feeds."""
     return analytics.findings_monthly_trend(_whole_findings(context(spark, root)))
 
 
 def retailer_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Share of rows with a finding per market, retailer and month."""
     ctx = context(spark, root)
     return analytics.retailer_quality_scorecard(ctx.sales, _whole_findings(ctx))
 
@@ -336,31 +372,37 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per market and feed column."""
     ctx = context(spark, root)
     return analytics.column_missing_profile(ctx.sales, ctx.market_config, ctx.markets)
 
 
 def redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines delivered more than once, with their first copy and copy count."""
     return analytics.redelivered_lines(context(spark, root).sales)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded after their market's watermark had passed their sales date."""
     ctx = context(spark, root)
     return analytics.late_arrivals(ctx.sales, ctx.watermarks)
 
 
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How far behind each mapped retailer's deliveries are, per feed."""
     ctx = context(spark, root)
     return analytics.feed_freshness(ctx.detail, ctx.month, ctx.retailer_map, ctx.as_of_date)
 
 
 def gap_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, entities and gap days per country, entity type and grain."""
     ctx = context(spark, root)
     gaps = gap_ops.retailer_gaps(ctx.sales, ctx.markets).unionByName(gap_ops.product_gaps(ctx.sales, ctx.markets))
     return analytics.gap_summary(gaps)
 
 
 def duplicate_key_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 largest groups sharing market, date, product and retailer."""
     return analytics.duplicate_key_hotspots(context(spark, root).sales)
 
 
@@ -368,18 +410,22 @@ def duplicate_key_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products per market and retailer."""
     return approx.approx_distinct_products(context(spark, root).sales)
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 95th percentile of line amounts per retailer."""
     return approx.approx_amount_quantiles(context(spark, root).sales)
 
 
 def approx_heavy_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores holding a large share of their market's rows."""
     return approx.heavy_stores(context(spark, root).sales)
 
 
 def approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct values of every feed column."""
     return approx.approx_column_cardinality(context(spark, root).sales)
 
 
@@ -393,6 +439,7 @@ def _detail_stream(ctx: AuditContext) -> DataFrame:
 
 
 def streaming_row_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Row and key findings of the fine-grain feed, kept up to date as files arrive."""
     ctx = context(spark, root)
     work = new_work_dir(spark, "stream_row_checks")
     findings = stream_jobs.stream_row_findings(_detail_stream(ctx), ctx.rules, ctx.markets, ctx.retailer_map, ctx.as_of)
@@ -400,6 +447,7 @@ def streaming_row_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals of the fine-grain feed, late rows included, as files arrive."""
     ctx = context(spark, root)
     work = new_work_dir(spark, "stream_monthly_totals")
     agg = stream_jobs.monthly_totals_stream(_detail_stream(ctx), ctx.markets, trends.DEFAULT_START, ctx.as_of_date)
@@ -408,6 +456,7 @@ def streaming_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_latest_date(spark: SparkSession, root: str) -> DataFrame:
+    """Latest sales date per market up to the audit date, as files arrive."""
     ctx = context(spark, root)
     work = new_work_dir(spark, "stream_latest_date")
     agg = stream_jobs.latest_date_stream(_detail_stream(ctx), ctx.as_of_date)
@@ -415,6 +464,7 @@ def streaming_latest_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_redelivery_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The first copy of each fine-grain line, as files arrive."""
     ctx = context(spark, root)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", stream_jobs.ROCKSDB)
     work = new_work_dir(spark, "stream_redelivery")
@@ -423,6 +473,7 @@ def streaming_redelivery_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_silent_retailers(spark: SparkSession, root: str) -> DataFrame:
+    """Mapped retailers whose fine-grain deliveries went quiet for over two weeks."""
     ctx = context(spark, root)
     work = new_work_dir(spark, "stream_silent")
     agg = stream_jobs.retailer_last_date_stream(_detail_stream(ctx), ctx.as_of_date)
