@@ -1,4 +1,5 @@
 """Merging gaps of ordered batches in one pass equals merging them batch after batch."""
+# The gaps below are made up for the test.
 
 from __future__ import annotations
 

@@ -81,3 +81,40 @@ def test_findings_by_column_count_each_named_column(spark):
     whole = audit.whole_feed_findings(ctx, ctx.sales)
     expected = whole.select(F.sum(F.size(F.split("columns", ", ")))).first()[0]
     assert by_col.agg(F.sum("findings")).first()[0] == expected
+
+
+def test_a_hot_duplicate_key_is_split_by_the_skew_join(spark):
+    """A third of the rows share one key; with broadcasts off the semi join shuffles and
+    AQE splits the hot key's partition instead of sending it to one task."""
+    from tillaudit.operators import row_checks as rc
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ctx = jobs.context(spark, data_root("sf0.1"))
+        hot = F.rand(7) < 0.34
+        rows = ctx.sales
+        for c, v in (("sales_date", F.lit("2025-05-05").cast("date")), ("prod_key", F.lit("HOT")),
+                     ("retailer_store_id", F.lit("900001")), ("data_grain", F.lit("WK")),
+                     ("retailer_id", F.lit(2102).cast("bigint"))):
+            rows = rows.withColumn(c, F.when(hot, v).otherwise(F.col(c)))
+        found = rc.duplicate_check(rows, ctx.rules, ctx.markets)
+        assert len(found.collect()) > 0
+        plan = plan_of(found)
+        joins = [line.strip()[:60] for line in plan.split("\n") if "Join" in line]
+        assert any("SortMergeJoin(skew=true)" in j for j in joins), joins
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -1,4 +1,4 @@
-"""Streams fed in two rounds of files, late dates in the second round: after both rounds
+"""Streams fed files in two arrivals, late dates in the second: after both arrivals
 on the same checkpoint, the results equal the batch results over all the rows."""
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ def rows(df, cols):
     return sorted((tuple(canonical(v) for v in r) for r in df.select(*cols).collect()), key=repr)
 
 
-def test_streams_over_two_rounds_of_late_files(spark):
+def test_streams_over_two_arrivals_of_late_files(spark):
     ctx = jobs.context(spark, data_root("sf0.01"))
     incoming = tempfile.mkdtemp(prefix="arrivals-")
     detail = ctx.detail
-    # Round 1: rows dated before 2025, in three files; round 2: the rest, older dates mixed in.
+    # First arrival: rows dated before 2025, in three files; second arrival: the rest, older dates mixed in.
     early = detail.where(F.col("sales_date") < "2025-01-01")
     late = detail.where(~(F.col("sales_date") < "2025-01-01") | F.col("sales_date").isNull())
-    early.repartition(3).write.parquet(f"{incoming}/round1")
+    early.repartition(3).write.parquet(f"{incoming}/first")
     work = new_work_dir(spark, "arrivals")
 
     def run_all():
@@ -43,7 +43,7 @@ def test_streams_over_two_rounds_of_late_files(spark):
         return found, sj.monthly_totals_result(totals, ctx.markets), first
 
     run_all()
-    late.repartition(2).write.parquet(f"{incoming}/round2")
+    late.repartition(2).write.parquet(f"{incoming}/second")
     found, totals, first = run_all()
 
     batch_findings = audit.fused_findings(detail, ctx.rules, ctx.markets, ctx.as_of, with_odd_types=False,
