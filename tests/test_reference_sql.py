@@ -6,7 +6,7 @@ import pytest
 
 from tillaudit import jobs
 from tillaudit.operators import analytics, dormancy, gaps, key_checks, profile, row_checks, trends
-from tillaudit.plans import audit, state
+from tillaudit.plans import audit, catchup, state
 from tillaudit.sources import config, feeds
 from tillaudit.streaming import jobs as stream_jobs
 
@@ -63,6 +63,10 @@ CASES = [
     (jobs.retailer_quality_scorecard, analytics.RETAILER_QUALITY_SCORECARD_SQL),
     (jobs.quarantine_bad_rows, analytics.QUARANTINED_ROWS_SQL),
     (jobs.gap_summary, analytics.GAP_SUMMARY_SQL),
+    (jobs.monthly_totals_refresh, audit.MONTHLY_TOTALS_REFRESH_SQL),
+    (jobs.audit_all_markets, audit.AUDITED_WATERMARKS_SQL),
+    (jobs.watermark_catchup, catchup.CATCHUP_WINDOWS_SQL),
+    (jobs.streaming_row_checks, stream_jobs.STREAM_ROW_FINDINGS_SQL),
     (jobs.row_check_log, audit.ROW_CHECK_LOG_SQL),
     (jobs.key_check_log, audit.KEY_CHECK_LOG_SQL),
     (jobs.dormancy_report, audit.DORMANCY_REPORT_SQL),

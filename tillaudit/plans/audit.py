@@ -27,7 +27,7 @@ from ..operators import profile
 from ..operators import row_checks as rc
 from ..operators.dormancy import dormant_products, dormant_stores
 from ..operators.findings import ENTRY_TYPE, explode_entries
-from ..operators.trends import DEFAULT_START, monthly_totals
+from ..operators.trends import DEFAULT_START, MONTHLY_TOTALS_SQL, monthly_totals
 from ..schema import (
     DATA_COLUMNS,
     DORMANCY_SCHEMA,
@@ -566,3 +566,19 @@ SELECT m.market_name AS country,
   CASE WHEN (SELECT on_ FROM sw WHERE sw.market = m.market_code AND check_name = 'Empty Rows') THEN coalesce(metrics.empty, 0) END AS empty_rows
 FROM m LEFT JOIN metrics ON metrics.market = m.market_code LEFT JOIN miss ON miss.country = m.market_name
 """
+
+MONTHLY_TOTALS_REFRESH_SQL = f"""
+SELECT t.* FROM ({MONTHLY_TOTALS_SQL}) t
+JOIN market_config mc ON mc.market_name = t.country
+JOIN watermarks w ON w.market = mc.market_code
+WHERE t.country IN {_switched_on("Month on Month Growth")}
+"""
+
+# The watermark state after auditing every configured market that has a watermark: its
+# batch's greatest date capped at the audit date, or the old value for an empty batch.
+AUDITED_WATERMARKS_SQL = f"""
+WITH b AS ({feeds.AUDIT_BATCH_SQL}),
+latest AS (SELECT market, least(max(sales_date), DATE '2027-01-10') AS new_date FROM b GROUP BY market)
+SELECT w.market, coalesce(l.new_date, w.latest_date) AS latest_date
+FROM watermarks w LEFT JOIN latest l ON l.market = w.market
+"""

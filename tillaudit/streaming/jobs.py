@@ -18,7 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import sqltext
 from ..functions.keys import line_digest
+from ..operators import key_checks, row_checks
 from ..functions.values import measure_or_zero
 from ..plans.audit import fused_findings
 from ..schema import FEED_SCHEMA, FINDING_SCHEMA, LINE_COLUMNS
@@ -208,3 +210,23 @@ SELECT m.market, m.retailer_id, l.last_sales_date,
 FROM retailer_map m LEFT JOIN last l ON l.market = m.market AND l.retailer_id = m.retailer_id
 WHERE l.last_sales_date IS NULL OR datediff('day', l.last_sales_date, DATE '2027-01-10') > 14
 """
+
+def _on_detail(sql: str) -> str:
+    return sql.replace(sqltext.SALES, "(SELECT * FROM pos_detail)")
+
+
+STREAM_ROW_FINDINGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_on_detail(q)})"
+    for q in (
+        row_checks.MISSING_VALUE_SQL,
+        row_checks.NAN_VALUE_SQL,
+        row_checks.CONTROL_CHARACTER_SQL,
+        row_checks.NEGATIVE_VALUE_SQL,
+        row_checks.ZERO_MISMATCH_SQL,
+        row_checks.COUNTRY_CODE_MISMATCH_SQL,
+        row_checks.FUTURE_DATE_SQL,
+        key_checks.RETAILER_NAME_MISMATCH_SQL,
+        key_checks.STORE_KEY_MISMATCH_SQL,
+        key_checks.PRODUCT_KEY_MISMATCH_SQL,
+    )
+)
