@@ -340,3 +340,58 @@ FROM r
 
 RETAILER_GAPS_SQL = _gaps_sql("retailer_name", RETAILER)
 PRODUCT_GAPS_SQL = _gaps_sql("prod_key", PRODUCT)
+
+
+def merge_sql(new_gaps_sql: str) -> str:
+    """Reference SQL of the history merge of ``new_gaps_sql`` into ``gap_history``."""
+    cols = ", ".join(GAP_COLUMNS)
+    key = "country, entity_type, entity, missing_period"
+    return f"""
+WITH hist AS (SELECT DISTINCT {cols} FROM gap_history),
+new AS (SELECT DISTINCT {cols} FROM ({new_gaps_sql})),
+remaining AS (
+  SELECT * FROM new n WHERE NOT EXISTS (
+    SELECT 1 FROM hist h WHERE h.country = n.country AND h.entity_type = n.entity_type AND h.entity = n.entity
+      AND h.missing_period = n.missing_period AND h.gap_start <= n.gap_start AND n.gap_end <= h.gap_end)
+),
+marked AS (
+  SELECT *, CASE WHEN gap_start = lag(gap_end) OVER w + 1 THEN 0 ELSE 1 END AS starts
+  FROM remaining WINDOW w AS (PARTITION BY {key} ORDER BY gap_start, gap_end)
+),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY {key} ORDER BY gap_start, gap_end
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM marked
+),
+bounds AS (
+  SELECT {key}, run, min(gap_start) AS run_start, arg_max(gap_end, gap_start) AS run_end,
+         arg_max(period_end_date, gap_start) AS run_pend
+  FROM runs GROUP BY {key}, run
+),
+links AS (
+  SELECT h.country, h.entity_type, h.entity, h.missing_period, h.gap_start, h.gap_end, h.period_start_date,
+         max(b.run_end) AS new_end, arg_max(b.run_pend, b.run_end) AS new_pend
+  FROM hist h JOIN bounds b ON b.country = h.country AND b.entity_type = h.entity_type AND b.entity = h.entity
+   AND b.missing_period = h.missing_period AND b.run_start = h.gap_end + 1
+  GROUP BY ALL
+),
+used AS (
+  SELECT DISTINCT b.country, b.entity_type, b.entity, b.missing_period, b.run
+  FROM bounds b JOIN hist h ON b.country = h.country AND b.entity_type = h.entity_type AND b.entity = h.entity
+   AND b.missing_period = h.missing_period AND b.run_start = h.gap_end + 1
+)
+SELECT DISTINCT h.country, h.entity_type, h.entity, h.missing_period, h.period_start_date,
+       coalesce(l.new_pend, h.period_end_date) AS period_end_date,
+       CASE WHEN l.new_end IS NULL THEN h.days_missing
+            ELSE CAST(datediff('day', h.period_start_date, l.new_pend) + 1 AS INTEGER) END AS days_missing,
+       h.error_type, h.columns, h.gap_start, coalesce(l.new_end, h.gap_end) AS gap_end
+FROM hist h LEFT JOIN links l ON l.country = h.country AND l.entity_type = h.entity_type AND l.entity = h.entity
+ AND l.missing_period = h.missing_period AND l.gap_start = h.gap_start AND l.gap_end = h.gap_end
+ AND l.period_start_date = h.period_start_date
+UNION
+SELECT {cols} FROM runs r WHERE NOT EXISTS (
+  SELECT 1 FROM used u WHERE u.country = r.country AND u.entity_type = r.entity_type AND u.entity = r.entity
+    AND u.missing_period = r.missing_period AND u.run = r.run)
+"""
+
+
+MERGED_GAP_HISTORY_SQL = merge_sql(f"SELECT * FROM ({RETAILER_GAPS_SQL}) UNION ALL SELECT * FROM ({PRODUCT_GAPS_SQL})")

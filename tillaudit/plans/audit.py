@@ -582,3 +582,8 @@ latest AS (SELECT market, least(max(sales_date), DATE '2027-01-10') AS new_date
 SELECT w.market, coalesce(l.new_date, w.latest_date) AS latest_date
 FROM watermarks w LEFT JOIN latest l ON l.market = w.market
 """
+
+GAP_REPORT_SQL = gap_ops.merge_sql(
+    f"SELECT * FROM ({_on_batch(gap_ops.RETAILER_GAPS_SQL)}) WHERE country IN {_switched_on('Missing Retailer')} "
+    f"UNION ALL SELECT * FROM ({_on_batch(gap_ops.PRODUCT_GAPS_SQL)}) WHERE country IN {_switched_on('Missing Product')}"
+)
