@@ -587,3 +587,35 @@ GAP_REPORT_SQL = gap_ops.merge_sql(
     f"SELECT * FROM ({_on_batch(gap_ops.RETAILER_GAPS_SQL)}) WHERE country IN {_switched_on('Missing Retailer')} "
     f"UNION ALL SELECT * FROM ({_on_batch(gap_ops.PRODUCT_GAPS_SQL)}) WHERE country IN {_switched_on('Missing Product')}"
 )
+
+
+def audit_market_run_sql(market: str = "TH") -> str:
+    """Reference SQL of the rows each result table holds for one audited market."""
+    name = f"(SELECT market_name FROM market_config WHERE market_code = '{market}')"
+    audited = f"EXISTS (SELECT 1 FROM market_config mc JOIN watermarks w ON w.market = mc.market_code " \
+              f"WHERE mc.market_code = '{market}')"
+
+    def held(sql: str, extra: str = "TRUE") -> str:
+        return f"(SELECT count(*) FROM ({sql}) WHERE country = {name} AND {extra})"
+
+    def gap_count(entity_type: str, switch: str) -> str:
+        rows = held(GAP_REPORT_SQL, f"entity_type = '{entity_type}'")
+        return f"CASE WHEN {name} IN {_switched_on(switch)} THEN {rows} ELSE 0 END"
+
+    parts = [
+        ("summary", "1"),
+        ("row_findings", held(ROW_CHECK_LOG_SQL)),
+        ("key_findings", held(KEY_CHECK_LOG_SQL)),
+        ("retailer_gaps", gap_count("retailer", "Missing Retailer")),
+        ("product_gaps", gap_count("product", "Missing Product")),
+        ("dormant_stores", held(DORMANCY_REPORT_SQL, "entity_type = 'store'")),
+        ("dormant_products", held(DORMANCY_REPORT_SQL, "entity_type = 'product'")),
+        ("monthly_totals", held(MONTHLY_TOTALS_REFRESH_SQL)),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS result_table, CAST({expr} AS BIGINT) AS rows_written WHERE {audited}"
+        for table, expr in parts
+    )
+
+
+AUDIT_MARKET_RUN_SQL = audit_market_run_sql("TH")
