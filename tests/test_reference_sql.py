@@ -60,6 +60,7 @@ CASES = [
     (jobs.findings_by_error_type, analytics.FINDINGS_BY_ERROR_TYPE_SQL),
     (jobs.findings_monthly_trend, analytics.FINDINGS_MONTHLY_TREND_SQL),
     (jobs.findings_by_column, analytics.FINDINGS_BY_COLUMN_SQL),
+    (jobs.control_char_cells, analytics.CONTROL_CHAR_CELLS_SQL),
     (jobs.retailer_quality_scorecard, analytics.RETAILER_QUALITY_SCORECARD_SQL),
     (jobs.quarantine_bad_rows, analytics.QUARANTINED_ROWS_SQL),
     (jobs.gap_summary, analytics.GAP_SUMMARY_SQL),

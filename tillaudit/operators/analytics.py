@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ..functions.text import CONTROL_CHARS, control_char_count
 from ..functions.keys import line_digest
 from ..functions.values import missing
-from ..schema import FEED_COLUMNS, LINE_COLUMNS
+from ..schema import FEED_COLUMNS, FEED_FIELDS, LINE_COLUMNS
 from ..sources.config import Markets
 from ..sources.tables import broadcast_if_bounded
 from . import key_checks, row_checks
@@ -356,3 +356,24 @@ GROUP BY ALL
 
 
 GAP_SUMMARY_SQL = _gap_summary_sql()
+
+FEED_TEXT_COLUMNS = [(n, t) for n, t in FEED_FIELDS if isinstance(t, T.StringType) and n != "market"]
+
+CONTROL_CHAR_CELLS_SQL = f"""
+WITH r AS (SELECT DISTINCT market, column_name FROM rule_sheet
+           WHERE section = 'row' AND check_name = 'Bad Character' AND lower(setting) = 'yes'
+             AND column_name IS NOT NULL),
+cells AS (
+  UNPIVOT (SELECT record_id, market, {", ".join(f'"{c}"' for c, t in FEED_TEXT_COLUMNS)} FROM {_SALES})
+  ON COLUMNS(* EXCLUDE (record_id, market)) INTO NAME column_name VALUE v
+),
+hits AS (
+  SELECT c.record_id, c.market, c.column_name,
+         regexp_extract_all(c.v, '[\\x00-\\x1F\\x7F-\\x9F]') AS chars
+  FROM cells c JOIN r ON r.market = c.market AND r.column_name = c.column_name
+  WHERE regexp_matches(c.v, '[\\x00-\\x1F\\x7F-\\x9F]')
+)
+SELECT h.record_id, mc.market_name AS country, h.column_name, CAST(len(h.chars) AS INTEGER) AS control_chars,
+       list_sort(list_distinct(list_transform(h.chars, lambda ch: CAST(unicode(ch) AS INTEGER)))) AS code_points
+FROM hits h LEFT JOIN market_config mc ON mc.market_code = h.market
+"""
