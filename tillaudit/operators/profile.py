@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import exact_sum_as_double, measure_or_zero, missing
 from ..schema import DATA_COLUMNS
+from ..sources.tables import collect_config
 
 
 def missing_columns(market_config: DataFrame, feed_columns: list[str]) -> DataFrame:
@@ -92,7 +93,7 @@ def last_refresh(spark: SparkSession, market_config: DataFrame, rule_sheet: Data
         .groupBy("market")
         .agg(F.min("setting").alias("table_id"))
     )
-    names = sorted({r["table_id"] for r in named.collect() if r["table_id"]})
+    names = sorted({r["table_id"] for r in collect_config(named, "table names per market") if r["table_id"]})
     stamps = []
     for name in names:
         path = resolve(name)

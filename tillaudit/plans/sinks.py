@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from ..sources.tables import MAX_CONFIG_ROWS
+from ..sources.tables import MAX_CONFIG_ROWS, collect_config
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -96,7 +96,8 @@ def guarded_append(
     new_rows = materialize(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     stored = read_result_table(spark, path, schema)
     blocked = set(overlapping_countries(new_rows, stored, key))
-    per_country = {r[key]: r["n"] for r in new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    per_country = {r[key]: r["n"] for r in collect_config(counts, "row counts per country")}
     allowed = [c for c in per_country if c not in blocked]
     to_write = new_rows.where(F.col(key).isin(*[c for c in allowed if c is not None]) |
                               (F.col(key).isNull() if None in allowed else F.lit(False)))
