@@ -364,7 +364,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Writes clean rows and quarantined rows to their own tables; returns the
     quarantined ones."""
     ctx = context(spark, root)
-    clean, held = analytics.quarantine(ctx.sales, _whole_findings(ctx))
+    clean, held = analytics.quarantine(ctx.sales, _whole_findings(ctx), cut_lineage=True)
     dest = new_work_dir(spark, "quarantine")
     clean.write.parquet(f"{dest}/clean")
     held.write.parquet(f"{dest}/quarantined")

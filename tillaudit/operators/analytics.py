@@ -14,6 +14,7 @@ from ..functions.text import CONTROL_CHARS, control_char_count
 from ..functions.keys import line_digest
 from ..functions.values import missing
 from ..schema import FEED_COLUMNS, FEED_FIELDS, LINE_COLUMNS
+from ..session import materialize
 from ..sources.config import Markets
 from ..sources.tables import broadcast_if_bounded
 from . import key_checks, row_checks
@@ -98,13 +99,17 @@ def retailer_quality_scorecard(rows: DataFrame, findings: DataFrame) -> DataFram
     )
 
 
-def quarantine(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine(rows: DataFrame, findings: DataFrame, cut_lineage: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split rows into clean rows (all feed columns) and quarantined rows with reasons.
 
     One left join against the distinct flagged records places every row on exactly
-    one side.
+    one side. Callers that write both sides pass ``cut_lineage=True``: the flagged
+    records are then stored once, so the checks run once and each write only re-reads
+    the rows, instead of every write recomputing all findings.
     """
     reasons = flagged_records(findings)
+    if cut_lineage:
+        reasons = materialize(reasons)
     marked = rows.join(reasons, "record_id", "left")
     clean = marked.where(F.col("reasons").isNull()).drop("reasons")
     held = marked.where(F.col("reasons").isNotNull()).select("record_id", "market", "reasons")
