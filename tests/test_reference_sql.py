@@ -71,6 +71,7 @@ CASES = [
     (jobs.merge_gap_history, gaps.MERGED_GAP_HISTORY_SQL),
     (jobs.gap_report, audit.GAP_REPORT_SQL),
     (jobs.audit_market_run, audit.AUDIT_MARKET_RUN_SQL),
+    (jobs.audit_window_findings, jobs.AUDIT_WINDOW_FINDINGS_SQL),
     (jobs.row_check_log, audit.ROW_CHECK_LOG_SQL),
     (jobs.key_check_log, audit.KEY_CHECK_LOG_SQL),
     (jobs.dormancy_report, audit.DORMANCY_REPORT_SQL),

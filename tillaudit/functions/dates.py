@@ -45,13 +45,5 @@ def month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
-def month_from_index(m: Column) -> Column:
-    return F.make_date(F.floor(m / 12).cast("int"), (m % 12 + 1).cast("int"), F.lit(1))
-
-
 def week_index(d: Column) -> Column:
     return F.floor(F.datediff(d, F.lit(WEEK_ORIGIN)) / 7)
-
-
-def week_from_index(w: Column) -> Column:
-    return F.date_add(F.lit(WEEK_ORIGIN), (w * 7).cast("int"))

@@ -13,10 +13,10 @@ CONTROL_CHARS = r"[\x00-\x1F\x7F-\x9F]"
 # Content classes of a text cell, tested whole and unstripped in this order; text that
 # matches none is 'string'.
 TEXT_CLASSES = [
-    ("integer", r"^[+-]?[0-9]+$"),
-    ("decimal", r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"),
-    ("boolean", r"^(?i)(true|false)$"),
-    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("integer", r"^[+-]?[0-9]+\z"),
+    ("decimal", r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\z"),
+    ("boolean", r"^(?i)(true|false)\z"),
+    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
 ]
 
 

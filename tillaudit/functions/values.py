@@ -61,6 +61,25 @@ def sanitized_number(c: Column, dtype: T.DataType) -> Column:
     return F.lit(None).cast("double")
 
 
+# A decimal number below zero, of any size: a minus sign and at least one digit above zero.
+NEGATIVE_NUMBER = r"^\s*-(?=[0-9.]*[1-9])([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def negative(c: Column, dtype: T.DataType) -> Column:
+    """True when a value is a number below zero; missing and infinite values aren't. Text is
+    judged as written, so no magnitude is rounded away or out of range."""
+    below = c.rlike(NEGATIVE_NUMBER) if isinstance(dtype, T.StringType) else sanitized_number(c, dtype) < 0
+    return F.coalesce(below, F.lit(False))
+
+
+def stable_sum(c: Column) -> Column:
+    """Sum of doubles that doesn't depend on the order of the rows: values are added as
+    decimals with nine places; only magnitudes beyond their range are added as doubles."""
+    fits = F.abs(c) < F.lit(1e18)
+    exact = F.sum(F.when(fits, c).cast("decimal(28,9)")).cast("double")
+    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, c)), F.lit(0.0))
+
+
 def exact_sum_as_double(c: Column) -> Column:
     """Sum a decimal measure exactly, then cast the total to double; 0 when all are null."""
     return F.coalesce(F.sum(c), F.lit(0)).cast("double")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,12 @@ from .plans import audit
 from .plans.audit import AuditContext, AuditStore
 from .plans.backfill import backfill_by_month as replay
 from .plans.catchup import catch_up
-from .plans.sinks import read_result_table
+from .plans.sinks import append_run, read_result_table
 from .plans.state import VersionedTable, advance_watermark
 from .schema import DORMANCY_SCHEMA, FINDING_SCHEMA, GAP_SCHEMA, SUMMARY_SCHEMA, WATERMARK_SCHEMA
 from .session import new_work_dir
 from .sources import config, feeds
-from .sources.tables import TableSet, collect_config
+from .sources.tables import TableSet
 from .streaming import jobs as stream_jobs
 
 
@@ -66,7 +67,7 @@ def load_feed_batch(spark: SparkSession, root: str) -> DataFrame:
     """Every watermarked market's audit window of rows, after the contract check: the
     contract columns each market's feeds lack are logged as warnings."""
     ctx = context(spark, root)
-    for row in collect_config(profile.missing_columns(ctx.market_config, ctx.sales.columns), "contract check"):
+    for row in profile.missing_columns(ctx.market_config, ctx.sales.columns).collect():
         if row["missing_columns"]:
             LOG.warning("feeds of %s lack contract columns: %s", row["country"], row["missing_columns"])
     return ctx.batch()
@@ -262,7 +263,7 @@ def advance_watermark_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _written(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
     path = f"{new_work_dir(spark, name)}/{name}"
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.partitionBy("country").parquet(path)
+    append_run(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path)
     return read_result_table(spark, path, schema)
 
 
@@ -295,8 +296,9 @@ def gap_report(spark: SparkSession, root: str) -> DataFrame:
     retailer_new, product_new = audit.new_gaps(ctx, batch)
     for et, new in (("retailer", retailer_new), ("product", product_new)):
         hist = store.gap_history(et)
-        hist.write(gap_ops.merge_gap_history(hist.read_or_empty(), new))
-    return store.gap_history("retailer").read().unionByName(store.gap_history("product").read()).distinct()
+        hist.write(gap_ops.merge_gap_history(hist.read_or_empty(), new), partition_by=["country"])
+    histories = [store.gap_history(et).read() for et in store.entity_types(ctx)]
+    return reduce(DataFrame.unionByName, histories).distinct()
 
 
 def dormancy_report(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +310,7 @@ def dormancy_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for et, table, rows in (("store", "dormant_stores", stores), ("product", "dormant_products", products)):
         path = f"{dest}/{table}"
-        rows.write.partitionBy("country").parquet(path)
+        append_run(rows, path)
         parts.append(read_result_table(spark, path, schema).withColumn("entity_type", F.lit(et)))
     return parts[0].unionByName(parts[1]).select(*DORMANCY_SCHEMA.fieldNames())
 
@@ -320,6 +322,32 @@ def monthly_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
     return audit.refresh_monthly_totals(ctx, ctx.watermarked_markets(), path)
 
 
+# One period per market to audit again, both days inclusive.
+PERIODS = {
+    "TH": (dt.date(2025, 1, 1), dt.date(2025, 12, 31)),
+    "ID": (dt.date(2025, 7, 1), dt.date(2025, 12, 31)),
+    "MY": (dt.date(2026, 1, 1), dt.date(2026, 6, 30)),
+    "SG": (dt.date(2026, 7, 1), dt.date(2031, 12, 31)),
+    "PH": (dt.date(2024, 1, 1), dt.date(2025, 12, 31)),
+}
+
+
+def audit_window_findings(
+    spark: SparkSession, root: str, periods: dict[str, tuple[dt.date, dt.date]] = PERIODS
+) -> DataFrame:
+    """Row findings of a chosen period per market. No watermark is read or moved."""
+    ctx = context(spark, root)
+    bounds = [(market, *periods[market]) for market in ctx.markets.codes if market in periods]
+    return audit.row_check_log(ctx, feeds.audit_batch(ctx.sales, bounds))
+
+
+AUDIT_WINDOW_FINDINGS_SQL = audit.ROW_CHECK_LOG_SQL.replace(feeds.AUDIT_BATCH_SQL, f"""
+SELECT s.* FROM (SELECT * FROM pos_detail UNION ALL BY NAME SELECT * FROM pos_month) s
+JOIN market_config mc ON mc.market_code = s.market
+WHERE {" OR ".join(f"(s.market = '{m}' AND s.sales_date BETWEEN DATE '{lo}' AND DATE '{hi}')" for m, (lo, hi) in PERIODS.items())}
+""")
+
+
 def audit_market_run(spark: SparkSession, root: str, market: str = "TH") -> DataFrame:
     """Audit one market end to end into a fresh result store; rows held per table."""
     ctx = context(spark, root)

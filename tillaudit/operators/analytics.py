@@ -16,7 +16,6 @@ from ..functions.values import missing
 from ..schema import FEED_COLUMNS, FEED_FIELDS, LINE_COLUMNS
 from ..session import materialize
 from ..sources.config import Markets
-from ..sources.tables import broadcast_if_bounded
 from . import key_checks, row_checks
 from .gaps import PRODUCT_GAPS_SQL, RETAILER_GAPS_SQL
 
@@ -169,7 +168,7 @@ def redelivered_lines(rows: DataFrame) -> DataFrame:
 def late_arrivals(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Rows loaded after their market's watermark had passed their sales date."""
     wm = watermarks.select("market", "latest_date")
-    joined = rows.join(broadcast_if_bounded(wm), "market")
+    joined = rows.join(wm, "market")
     cutoff = F.date_add("latest_date", 1).cast("timestamp")
     return joined.where(
         (F.col("sales_date") <= F.col("latest_date")) & (F.col("bq_insert_timestamp") >= cutoff)

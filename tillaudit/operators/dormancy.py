@@ -40,6 +40,7 @@ def dormant_entities(
         "sales_date",
         F.trunc("sales_date", "month").alias("_month"),
         F.col("pos_sales_amt").cast("double").alias("_amount"),
+        F.col("pos_sales_amt").cast("decimal(38,9)").alias("_exact"),
     )
     # One pass over the rows: per market, entity, follow-up key and month, the amount
     # total and count and whether a zero sale exists. The monthly averages and the zero
@@ -47,12 +48,12 @@ def dormant_entities(
     # the semi join's push-down below the feed union makes Spark aggregate the rows again.
     cells = materialize(
         base.groupBy("market", *scope, "_entity", "_follow", "_month").agg(
-            F.sum("_amount").alias("_sum"),
+            F.sum("_exact").alias("_sum"),
             F.count("_amount").alias("_n"),
             F.max((F.col("_amount") == 0).cast("int")).alias("_zero"),
         )
     )
-    monthly = cells.groupBy("market", *scope, "_entity", "_month").agg((F.sum("_sum") / F.sum("_n")).alias("_avg"))
+    monthly = cells.groupBy("market", *scope, "_entity", "_month").agg((F.sum("_sum").cast("double") / F.sum("_n")).alias("_avg"))
     prev = monthly.select(
         "market",
         *scope,
@@ -62,7 +63,7 @@ def dormant_entities(
     ).where(F.col("_prev").isNotNull())
     amount, prev_avg = F.col("_amount"), F.col("_prev")
     drops = F.when(prev_avg == 0, amount < 0).otherwise((prev_avg - amount) / prev_avg * 100 > F.lit(threshold))
-    candidates = base.join(prev, ["market", *scope, "_entity", "_month"]).where(amount.isNotNull() & drops)
+    candidates = base.drop("_exact").join(prev, ["market", *scope, "_entity", "_month"]).where(amount.isNotNull() & drops)
 
     zeros = (
         cells.where(F.col("_zero") == 1)

@@ -48,7 +48,3 @@ def explode_entries(rows: DataFrame, markets: Markets, entries: Column) -> DataF
     return exploded.select(
         *finding_columns(markets, F.col("_entry.error_type"), F.col("_entry.columns"), rows.columns)
     )
-
-
-def empty_findings(spark) -> DataFrame:
-    return spark.createDataFrame([], FINDING_SCHEMA)

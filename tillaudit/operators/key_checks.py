@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from .. import sqltext
 from ..functions.keys import composite_key
 from ..sources.config import Markets
-from ..sources.tables import broadcast_if_bounded
 from .findings import to_findings
 
 RETAILER_ERROR = "Retailer Name Mismatch error"
@@ -38,15 +37,15 @@ MAPPED_COLUMNS = ("_map_market", "_map_id", "_mapped_name")
 
 
 def with_mapped_name(rows: DataFrame, retailer_map: DataFrame) -> DataFrame:
-    """Rows with the mapped name of their (market, retailer_id), by a size-checked
-    broadcast join against the retailer map."""
+    """Rows with the mapped name of their (market, retailer_id), by a join that
+    Spark broadcasts while the retailer map is small."""
     ref = retailer_map.select(
         F.col("market").alias("_map_market"),
         F.col("retailer_id").alias("_map_id"),
         F.col("retailer_name").alias("_mapped_name"),
     )
     return rows.join(
-        broadcast_if_bounded(ref),
+        ref,
         (rows["market"] == ref["_map_market"]) & (rows["retailer_id"] == ref["_map_id"]),
         "left",
     )
@@ -84,7 +83,7 @@ def store_key_suffix_flagged(rows: DataFrame, store_suffixes: DataFrame) -> Data
     """Store-key mismatches, where a retailer's listed channel suffixes are also accepted
     as ``<expected>_<suffix>``."""
     sfx = store_suffixes.select(F.col("retailer_id").alias("_sfx_id"), F.col("suffixes").alias("_suffixes"))
-    joined = rows.join(broadcast_if_bounded(sfx), rows["retailer_id"] == sfx["_sfx_id"], "left")
+    joined = rows.join(sfx, rows["retailer_id"] == sfx["_sfx_id"], "left")
     ref = F.col("sales_store_key_reference")
     expected = expected_store_key()
     suffixed = F.coalesce(

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.values import exact_sum_as_double, measure_or_zero, missing
+from ..functions.values import exact_sum_as_double, measure_or_zero, missing, stable_sum
 from ..schema import DATA_COLUMNS
-from ..sources.tables import collect_config
 
 
 def missing_columns(market_config: DataFrame, feed_columns: list[str]) -> DataFrame:
@@ -41,7 +40,7 @@ def market_metrics(rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
         exact_sum_as_double(F.when(~missing(F.col("pos_sales_amt"), amt), F.col("pos_sales_amt"))).alias(
             "total_sales_amount"
         ),
-        F.sum(measure_or_zero(F.col("pos_unit_sales_qty"), qty)).alias("total_unit_sales_quantity"),
+        stable_sum(measure_or_zero(F.col("pos_unit_sales_qty"), qty)).alias("total_unit_sales_quantity"),
         F.count_if(empty_row_flag(rows)).alias("empty_rows"),
     )
 
@@ -93,7 +92,7 @@ def last_refresh(spark: SparkSession, market_config: DataFrame, rule_sheet: Data
         .groupBy("market")
         .agg(F.min("setting").alias("table_id"))
     )
-    names = sorted({r["table_id"] for r in collect_config(named, "table names per market") if r["table_id"]})
+    names = sorted({r["table_id"] for r in named.collect() if r["table_id"]})
     stamps = []
     for name in names:
         path = resolve(name)

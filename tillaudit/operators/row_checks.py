@@ -21,10 +21,9 @@ from pyspark.sql import types as T
 from .. import sqltext as _sql
 from ..functions.dates import parsed_timestamp, unparseable_date
 from ..functions.text import TEXT_CLASSES, content_class, has_control_char
-from ..functions.values import missing, sanitized_number
+from ..functions.values import missing, negative, sanitized_number
 from ..schema import FEED_FIELDS as FEED_FIELDS_FOR_SQL
 from ..sources.config import Markets, RuleBook
-from ..sources.tables import broadcast_if_bounded
 from .findings import ENTRY_TYPE, entry, explode_entries, to_findings
 
 NULL_ERROR = "Null Value Error"
@@ -107,14 +106,14 @@ def _control_names(cols: list[str], schema: T.StructType) -> Column:
 
 def _negative_names(cols: list[str], schema: T.StructType) -> Column:
     return _names(
-        [(c, F.coalesce(sanitized_number(F.col(c), _dtype(schema, c)) < 0, F.lit(False))) for c in cols]
+        [(c, negative(F.col(c), _dtype(schema, c))) for c in cols]
     )
 
 
 def _is_zero(c: str, schema: T.StructType) -> Column:
     dtype = _dtype(schema, c)
     value = F.col(c) if isinstance(dtype, T.NumericType) else F.col(c).try_cast("double")
-    return value == 0
+    return F.coalesce(value == 0, F.lit(False))
 
 
 def _mismatch_names(cols: list[str], schema: T.StructType) -> Column:
@@ -130,7 +129,7 @@ def _country_names(cols: list[str], schema: T.StructType) -> Column:
     c = cols[0]
     if c not in schema.fieldNames():
         return F.array(F.lit(c))
-    return F.when(~F.col(c).eqNullSafe(F.col("market")), F.array(F.lit(c))).otherwise(
+    return F.when(~F.col(c).cast("string").eqNullSafe(F.col("market")), F.array(F.lit(c))).otherwise(
         F.array().cast("array<string>")
     )
 
@@ -324,12 +323,12 @@ def with_odd_type_modes(
     rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()
 ) -> tuple[DataFrame, dict[str, list[str]]]:
     """Rows with their market's mode columns attached: a join to one row per market (and
-    scope value), broadcast after its size is checked."""
+    scope value), so small that it is broadcast."""
     per_market = rules.per_market_columns("Odd Data Types", markets.codes, set(rows.columns))
     if not per_market:
         return rows, per_market
     modes = odd_type_modes(rows, per_market, scope)
-    return rows.join(broadcast_if_bounded(modes), ["market", *scope], "left"), per_market
+    return rows.join(F.broadcast(modes), ["market", *scope], "left"), per_market
 
 
 def odd_type_check(rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.values import exact_sum_as_double, measure_or_zero
+from ..functions.values import exact_sum_as_double, measure_or_zero, stable_sum
 from ..sources.config import Markets
 
 DEFAULT_START = dt.date(2022, 1, 1)
@@ -28,7 +28,7 @@ def monthly_totals(
     scoped = rows.where(F.col("sales_date").between(F.lit(start), F.lit(end)) & F.col("market").isin(*markets.codes))
     agg = scoped.groupBy("market", F.trunc("sales_date", "month").alias("month")).agg(
         exact_sum_as_double(F.col("pos_sales_amt")).alias("total_sales"),
-        F.sum(measure_or_zero(F.col("pos_unit_sales_qty"), qty)).alias("total_quantity"),
+        stable_sum(measure_or_zero(F.col("pos_unit_sales_qty"), qty)).alias("total_quantity"),
     )
     return agg.select("month", "total_sales", "total_quantity", markets.country().alias("country"))
 

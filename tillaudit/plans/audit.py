@@ -41,7 +41,7 @@ from ..schema import (
 from ..sources import feeds
 from ..sources.config import Markets, RuleBook, enabled_rules
 from ..sources.tables import TableSet
-from ..session import materialize
+from ..session import stored_as_parquet
 from .sinks import publish, read_result_table
 from .state import VersionedTable, advance_watermark
 
@@ -245,16 +245,19 @@ def whole_feed_findings(ctx: AuditContext, rows: DataFrame) -> DataFrame:
 # -- profile ---------------------------------------------------------------------------
 
 
-def table_summary(ctx: AuditContext, batch: DataFrame, codes: list[str], scope: tuple[str, ...] = ()) -> DataFrame:
-    """One profile row per audited market (and scope value), each metric null when its
-    switch is off."""
+def table_summary(ctx: AuditContext, batch: DataFrame, codes: list[str], scopes: DataFrame | None = None) -> DataFrame:
+    """One profile row per audited market, each metric null when its switch is off. With
+    ``scopes`` (market and more columns) there is one row for each of its rows instead,
+    those without sales rows included."""
+    scope = tuple(c for c in scopes.columns if c != "market") if scopes is not None else ()
     metrics = profile.market_metrics(batch, scope)
     miss = profile.missing_columns(ctx.market_config, ctx.sales.columns)
     refresh = profile.last_refresh(ctx.spark, ctx.market_config, ctx.rule_sheet, ctx.resolve_table)
     base = (
         ctx.market_config.where(F.col("market_code").isin(*codes))
         .select(F.col("market_code").alias("market"), F.col("market_name").alias("country"))
-        .join(metrics, "market", "left")
+        .transform(lambda df: df if scopes is None else df.join(scopes, "market"))
+        .join(metrics, ["market", *scope], "left")
         .join(miss, "country", "left")
         .join(refresh, "country", "left")
     )
@@ -365,10 +368,17 @@ class AuditStore:
         wm = self.watermarks()
         if wm.latest() is None:
             wm.write(ctx.watermarks.select("market", "latest_date"))
-        for et in ("retailer", "product"):
+        for et in self.entity_types(ctx):
             hist = self.gap_history(et)
             if hist.latest() is None:
-                hist.write(ctx.gap_history.where(F.col("entity_type") == et).select(*GAP_COLUMNS))
+                rows = ctx.gap_history.where(F.col("entity_type") == et).select(*GAP_COLUMNS)
+                hist.write(rows, partition_by=["country"])
+
+    @staticmethod
+    def entity_types(ctx: AuditContext) -> list[str]:
+        """The kinds of entity with a gap history: retailers, products and any other stored one."""
+        stored = {r[0] for r in ctx.gap_history.select("entity_type").distinct().collect()}
+        return sorted(stored | {"retailer", "product"})
 
 
 DORMANT_TABLE_SCHEMA = T.StructType([f for f in DORMANCY_SCHEMA.fields if f.name != "entity_type"])
@@ -391,8 +401,8 @@ def run_audit(
 ) -> list[str]:
     """Audit the watermarked markets (all, or those in ``only``) in one pass.
 
-    The batch of every audited market is read once with literal bounds and
-    checkpointed. Each result table gets one guarded append (whole per country or not
+    The batch of every audited market is read once with literal bounds and written as
+    Parquet, of which each check reads its own columns. Each result table gets one guarded append (whole per country or not
     at all), each gap history one merge written as a new version, the totals table a
     replacement of the audited markets' partitions. The watermark state is written last,
     once everything else is, so a stopped run is repeated as it is. With
@@ -406,13 +416,13 @@ def run_audit(
     codes = sorted(b[0] for b in bounds)
     if not codes:
         return []
-    batch = materialize(feeds.audit_batch(ctx.sales, bounds))
+    batch = stored_as_parquet(feeds.audit_batch(ctx.sales, bounds), "audit-batch")
     publish(spark, result_sets(ctx, batch, codes), store.root, [ctx.markets.name_of(c) for c in codes])
 
     retailer_new, product_new = new_gaps(ctx, batch)
     for et, new in (("retailer", retailer_new), ("product", product_new)):
         hist = store.gap_history(et)
-        hist.write(gap_ops.merge_gap_history(hist.read_or_empty(), new))
+        hist.write(gap_ops.merge_gap_history(hist.read_or_empty(), new), partition_by=["country"])
 
     refresh_monthly_totals(ctx, codes, store.table("monthly_totals"))
 

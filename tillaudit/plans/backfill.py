@@ -25,14 +25,14 @@ from ..operators import row_checks as rc
 from ..operators.dormancy import dormant_products, dormant_stores
 from ..operators.findings import explode_entries
 from ..schema import FINDING_SCHEMA, SUMMARY_SCHEMA
-from ..session import materialize
-from ..sources.tables import broadcast_if_bounded, collect_config
+from ..session import materialize, stored_as_parquet
 from .audit import (
     DORMANT_TABLE_SCHEMA,
     AuditContext,
     AuditStore,
     _on,
     fused_findings,
+    numeric_findings,
     refresh_monthly_totals,
     table_summary,
 )
@@ -62,7 +62,7 @@ def month_windows(sales: DataFrame, codes: list[str], as_of) -> DataFrame:
 def tag_windows(sales: DataFrame, spans: DataFrame) -> DataFrame:
     """Rows of the replay with their window id; a month's last day also belongs to the
     next window, which starts on it."""
-    joined = sales.join(broadcast_if_bounded(spans.select("market", "_first", "_cap", "_windows")), "market")
+    joined = sales.join(F.broadcast(spans.select("market", "_first", "_cap", "_windows")), "market")
     in_range = joined.where(F.col("sales_date").between(F.col("_first"), F.col("_cap")))
     k = (F.months_between(F.trunc("sales_date", "month"), F.trunc("_first", "month")).cast("int") + 1)
     also_next = F.when(
@@ -85,7 +85,7 @@ def backfill_by_month(ctx: AuditContext, store: AuditStore) -> DataFrame:
     spans = windows.groupBy("market").agg(
         F.min("_first").alias("_first"), F.max("_cap").alias("_cap"), F.max(WINDOW).alias("_windows")
     )
-    tagged = tag_windows(ctx.sales, spans)
+    tagged = stored_as_parquet(tag_windows(ctx.sales, spans), "replay-rows")
     scope = (WINDOW,)
 
     # Row findings of every window: fused row-local and odd-type checks, duplicates.
@@ -93,6 +93,7 @@ def backfill_by_month(ctx: AuditContext, store: AuditStore) -> DataFrame:
         fused_findings(tagged, ctx.rules, ctx.markets, ctx.as_of, scope=scope)
         .unionByName(rc.duplicate_check(tagged, ctx.rules, ctx.markets, scope))
         .distinct()
+        .unionByName(numeric_findings(ctx, tagged.select(ctx.markets.country().alias("country")).distinct()))
     )
     retailer_on = [c for c in codes if _on(ctx.rules, c, "Retailer Key")]
     store_on = [c for c in codes if _on(ctx.rules, c, "Store Key")]
@@ -100,7 +101,7 @@ def backfill_by_month(ctx: AuditContext, store: AuditStore) -> DataFrame:
     keyed = kc.with_mapped_name(tagged.where(F.col("market").isin(*sorted(set(retailer_on + store_on + product_on)))),
                                 ctx.retailer_map)
     key_findings = explode_entries(keyed, ctx.markets, kc.key_entries(retailer_on, store_on, product_on)).distinct()
-    summary = table_summary(ctx, tagged, codes, scope).drop(WINDOW).distinct()
+    summary = table_summary(ctx, tagged, codes, windows.select("market", WINDOW)).drop(WINDOW)
     store_on_d = [c for c in codes if _on(ctx.rules, c, "Dormant Store")]
     product_on_d = [c for c in codes if _on(ctx.rules, c, "Dormant Product")]
     d_stores = dormant_stores(tagged.where(F.col("market").isin(*store_on_d)), ctx.markets, scope=scope)
@@ -128,15 +129,15 @@ def backfill_by_month(ctx: AuditContext, store: AuditStore) -> DataFrame:
     country_of = windows.select("market", WINDOW, "month").join(
         ctx.market_config.select(F.col("market_code").alias("market"), F.col("market_name").alias("country")), "market"
     )
-    new = materialize(new.join(broadcast_if_bounded(country_of), ["country", WINDOW]).drop("market"))
-    months = [r["month"] for r in collect_config(windows.select("month").distinct().orderBy("month"), "replay months")]
+    new = materialize(new.join(country_of, ["country", WINDOW]).drop("market"))
+    months = [r["month"] for r in windows.select("month").distinct().orderBy("month").collect()]
 
     # The history as merging month after month leaves it, in one pass.
     store.seed(ctx)
     stored = store.gap_history("retailer").read_or_empty().unionByName(store.gap_history("product").read_or_empty())
     final = materialize(gap_ops.merge_gap_history(stored, new, batch="month"))
     for et in ("retailer", "product"):
-        store.gap_history(et).write(final.where(F.col("entity_type") == et))
+        store.gap_history(et).write(final.where(F.col("entity_type") == et), partition_by=["country"])
 
     # The watermark moves window by window, after the results above are written.
     wm_table = store.watermarks()

@@ -3,6 +3,7 @@ the audit's result sets to their tables, partitioned by country."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,54 +11,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from ..sources.tables import MAX_CONFIG_ROWS, collect_config
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def _finished_runs(spark: SparkSession, path: str) -> list[str]:
+    """The folders of finished appends to a result table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    if not fs.exists(hpath):
+        return []
+    runs = [status.getPath() for status in fs.listStatus(hpath) if status.getPath().getName().startswith("run=")]
+    return sorted(run.toString() for run in runs if fs.exists(run.suffix("/_SUCCESS")))
 
 
 def read_result_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A result table, or an empty frame of its schema when it does not exist yet."""
-    if not _exists(spark, path):
+    """The rows of all finished appends to a result table; none when it does not exist yet."""
+    runs = _finished_runs(spark, path)
+    if not runs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*runs).select(*schema.fieldNames())
+
 
+def append_run(rows: DataFrame, path: str, key: str = "country") -> None:
+    """Append rows to a result table in a folder of their own, partitioned by ``key``.
 
-def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in columns]
+    Readers see the folder once Spark has finished it, so a stopped append leaves nothing
+    behind that counts and is simply repeated.
+    """
+    rows.write.partitionBy(key).parquet(f"{path}/run={uuid.uuid4().hex}")
 
 
-def overlapping_countries(new_rows: DataFrame, stored: DataFrame, key: str = "country") -> list[str]:
+def overlapping_countries(new_rows: DataFrame, stored: DataFrame, key: str = "country") -> DataFrame:
     """Countries for which some new row equals a stored row on every column, nulls equal.
 
-    Two rows can only be equal within one country and one sales date, so the stored
-    side is first cut to the new rows' countries (partition pruning) and sales-date range
-    (row-group pruning), both as literals; the equality is then a null-safe semi join.
+    Equal rows share a sales date, so the stored side is first cut to the new rows' dates
+    by literal bounds that reach the scan; the equality is then a null-safe semi join.
     """
     cols = [c for c in new_rows.columns if c in stored.columns]
-    scope = new_rows.groupBy(key).agg(F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi"),
-                                      F.count_if(F.col("sales_date").isNull()).alias("undated")) \
-        if "sales_date" in cols else new_rows.select(key).distinct()
-    bounds = scope.limit(MAX_CONFIG_ROWS + 1).collect()
-    if not bounds:
-        return []
-    keep = F.lit(False)
-    for b in bounds:
-        in_country = F.col(key).eqNullSafe(F.lit(b[key]))
-        if "sales_date" in cols:
-            dated = F.col("sales_date").between(F.lit(b["lo"]), F.lit(b["hi"])) if b["lo"] is not None else F.lit(False)
-            undated = F.col("sales_date").isNull() if b["undated"] else F.lit(False)
-            in_country = in_country & (dated | undated)
-        keep = keep | in_country
-    n = new_rows.select(*cols).alias("n")
-    s = stored.where(keep).select(*cols).alias("s")
-    cond = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols]
-    hits = n.join(s, cond, "left_semi").select(key).distinct()
-    return sorted(r[key] for r in hits.limit(MAX_CONFIG_ROWS).collect())
+    if "sales_date" in cols:
+        lo, hi = new_rows.agg(F.min("sales_date"), F.max("sales_date")).first()
+        dated = F.col("sales_date").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+        stored = stored.where(dated | F.col("sales_date").isNull())
+    n, s = new_rows.select(*cols).alias("n"), stored.select(*cols).alias("s")
+    return n.join(s, [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols], "left_semi").select(key).distinct()
 
 
 @dataclass(frozen=True)
@@ -66,23 +61,6 @@ class AppendResult:
     rows_written: int
 
 
-def append_new_rows(
-    spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType, key: str = "country"
-) -> int:
-    """Append only the rows the table does not hold yet (null-safe on every column), for
-    replays whose windows overlap on their boundary day. Returns the rows written."""
-    new_rows = materialize(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).distinct())
-    stored = read_result_table(spark, path, schema)
-    cols = schema.fieldNames()
-    n, s = new_rows.alias("n"), stored.select(*cols).alias("s")
-    fresh = n.join(s, [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols], "left_anti")
-    fresh = materialize(fresh)
-    written = fresh.count()
-    if written:
-        fresh.write.mode("append").partitionBy(key).parquet(path)
-    return written
-
-
 def guarded_append(
     spark: SparkSession, new_rows: DataFrame, path: str, schema: T.StructType, key: str = "country"
 ) -> list[AppendResult]:
@@ -94,16 +72,13 @@ def guarded_append(
     """
     # The overlap test, the counts and the write all read the new rows: compute them once.
     new_rows = materialize(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-    stored = read_result_table(spark, path, schema)
-    blocked = set(overlapping_countries(new_rows, stored, key))
-    counts = new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    per_country = {r[key]: r["n"] for r in collect_config(counts, "row counts per country")}
-    allowed = [c for c in per_country if c not in blocked]
-    to_write = new_rows.where(F.col(key).isin(*[c for c in allowed if c is not None]) |
-                              (F.col(key).isNull() if None in allowed else F.lit(False)))
-    if allowed:
-        to_write.write.mode("append").partitionBy(key).parquet(path)
-    return [AppendResult(c, per_country[c] if c in allowed else 0) for c in sorted(per_country, key=str)]
+    held = materialize(overlapping_countries(new_rows, read_result_table(spark, path, schema), key)).withColumnRenamed(key, "_held")
+    same = F.col(key).eqNullSafe(F.col("_held"))
+    counts = new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).join(
+        held.withColumn("_blocked", F.lit(True)), same, "left").collect()
+    if any(not r["_blocked"] for r in counts):
+        append_run(new_rows.join(held, same, "left_anti"), path, key)
+    return [AppendResult(r[key], 0 if r["_blocked"] else r["n"]) for r in sorted(counts, key=lambda r: str(r[key]))]
 
 
 def merge_results(stored: DataFrame, new: DataFrame, plain_columns: list[str] | None = None) -> DataFrame:

@@ -66,6 +66,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tillaudit/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored_as_parquet(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame below the checkpoint root and read it back: readers get column pruning
+    and real sizes, and a lost executor costs a re-read of files."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame that later steps read several times to the shared checkpoint folder
     and cut its lineage there; a lost executor then costs a re-read, not a recompute."""

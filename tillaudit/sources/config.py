@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import collect_config
 
 IDENTIFIER_LINES = ("Project ID", "Dataset ID", "Table ID")
 
@@ -44,7 +43,7 @@ class Markets:
 
     @classmethod
     def load(cls, market_config: DataFrame) -> "Markets":
-        rows = collect_config(market_config, "market_config")
+        rows = market_config.collect()
         return cls(
             {
                 r["market_code"]: Market(
@@ -105,11 +104,10 @@ class RuleBook:
 
     @classmethod
     def load(cls, rule_sheet: DataFrame) -> "RuleBook":
-        rows = collect_config(
+        rows = (
             rule_sheet.select("market", "line_no", "section", "check_name", "column_name", "setting")
-            .dropDuplicates(["market", "line_no"]),
-            "rule_sheet",
-        )
+            .dropDuplicates(["market", "line_no"])
+        ).collect()
         rows = sorted(rows, key=lambda r: (r["market"], r["line_no"]))
         building: dict[str, MarketRules] = {}
         for r in rows:

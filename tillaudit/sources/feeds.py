@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import FEED_SCHEMA
-from .tables import TableSet, collect_config
+from .tables import TableSet
 
 DETAIL = "pos_detail"
 MONTH = "pos_month"
@@ -93,7 +93,7 @@ def window_predicate(bounds: list[tuple[str, dt.date | None, dt.date | None]]) -
 
 def collect_bounds(bounds: DataFrame) -> list[tuple[str, dt.date | None, dt.date | None]]:
     """Per-market window bounds on the driver; one row per configured market."""
-    return [(r["market"], r["lo"], r["hi"]) for r in collect_config(bounds, "audit bounds")]
+    return [(r["market"], r["lo"], r["hi"]) for r in bounds.collect()]
 
 
 def audit_batch(sales: DataFrame, bounds: list[tuple[str, dt.date | None, dt.date | None]]) -> DataFrame:

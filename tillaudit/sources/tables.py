@@ -9,12 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Configuration and reference tables are fixed in size (a row per market, retailer or
-# rule line). Loading more rows than this into the driver means the input is not a
-# configuration table, so the reader refuses instead of exhausting driver memory.
-MAX_CONFIG_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,22 +37,3 @@ class TableSet:
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
-
-def collect_config(df: DataFrame, what: str) -> list:
-    """Collect a configuration table after checking that it is configuration-sized."""
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
-# Reference tables above this many rows are joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join only after checking that the table is small; larger tables
-    are left to the planner, which then shuffles both sides."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
