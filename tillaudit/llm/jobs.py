@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.tables import TableSet
 from . import credentials, decontamination, html_text, language, mixing, neighbours, sharding, simhash, token_files, toxicity
+from .storage import small_text_batches
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    return TableSet(root).read(spark, "documents")
+    return small_text_batches(TableSet(root).read(spark, "documents"))
 
 
 def _fold(parts: int):
@@ -46,7 +47,7 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
-    pages = TableSet(root).read(spark, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    pages = small_text_batches(TableSet(root).read(spark, "pages")).select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -14,11 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import small_text_batches
+
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 _WORD = re.compile(r"[^\W\d_]+")
 # Scores of unseen words are remembered up to this many words per Python worker.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 200_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -94,7 +96,7 @@ def fit_language_model(
     frequent entries: both bounds hold however large the corpus is. Rows without a
     language are not learned from.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
+    labelled = small_text_batches(labelled).where(F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
@@ -158,11 +160,12 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
                 out.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(out, columns=["lang", "score"])
 
-    return predict(text)
+    # Otherwise a filter on the result would run the model once more.
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to documents with a ``text`` column; other columns
     pass through, and columns already named so are replaced."""
-    found = documents.withColumn("_found", predicted_language(F.col("text"), model))
+    found = small_text_batches(documents).withColumn("_found", predicted_language(F.col("text"), model))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")

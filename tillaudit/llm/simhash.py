@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import stored
+from .storage import small_text_batches, stored
 
 SEED = 42
 # Shingles are hashed and tallied in blocks of this many, which bounds memory for long texts.
@@ -190,7 +190,7 @@ def near_duplicate_groups(
     differing bits, the document itself included. Null and empty texts share fingerprint 0.
     Rows with a null key take part and keep it.
     """
-    prints = stored(documents.select(F.col(key), fingerprint(F.col(text), shingle_words).alias("code")), "fingerprints")
+    prints = stored(small_text_batches(documents).select(F.col(key), fingerprint(F.col(text), shingle_words).alias("code")), "fingerprints")
     links = stored(fingerprint_links(prints.select("code").distinct(), radius).distinct(), "fingerprint-links")
     groups = connected_components(links)
     codes = prints.groupBy("code").agg(F.min(key).alias("least"))

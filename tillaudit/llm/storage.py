@@ -16,3 +16,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_text_batches(df: DataFrame, rows: int = 500) -> DataFrame:
+    """Hand Python workers at most so many texts at a time from now on in this session.
+
+    Documents can be long, and a batch is held in memory several times over.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
+        df.sparkSession.conf.set(setting, str(rows))
+    return df
