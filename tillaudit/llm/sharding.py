@@ -37,7 +37,7 @@ def _walks(shards: int, virtual_nodes: int) -> tuple[list[int], list[list[int]]]
 
 
 def place_cells(
-    cells: list[tuple[int, int, int]], shards: int, virtual_nodes: int = 64, slack: float = 0.002
+    cells: list[tuple[int, int, int]], shards: int, virtual_nodes: int = 64, slack: float = 0.0005
 ) -> dict[tuple[int, int], int]:
     """Give every piece of a ring cell (cell, piece, bytes) to a shard.
 
@@ -64,7 +64,7 @@ def _lookup(values: dict[int, int], size: int, index: Column) -> Column:
     return F.get(table, index)
 
 
-def shard_documents(documents: DataFrame, shards: int, virtual_nodes: int = 64, slack: float = 0.002,
+def shard_documents(documents: DataFrame, shards: int, virtual_nodes: int = 64, slack: float = 0.0005,
                     text: str = "text", tie: str = "doc_id") -> DataFrame:
     """Give every document size, text_crc32, shard and slot; other columns but the text pass
     through, so that no text is moved to decide where it goes.

@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..session import new_work_dir
+from ..session import stored_as_parquet as stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame as Parquet below ``spark.checkpoint.dir`` and read it back.
-
-    Readers get column pruning and real table sizes, from which Spark picks its joins;
-    a lost executor costs a re-read of files, not the steps before them.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["small_text_batches", "stored"]
 
 
 def small_text_batches(df: DataFrame, rows: int = 500) -> DataFrame:
