@@ -23,6 +23,7 @@ LABELLED_BLOCKS = np.array([
     # articles in marked regions: headings, long and very short paragraphs, linked sources
     [9, 0.0, 7, 0.0, 80, 0.0, 1, 0, 1], [85, 0.0, 9, 0.0, 60, 0.0, 1, 0, 1], [1, 0.0, 85, 0.0, 2, 0.0, 1, 0, 1],
     [3, 0.0, 1, 1.0, 50, 0.0, 1, 0, 1], [12, 0.0, 2, 1.0, 1, 0.0, 1, 0, 1], [4, 0.0, 30, 0.0, 2, 1.0, 1, 0, 1],
+    [9, 1.0, 1, 1.0, 50, 0.0, 1, 0, 1], [4, 1.0, 20, 0.0, 30, 0.0, 1, 0, 1], [3, 0.6, 5, 0.0, 5, 0.0, 1, 0, 1],
     [6, 0.0, 1, 1.0, 1, 1.0, 1, 0, 1], [1, 0.0, 4, 1.0, 0, 0.0, 1, 0, 1], [2, 0.0, 1, 0.0, 40, 0.1, 1, 0, 1], [40, 0.1, 2, 0.0, 5, 1.0, 1, 0, 1], [5, 1.0, 40, 0.1, 0, 0.0, 1, 0, 1],
     # menus, adverts, side columns, notices, forms, footers and comments in marked regions
     [1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0], [6, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0], [70, 0.0, 60, 0.0, 55, 0.0, 0, 1, 0],
