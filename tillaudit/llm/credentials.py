@@ -112,8 +112,8 @@ def discovery_limit(candidates: DataFrame, false_share: float) -> float:
     steps = candidates.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"),
                                                        F.count_if(F.col("passes")).alias("passing"))
     limit = F.pow(F.lit(10.0), -F.col("step") / 20)
-    good = steps.withColumns({"limit": limit, "reported": F.sum("passing").over(below)}).crossJoin(
-        F.broadcast(steps.agg(F.sum("n").alias("all")))).where(F.col("limit") * F.col("all") <= false_share * F.col("reported"))
+    good = steps.withColumns({"limit": limit, "reported": F.sum("passing").over(below),
+                              "all": F.sum("n").over(Window.partitionBy())}).where(F.col("limit") * F.col("all") <= false_share * F.col("reported"))
     return good.agg(F.max("limit")).first()[0] or 0.0
 
 

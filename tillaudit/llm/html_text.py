@@ -31,7 +31,7 @@ LABELLED_BLOCKS = np.array([
     # pages without marked regions: running text and the short lines inside it
     [60, 0.0, 8, 0.0, 75, 0.0, 0, 0, 1], [75, 0.1, 60, 0.0, 30, 0.0, 0, 0, 1], [30, 0.0, 75, 0.1, 4, 0.8, 0, 0, 1],
     [8, 0.0, 3, 1.0, 60, 0.0, 0, 0, 1], [4, 0.0, 55, 0.0, 48, 0.0, 0, 0, 1], [6, 0.0, 62, 0.0, 0, 0.0, 0, 0, 1],
-    [14, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1], [25, 0.2, 12, 0.0, 18, 0.0, 0, 0, 1],
+    [14, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1], [2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1], [3, 0.0, 12, 0.0, 9, 0.0, 0, 0, 1], [25, 0.2, 12, 0.0, 18, 0.0, 0, 0, 1],
     # pages without marked regions: link lists and the odd words between them
     [2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0], [5, 1.0, 30, 0.0, 3, 1.0, 0, 0, 0], [3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0],
     [9, 0.7, 4, 0.9, 5, 1.0, 0, 0, 0], [30, 0.9, 3, 1.0, 60, 0.0, 0, 0, 0], [4, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0],
