@@ -9,6 +9,7 @@ just the pages of some documents.
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,11 @@ PARQUET_OPTIONS = {
     "compression": "zstd",
 }
 _REMEMBERED_CHUNKS = 500_000
+_LONG_CHUNK = 64
 _RUN = re.compile(r" \s")
 _SPLIT = re.compile(r" (?=\S)")
 
 
-def _id_bytes(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-
 class ChunkTokens(dict):
     """Token ids, as little-endian bytes, of the chunks between spaces, encoded on first use.
 
@@ -49,18 +47,38 @@ class ChunkTokens(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.starts_chunk = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        # Byte-level vocabularies write a space as the letter \u0120.
+        self.starts_chunk[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = _id_bytes(self.tokenizer, " " + chunk)
-        if len(chunk) < 64:
-            self[chunk] = ids
-        return ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def encode(self, text: str) -> bytes:
-        first, *chunks = _SPLIT.split(text) if _RUN.search(text) else text.split(" ")
+    def __missing__(self, chunk: str) -> bytes:
+        return self._ids(" " + chunk).tobytes()
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode new short chunks in one go; a token with a leading space starts the next chunk."""
+        new = [c for c in chunks.difference(self) if 0 < len(c) < _LONG_CHUNK and " " not in c]
+        if new:
+            ids = self._ids(" " + " ".join(new))
+            starts = np.flatnonzero(self.starts_chunk[ids]) * 4
+            raw, ends = ids.tobytes(), np.append(starts[1:], 4 * len(ids))
+            self.update(zip(new, [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > _REMEMBERED_CHUNKS:
             self.clear()
-        return b"".join([_id_bytes(self.tokenizer, first), *map(self.__getitem__, chunks)])
+        cut = [_SPLIT.split(t) if _RUN.search(t) else t.split(" ") for t in texts]
+        self._learn({chunk for _, *chunks in cut for chunk in chunks})
+        return [b"".join([self._ids(first).tobytes(), *map(self.__getitem__, chunks)]) for first, *chunks in cut]
+
+
+@lru_cache(maxsize=1)
+def _chunk_tokens(tokenizer_file: str) -> ChunkTokens:
+    """Loaded once in each Python worker, which goes on to use it for later tasks."""
+    return ChunkTokens(Tokenizer.from_file(tokenizer_file))
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
@@ -75,12 +93,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     schema = f"{documents.select(key).schema.simpleString()[7:-1].replace(':', ' ')}, part int, offset long, n_tokens int, ids array<int>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, part, offset = ChunkTokens(Tokenizer.from_file(tokenizer_file)), TaskContext.get().partitionId(), 0
+        chunks, part, offset = _chunk_tokens(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                ids = [chunks.encode(t or "") + end for t in rows.column(1).to_pylist()]
+                ids = [x + end for x in chunks.encode([t or "" for t in rows.column(1).to_pylist()])]
                 counts = np.array([len(x) // 4 for x in ids], dtype=np.int32)
                 ends = np.cumsum(counts, dtype=np.int64)
                 values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
