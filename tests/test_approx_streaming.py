@@ -101,7 +101,7 @@ def test_streaming_restart_on_the_same_checkpoint_adds_nothing(spark, ctx):
 
 
 def test_quarantine_places_every_row_once(spark, ctx):
-    clean, held = analytics.quarantine(ctx.sales, audit.whole_feed_findings(ctx, ctx.sales))
+    clean, held = analytics.quarantine(ctx.sales, audit.whole_feed_findings(ctx, ctx.sales), ctx.markets)
     ids = clean.select("record_id").unionByName(held.select("record_id"))
     assert ids.count() == ctx.sales.count() == ids.distinct().count()
     assert held.where(F.size("reasons") == 0).count() == 0

@@ -385,14 +385,14 @@ def findings_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 def retailer_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows with a finding per market, retailer and month."""
     ctx = context(spark, root)
-    return analytics.retailer_quality_scorecard(ctx.sales, _whole_findings(ctx))
+    return analytics.retailer_quality_scorecard(ctx.sales, _whole_findings(ctx), ctx.markets)
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Writes clean rows and quarantined rows to their own tables; returns the
     quarantined ones."""
     ctx = context(spark, root)
-    clean, held = analytics.quarantine(ctx.sales, _whole_findings(ctx), cut_lineage=True)
+    clean, held = analytics.quarantine(ctx.sales, _whole_findings(ctx), ctx.markets, cut_lineage=True)
     dest = new_work_dir(spark, "quarantine")
     clean.write.parquet(f"{dest}/clean")
     held.write.parquet(f"{dest}/quarantined")

@@ -14,7 +14,7 @@ from ..functions.text import CONTROL_CHARS, control_char_count
 from ..functions.keys import line_digest
 from ..functions.values import missing
 from ..schema import FEED_COLUMNS, FEED_FIELDS, LINE_COLUMNS
-from ..session import materialize
+from ..session import stored_as_parquet
 from ..sources.config import Markets
 from . import key_checks, row_checks
 from .gaps import PRODUCT_GAPS_SQL, RETAILER_GAPS_SQL
@@ -78,41 +78,53 @@ def control_char_cells(rows: DataFrame, rules, markets: Markets) -> DataFrame:
     )
 
 
-def flagged_records(findings: DataFrame) -> DataFrame:
-    """Distinct record ids with at least one finding, with their sorted reasons."""
+def flagged_records(findings: DataFrame, markets: Markets) -> DataFrame:
+    """Distinct records with at least one finding: (record_id, market, sorted reasons)."""
     return (
         findings.where(F.col("record_id").isNotNull())
         .groupBy("record_id")
-        .agg(F.array_sort(F.collect_set("error_type")).alias("reasons"))
+        .agg(F.min("country").alias("country"), F.array_sort(F.collect_set("error_type")).alias("reasons"))
+        .select("record_id", markets.code(F.col("country")).alias("market"), "reasons")
     )
 
 
-def retailer_quality_scorecard(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Share of rows with a finding, per market, retailer and month."""
-    flagged = findings.where(F.col("record_id").isNotNull()).select("record_id").distinct()
-    marked = rows.join(flagged.withColumn("_flag", F.lit(1)), "record_id", "left")
+def retailer_quality_scorecard(rows: DataFrame, findings: DataFrame, markets: Markets) -> DataFrame:
+    """Share of rows with a finding, per market, retailer and month.
+
+    Findings carry their row's market, retailer and date, so rows and flagged records are
+    counted apart and only the counts meet; the feed itself is never joined.
+    """
+    group = ["market", "retailer_id", "month"]
+    month = F.trunc("sales_date", "month").alias("month")
+    delivered = rows.groupBy("market", "retailer_id", month).agg(F.count(F.lit(1)).alias("rows"))
+    flagged = (
+        findings.where(F.col("record_id").isNotNull())
+        .select("record_id", markets.code(F.col("country")).alias("market"), "retailer_id", month)
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("flagged_rows"))
+    )
     return (
-        marked.groupBy("market", "retailer_id", F.trunc("sales_date", "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count("_flag").alias("flagged_rows"))
+        delivered.unionByName(flagged, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(F.sum("rows").alias("rows"), F.coalesce(F.sum("flagged_rows"), F.lit(0)).alias("flagged_rows"))
         .withColumn("flagged_share", F.col("flagged_rows") / F.col("rows"))
     )
 
 
-def quarantine(rows: DataFrame, findings: DataFrame, cut_lineage: bool = False) -> tuple[DataFrame, DataFrame]:
+def quarantine(
+    rows: DataFrame, findings: DataFrame, markets: Markets, cut_lineage: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Split rows into clean rows (all feed columns) and quarantined rows with reasons.
 
-    One left join against the distinct flagged records places every row on exactly
-    one side. Callers that write both sides pass ``cut_lineage=True``: the flagged
-    records are then stored once, so the checks run once and each write only re-reads
-    the rows, instead of every write recomputing all findings.
+    The flagged records are the quarantined side; every other row is clean. Callers that
+    write both sides pass ``cut_lineage=True``: the flagged records are then stored once,
+    so the checks run once and only the clean side reads the rows again.
     """
-    reasons = flagged_records(findings)
+    held = flagged_records(findings, markets)
     if cut_lineage:
-        reasons = materialize(reasons)
-    marked = rows.join(reasons, "record_id", "left")
-    clean = marked.where(F.col("reasons").isNull()).drop("reasons")
-    held = marked.where(F.col("reasons").isNotNull()).select("record_id", "market", "reasons")
-    return clean, held
+        held = stored_as_parquet(held, "flagged-records")
+    return rows.join(held.select("record_id"), "record_id", "left_anti").select(*rows.columns), held
 
 
 def column_missing_profile(rows: DataFrame, market_config: DataFrame, markets: Markets) -> DataFrame:

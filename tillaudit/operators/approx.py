@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the distinct-count sketches: about 1%, so a 5% error
 # bound holds at five standard deviations.
 DISTINCT_RSD = 0.01
+# Buckets of the per-column sketches, as a power of two; 2^14 give a standard error of 0.8%.
+SKETCH_LG_BUCKETS = 14
 # Rank accuracy of the quantile sketch: rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -55,24 +57,14 @@ def heavy_stores(rows: DataFrame, min_share: float = 0.045) -> DataFrame:
 
 
 def approx_column_cardinality(rows: DataFrame) -> DataFrame:
-    """Estimated distinct non-null values of every column.
-
-    Each row is unpivoted into one 64-bit hash per non-null cell, tagged with its
-    column name, and one sketch per column aggregates them. The unpivot and the partial
-    aggregate run in the same stage, so only one sketch per column and task is shuffled.
-    """
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
-                for c in rows.columns
-            ]
-        )
-    )
-    return (
-        rows.select(cells.alias("_c"))
-        .select("_c.column_name", "_c.h")
-        .where(F.col("h").isNotNull())
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("h", DISTINCT_RSD).cast("double").alias("approx_distinct"))
-    )
+    """Estimated distinct non-null values of every column, from one aggregate with a sketch
+    per column; a column without values counts 0."""
+    sketches = rows.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), SKETCH_LG_BUCKETS)).alias(f"_{i}")
+        for i, c in enumerate(rows.columns)
+    ])
+    counts = [
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(f"_{i}"), F.lit(0)).cast("double").alias("approx_distinct"))
+        for i, c in enumerate(rows.columns)
+    ]
+    return sketches.select(F.inline(F.array(*counts)))

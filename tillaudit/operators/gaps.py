@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import WEEK_ORIGIN, month_index, week_index
 from ..schema import GAP_COLUMNS
-from ..session import materialize
+from ..session import materialize, stored_as_parquet
 from ..sources.config import Markets
 
 GRAINS = ("Week", "Half-Week", "Month", "Quarter", "Year")
@@ -144,16 +144,23 @@ def merge_gap_history(
     extending it. Without ``batch`` every run is its own chain, which is the merge above.
 
     Coverage, runs and chains come from running windows over the sorted gaps of one
-    entity and grain, so no stored gap is ever paired with every new one. The distinct
-    history and the runs are read several times, so both are checkpointed once instead of
-    being recomputed from the sales rows; callers whose inputs are already stored pass
-    ``cut_lineage=False``. Merging the output again with the same new gaps changes
-    nothing.
+    entity and grain, so no stored gap is ever paired with every new one. New gaps of an
+    entity and grain without history are added as they are and take no part in this. The
+    new gaps, the distinct history and the runs are read several times, so they are stored
+    once instead of being recomputed from the sales rows; callers whose inputs are already
+    stored pass ``cut_lineage=False``. Merging the output again with the same new gaps
+    changes nothing.
     """
     keep = materialize if cut_lineage else (lambda df: df)
     hist = keep(history.select(*GAP_COLUMNS).distinct())
     order_col = batch or "_batch"
     new = new_gaps.select(*GAP_COLUMNS, (F.col(batch) if batch else F.lit(0)).alias(order_col)).distinct()
+    unseen = None
+    if not batch:  # gaps of consecutive batches can extend each other, with or without history
+        new = stored_as_parquet(new, "new-gaps") if cut_lineage else new
+        known = hist.select(*GAP_KEY).distinct()
+        unseen = new.join(known, GAP_KEY, "left_anti").select(*GAP_COLUMNS)
+        new = new.join(known, GAP_KEY, "left_semi")
 
     # 1. Coverage: the latest stored end among stored gaps starting no later.
     tagged = hist.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)), allowMissingColumns=True)
@@ -253,7 +260,8 @@ def merge_gap_history(
     # Stored rows are distinct and added rows are new buckets no stored row covers, so
     # only extended stored rows can coincide (two stored rows differing only in their old
     # end); just those are de-duplicated.
-    return merged_hist.unionByName(added)
+    merged = merged_hist.unionByName(added)
+    return merged if unseen is None else merged.unionByName(unseen)
 
 
 def _extend(hist: DataFrame, ext: DataFrame, on: list[str]) -> DataFrame:

@@ -78,8 +78,9 @@ def empty_rows(rows: DataFrame, market_config: DataFrame) -> DataFrame:
 
 
 def table_modified_at(spark: SparkSession, path: str) -> DataFrame:
-    """Latest modification time of the files of a Parquet table, from file metadata only."""
-    return spark.read.parquet(path).select(F.max("_metadata.file_modification_time").alias("last_refresh"))
+    """Latest modification time of the files of a Parquet table, one row per file and no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(F.max("modificationTime").alias("last_refresh"))
 
 
 def last_refresh(spark: SparkSession, market_config: DataFrame, rule_sheet: DataFrame, resolve) -> DataFrame:
