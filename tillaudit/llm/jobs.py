@@ -98,7 +98,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out from learning."""
     docs = _documents(spark, root).select("doc_id", "text")
     labels = TableSet(root).read(spark, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.join(labels, "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic"))
+    model = toxicity.fit_toxicity_model(docs, labels)
     scored = docs.withColumn("score", toxicity.toxicity_score(F.col("text"), model))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

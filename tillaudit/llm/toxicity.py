@@ -123,20 +123,24 @@ def train(
     return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
 
 
-def fit_toxicity_model(labelled: DataFrame, toxic_texts: int = 1500, harmless_texts: int = 3000) -> ToxicityModel:
-    """Train on a labelled frame (key, text, toxic).
+def fit_toxicity_model(
+    documents: DataFrame, labels: DataFrame, toxic_texts: int = 1500, harmless_texts: int = 3000, key: str = "doc_id"
+) -> ToxicityModel:
+    """Train on the texts (key, text) of labelled documents (key, toxic).
 
     About ``toxic_texts`` and ``harmless_texts`` texts at most, picked by a hash of their
-    key, go to the trainer, however large the corpus is. Rows without a label are ignored.
+    key, go to the trainer, however large the corpus is. Labels are picked before they
+    meet their texts, so no other text is moved. Rows without a label are ignored.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    labels = labels.where(F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("toxic") == 1, toxic_texts / sizes.get(1, 1)).otherwise(
         harmless_texts / sizes.get(0, 1)
     )
-    sample = labelled.where(draw < share).select("key", "text", F.col("toxic").cast("int").alias("toxic")).toPandas()
-    sample = sample.sort_values("key", kind="stable")
+    picked = labels.where(draw < share).distinct()
+    sample = documents.select(key, "text").join(F.broadcast(picked), key).toPandas()
+    sample = sample.sort_values(key, kind="stable")
     return train(list(sample["text"]), sample["toxic"].to_numpy())
 
 
