@@ -4,7 +4,8 @@ The index stores, for every word that occurs in a benchmark, where it stands in
 document. An item is looked up from its rarest words: their positions, each moved back by
 the word's place in the item, meet where the item may start. Only there are all of its
 words checked against the index, which gives exact phrase matches and, when most but not
-all words are in place, proximity matches.
+all words are in place, proximity matches. Inserted and missing words shift the rest of an
+item, so proximity matches add up the words found at neighbouring starts.
 """
 
 from __future__ import annotations
@@ -48,34 +49,45 @@ def positional_index(documents: DataFrame, vocabulary: DataFrame, key: str = "do
     return stored(postings.join(vocabulary, "word").select("term", "doc", "key", "position"), "positional-index")
 
 
-def _aligned(index: DataFrame, items: DataFrame, rare_words: int, window: int) -> DataFrame:
-    """Where items may start: (item, item_len, doc, shift), found by each window's rarest words."""
+def _aligned(index: DataFrame, items: DataFrame, rare_words: int, window: int, near: float, slop: int) -> DataFrame:
+    """Where items may start: (item, doc, shift), found by their rarest words.
+
+    A full window holds its own rarest words. A near match may lack some of the item's words,
+    so that many more of the item's rarest are looked up: enough of them are then left.
+    """
     frequency = index.groupBy("term").count()
     counted = items.join(frequency, "term", "left").withColumn("count", F.coalesce("count", F.lit(0)))
     first = F.sequence(F.greatest(F.col("place") - window + 1, F.lit(0)),
                        F.least(F.col("place"), F.greatest(F.col("item_len") - window, F.lit(0))))
     rarest = Window.partitionBy("item", "first").orderBy("count", "place")
+    rarest_of_item = Window.partitionBy("item").orderBy("count", "place")
+    least = F.ceil(near * F.col("item_len")).cast("int")
     rare = stored(
-        counted.withColumn("first", F.explode(first)).withColumn("rank", F.row_number().over(rarest))
-        .where(F.col("rank") <= rare_words).select("item", "item_len", "term", "place").distinct(),
+        counted.withColumn("item_rank", F.row_number().over(rarest_of_item)).withColumn("first", F.explode(first))
+        .withColumn("rank", F.row_number().over(rarest))
+        .where((F.col("rank") <= rare_words) | (F.col("item_rank") <= F.col("item_len") - least + rare_words))
+        .select("item", "term", "place", F.least(F.lit(rare_words), least).alias("enough")).distinct(),
         "rare-words",
     )
+    close = Window.partitionBy("doc", "item").orderBy("shift").rangeBetween(0, slop)
     return stored(
-        index.join(rare, "term").groupBy("item", "item_len", "doc", (F.col("position") - F.col("place")).alias("shift"))
-        .count().where(F.col("count") >= F.least(F.lit(rare_words), F.col("item_len"))).drop("count"),
+        index.join(rare, "term").select("doc", "item", "enough", (F.col("position") - F.col("place")).alias("shift"))
+        .withColumn("n", F.count(F.lit(1)).over(close)).where(F.col("n") >= F.col("enough"))
+        .select("doc", "item", F.explode(F.sequence(F.col("shift") - slop, F.col("shift") + slop)).alias("shift")).distinct(),
         "alignments",
     )
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 10, near: float = 0.8,
-                      rare_words: int = 2, key: str = "doc_id") -> DataFrame:
+                      slop: int = 2, rare_words: int = 2, key: str = "doc_id") -> DataFrame:
     """Benchmark content of every document.
 
     A document contains an item if ``window`` consecutive words of it, or all words of a
     shorter one, occur in it. Returns per document: the key, n_words, n_hit (words inside
     such occurrences, each counted once), items (ids as sorted text), and near_items (items
-    of which at least the share ``near`` stands in place). Null texts have no words. Rows
-    that share a key stay rows of their own; a null item id counts as a hit but isn't listed.
+    of which at least the share ``near`` stands in place, up to ``slop`` words apart from each
+    other's places). Null texts have no words. Rows that share a key stay rows of their own; a
+    null item id counts as a hit but isn't listed.
     """
     items = item_words(benchmark)
     vocabulary = stored(
@@ -85,11 +97,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     )
     items = items.join(vocabulary, "word").drop("word")
     index = positional_index(documents, vocabulary, key)
-    found = _aligned(index, items, rare_words, window)
+    found = _aligned(index, items, rare_words, window, near, slop)
 
     # All words of an item are looked up at its places, within the documents that are left.
     postings = index.join(found.select("doc").distinct(), "doc", "left_semi").select("doc", "position", "term")
-    expected = found.join(items.select("item", "item_id", "place", "term"), "item").withColumn(
+    expected = found.join(items.select("item", "item_id", "item_len", "place", "term"), "item").withColumn(
         "position", F.col("shift") + F.col("place"))
     at = ["doc", "item", "item_id", "item_len", "shift"]
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc", "item", "shift").orderBy("place"))
@@ -98,10 +110,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
         .groupBy(*at, "run").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count(F.lit(1)).alias("n"))
     )
     matches = runs.groupBy(*at).agg(
-        F.sum("n").alias("in_place"),
+        F.flatten(F.collect_list(F.sequence("first", "last"))).alias("places"),
         F.collect_list(F.when(F.col("n") >= F.least(F.lit(window), F.col("item_len")), F.struct(
             (F.col("shift") + F.col("first")).alias("first"), (F.col("shift") + F.col("last")).alias("last")))).alias("spans"),
     )
+    close = Window.partitionBy("doc", "item").orderBy("shift").rangeBetween(0, slop)
+    matches = matches.withColumn("in_place", F.size(F.array_distinct(F.flatten(F.collect_list("places").over(close)))))
     item_text = F.col("item_id").cast("string")
     per_document = matches.groupBy("doc").agg(
         F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
