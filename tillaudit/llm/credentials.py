@@ -22,12 +22,13 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 RANDOM = "random"
-# Unbroken strings of 20 or more symbols with a digit; strings of letters alone are words.
-_CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+# Unbroken strings of 20 or more symbols. Long words are among them; the tests tell them apart.
+_CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 # Encodings, the narrowest first: pattern, alphabet in value order, and how much more often
 # than by chance two symbols of ordinary text in it are equal (times the alphabet's size).
 ENCODINGS = {
     "hex": (r"^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 0.8),
+    "letters": (r"^(?:[a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz", 0.7),
     "base32": (r"^[A-Z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567", 1.2),
     "base64": (r"^[A-Za-z0-9+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 2.6),
 }
