@@ -35,14 +35,22 @@ class Forest:
             out[:, t] = t * (self.nodes + 1) + node - self.nodes
         return out
 
-    def search(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The most promising leaves over all trees, by the smallest margin on the way to each."""
+    def search(self, query: np.ndarray, leaves: int, sizes: np.ndarray, enough: int) -> list[int]:
+        """The most promising leaves over all trees, by the smallest margin on the way to each.
+
+        Empty leaves don't count. The search goes on until one tree's leaves, which share no
+        vector, hold ``enough`` vectors, or no leaf is left.
+        """
         margins = self.planes @ query - self.offsets
         queue, found = [(-np.inf, t, 0) for t in range(self.trees)], []
-        while queue and len(found) < leaves:
+        reached = [0] * self.trees
+        while queue and (len(found) < leaves or max(reached) < enough):
             worst, t, node = heapq.heappop(queue)
             if node >= self.nodes:
-                found.append(t * (self.nodes + 1) + node - self.nodes)
+                leaf = t * (self.nodes + 1) + node - self.nodes
+                if sizes[leaf]:
+                    found.append(leaf)
+                    reached[t] += sizes[leaf]
                 continue
             margin = float(margins[t, node])
             heapq.heappush(queue, (max(worst, margin), t, 2 * node + 1))
@@ -96,7 +104,7 @@ def nearest_neighbours(
     go to the smaller id. Vectors that are null, zero, of another length than most, or that
     hold null or non-finite components take no part. The hyperplanes are fitted on about
     ``sample_rows`` vectors; every vector is indexed, and each query searches the share
-    ``searched`` of all leaves. Overfull leaves are cut into parts searched one by one.
+    ``searched`` of all leaves, or more where these hold too few vectors. Overfull leaves are cut into parts searched one by one.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -120,14 +128,18 @@ def nearest_neighbours(
         for batch in batches:
             yield pd.Series(list(forest.leaves(_unit(batch)))) if len(batch) else pd.Series([], dtype="object")
 
+    index = stored(vectors.withColumn("leaf", F.explode(leaves_of("embedding"))), "vector-leaves")
+    counts = stored(index.groupBy("leaf").count(), "leaf-sizes")
+    parts = counts.select("leaf", F.ceil(F.col("count") / rows_per_task).cast("int").alias("parts"))
+    sizes = np.zeros(trees * (forest.nodes + 1), dtype=np.int64)
+    for leaf, size in counts.collect():
+        sizes[leaf] = size
+
     @F.pandas_udf("array<int>")
     def leaves_near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([forest.search(v, leaves_searched) for v in _unit(batch)] if len(batch) else [], dtype="object")
+            yield pd.Series([forest.search(v, leaves_searched, sizes, k + 1) for v in _unit(batch)] if len(batch) else [], dtype="object")
 
-    index = stored(vectors.withColumn("leaf", F.explode(leaves_of("embedding"))), "vector-leaves")
-    parts = stored(index.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / rows_per_task).cast("int").alias("parts")),
-                   "leaf-parts")
     rows = index.join(F.broadcast(parts), "leaf").select(
         "leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "embedding")
     asked = queries.withColumn("leaf", F.explode(leaves_near("embedding"))).join(F.broadcast(parts), "leaf").select(
