@@ -5,7 +5,18 @@ from __future__ import annotations
 import pytest
 
 from tillaudit import jobs
-from tillaudit.operators import analytics, dormancy, gaps, key_checks, profile, row_checks, trends
+from tillaudit.operators import (
+    analytics,
+    coverage,
+    dormancy,
+    gaps,
+    key_checks,
+    master_data,
+    profile,
+    repair,
+    row_checks,
+    trends,
+)
 from tillaudit.plans import audit, catchup, state
 from tillaudit.sources import config, feeds
 from tillaudit.streaming import jobs as stream_jobs
@@ -47,6 +58,10 @@ CASES = [
     (jobs.monthly_growth, trends.MONTHLY_GROWTH_SQL),
     (jobs.retailer_monthly_growth, trends.RETAILER_MONTHLY_GROWTH_SQL),
     (jobs.feed_reconciliation, trends.FEED_RECONCILIATION_SQL),
+    (jobs.sales_restatements, trends.SALES_RESTATEMENTS_SQL),
+    (jobs.delivery_coverage, coverage.DELIVERY_COVERAGE_SQL),
+    (jobs.build_master_data, master_data.MASTER_DATA_SQL),
+    (jobs.repair_sales_feed, repair.REPAIRED_FEED_SQL),
     (jobs.advance_watermark_job, state.ADVANCED_WATERMARKS_SQL),
     (jobs.redelivered_lines, analytics.REDELIVERED_LINES_SQL),
     (jobs.late_arrivals, analytics.LATE_ARRIVALS_SQL),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .operators import analytics, approx
+from .operators import analytics, approx, coverage, master_data, repair
 from .operators import gaps as gap_ops
 from .operators import key_checks as kc
 from .operators import profile
@@ -246,6 +246,40 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return trends.feed_reconciliation(ctx.detail, ctx.month)
 
 
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's reported sales changed with every month of loading."""
+    ctx = context(spark, root)
+    return trends.sales_restatements(ctx.sales, ctx.markets, trends.DEFAULT_START, ctx.as_of_date)
+
+
+def delivery_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Active and delivering stores of every retailer and week, with the missing ones."""
+    ctx = context(spark, root)
+    return coverage.delivery_coverage(ctx.detail, ctx.as_of_date)
+
+
+# -- reference data from the feeds -----------------------------------------------------------
+
+
+def build_master_data(spark: SparkSession, root: str) -> DataFrame:
+    """The master record of every product and store, by majority of the sales rows."""
+    return master_data.master_data(context(spark, root).sales)
+
+
+def repair_sales_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the corrected feed with all its columns, and a log of every changed cell.
+
+    The log is taken from the written feed, so the two agree. Returns the repaired columns
+    of every remaining row and which of them changed."""
+    ctx = context(spark, root)
+    dest = new_work_dir(spark, "repaired_feed")
+    repair.repaired_feed(ctx.sales, ctx.retailer_map, ctx.store_suffixes).write.parquet(f"{dest}/feed")
+    repaired = spark.read.parquet(f"{dest}/feed")
+    repair.change_log(repaired).write.parquet(f"{dest}/change_log")
+    changed = F.transform("changes", lambda c: c["column_name"]).alias("changed")
+    return repaired.select("record_id", "market", *repair.REPAIRED_COLUMNS, changed)
+
+
 # -- state -------------------------------------------------------------------------------------
 
 
@@ -385,14 +419,14 @@ def findings_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 def retailer_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows with a finding per market, retailer and month."""
     ctx = context(spark, root)
-    return analytics.retailer_quality_scorecard(ctx.sales, _whole_findings(ctx), ctx.markets)
+    return analytics.retailer_quality_scorecard(ctx.sales, _whole_findings(ctx))
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Writes clean rows and quarantined rows to their own tables; returns the
     quarantined ones."""
     ctx = context(spark, root)
-    clean, held = analytics.quarantine(ctx.sales, _whole_findings(ctx), ctx.markets, cut_lineage=True)
+    clean, held = analytics.quarantine(ctx.sales, _whole_findings(ctx), cut_lineage=True)
     dest = new_work_dir(spark, "quarantine")
     clean.write.parquet(f"{dest}/clean")
     held.write.parquet(f"{dest}/quarantined")

@@ -78,17 +78,16 @@ def control_char_cells(rows: DataFrame, rules, markets: Markets) -> DataFrame:
     )
 
 
-def flagged_records(findings: DataFrame, markets: Markets) -> DataFrame:
+def flagged_records(findings: DataFrame) -> DataFrame:
     """Distinct records with at least one finding: (record_id, market, sorted reasons)."""
     return (
         findings.where(F.col("record_id").isNotNull())
         .groupBy("record_id")
-        .agg(F.min("country").alias("country"), F.array_sort(F.collect_set("error_type")).alias("reasons"))
-        .select("record_id", markets.code(F.col("country")).alias("market"), "reasons")
+        .agg(F.min("market").alias("market"), F.array_sort(F.collect_set("error_type")).alias("reasons"))
     )
 
 
-def retailer_quality_scorecard(rows: DataFrame, findings: DataFrame, markets: Markets) -> DataFrame:
+def retailer_quality_scorecard(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Share of rows with a finding, per market, retailer and month.
 
     Findings carry their row's market, retailer and date, so rows and flagged records are
@@ -99,7 +98,7 @@ def retailer_quality_scorecard(rows: DataFrame, findings: DataFrame, markets: Ma
     delivered = rows.groupBy("market", "retailer_id", month).agg(F.count(F.lit(1)).alias("rows"))
     flagged = (
         findings.where(F.col("record_id").isNotNull())
-        .select("record_id", markets.code(F.col("country")).alias("market"), "retailer_id", month)
+        .select("record_id", "market", "retailer_id", month)
         .distinct()
         .groupBy(*group)
         .agg(F.count(F.lit(1)).alias("flagged_rows"))
@@ -112,16 +111,14 @@ def retailer_quality_scorecard(rows: DataFrame, findings: DataFrame, markets: Ma
     )
 
 
-def quarantine(
-    rows: DataFrame, findings: DataFrame, markets: Markets, cut_lineage: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def quarantine(rows: DataFrame, findings: DataFrame, cut_lineage: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split rows into clean rows (all feed columns) and quarantined rows with reasons.
 
     The flagged records are the quarantined side; every other row is clean. Callers that
     write both sides pass ``cut_lineage=True``: the flagged records are then stored once,
     so the checks run once and only the clean side reads the rows again.
     """
-    held = flagged_records(findings, markets)
+    held = flagged_records(findings)
     if cut_lineage:
         held = stored_as_parquet(held, "flagged-records")
     return rows.join(held.select("record_id"), "record_id", "left_anti").select(*rows.columns), held

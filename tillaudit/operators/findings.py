@@ -37,14 +37,17 @@ def finding_columns(markets: Markets, error_type: Column, columns: Column, avail
     return head + context
 
 
-def to_findings(rows: DataFrame, markets: Markets, error_type: str, columns: Column) -> DataFrame:
-    """Project flagged rows to findings with one error type and a columns text."""
-    return rows.select(*finding_columns(markets, F.lit(error_type), columns, rows.columns))
+def to_findings(
+    rows: DataFrame, markets: Markets, error_type: str, columns: Column, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Project flagged rows to findings with one error type and a columns text. ``keep``
+    names further columns of the rows to carry along."""
+    return rows.select(*finding_columns(markets, F.lit(error_type), columns, rows.columns), *keep)
 
 
-def explode_entries(rows: DataFrame, markets: Markets, entries: Column) -> DataFrame:
+def explode_entries(rows: DataFrame, markets: Markets, entries: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """One finding per entry of an ``array<struct<error_type, columns>>`` column."""
     exploded = rows.select("*", F.explode(entries).alias("_entry"))
     return exploded.select(
-        *finding_columns(markets, F.col("_entry.error_type"), F.col("_entry.columns"), rows.columns)
+        *finding_columns(markets, F.col("_entry.error_type"), F.col("_entry.columns"), rows.columns), *keep
     )

@@ -2,8 +2,8 @@
 store and product key references against the parts they are built from.
 
 The retailer map and the suffix table are reference tables with one row per retailer.
-After a size check they are broadcast, so no sales row moves; a larger table would fall
-back to a shuffle join.
+Spark broadcasts them while their files are small, so no sales row moves; larger tables
+would be joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -79,18 +79,25 @@ def store_key_check(rows: DataFrame, markets: Markets) -> DataFrame:
     return to_findings(rows.where(store_key_flag()), markets, STORE_KEY_ERROR, F.lit(STORE_KEY_COLUMNS))
 
 
+def with_store_suffixes(rows: DataFrame, store_suffixes: DataFrame) -> DataFrame:
+    """Rows with the channel suffixes of their retailer as ``_suffixes``, null if it has none."""
+    sfx = store_suffixes.select(F.col("retailer_id").alias("_sfx_id"), F.col("suffixes").alias("_suffixes"))
+    return rows.join(sfx, rows["retailer_id"] == sfx["_sfx_id"], "left")
+
+
+def accepted_with_suffix():
+    """On rows carrying the suffixes: the store key reference is the expected key, alone or
+    followed by one of them. Null for a null reference."""
+    ref, expected = F.col("sales_store_key_reference"), expected_store_key()
+    suffixed = F.exists(F.col("_suffixes"), lambda s: ref == F.concat(expected, F.lit("_"), s))
+    return (ref == expected) | F.coalesce(suffixed, F.lit(False))
+
+
 def store_key_suffix_flagged(rows: DataFrame, store_suffixes: DataFrame) -> DataFrame:
     """Store-key mismatches, where a retailer's listed channel suffixes are also accepted
     as ``<expected>_<suffix>``."""
-    sfx = store_suffixes.select(F.col("retailer_id").alias("_sfx_id"), F.col("suffixes").alias("_suffixes"))
-    joined = rows.join(sfx, rows["retailer_id"] == sfx["_sfx_id"], "left")
-    ref = F.col("sales_store_key_reference")
-    expected = expected_store_key()
-    suffixed = F.coalesce(
-        F.exists(F.col("_suffixes"), lambda s: ref == F.concat(expected, F.lit("_"), s)), F.lit(False)
-    )
-    bad = ref.isNull() | ((ref != expected) & ~suffixed)
-    return joined.where(bad).drop("_sfx_id", "_suffixes")
+    joined = with_store_suffixes(rows, store_suffixes)
+    return joined.where(~F.coalesce(accepted_with_suffix(), F.lit(False))).drop("_sfx_id", "_suffixes")
 
 
 def store_key_suffix_check(rows: DataFrame, store_suffixes: DataFrame, markets: Markets) -> DataFrame:

@@ -260,13 +260,15 @@ def duplicate_rows(
     return flagged, per_market
 
 
-def duplicate_check(rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
+def duplicate_check(
+    rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every member of a group of two or more rows agreeing on all listed columns."""
     flagged, per_market = duplicate_rows(rows, rules, markets, scope)
     columns = _per_market(
         {code: F.lit(", ".join(cols)) for code, cols in per_market.items()}, F.lit(None).cast("string")
     )
-    return to_findings(flagged, markets, DUPLICATE_ERROR, columns)
+    return to_findings(flagged, markets, DUPLICATE_ERROR, columns, keep)
 
 
 def _classes_of(dtype: T.DataType) -> list[str]:
@@ -279,17 +281,21 @@ def odd_type_modes(rows: DataFrame, per_market: dict[str, list[str]], scope: tup
     """Per market, the commonest content class of each listed column (ties go to the
     alphabetically first class). One row per market: ``market, _mode0, _mode1, ...``.
 
-    A single grouped aggregate of class counts; it shrinks to one row per market and
-    task before the shuffle.
+    Each listed cell is classified once, in a projection of its own; a single grouped
+    aggregate then counts the classes and shrinks to one row per market and task before
+    the shuffle.
     """
     cols = _keyed_columns(per_market)
-    scoped = rows.where(F.col("market").isin(*per_market))
-    aggs = []
+    classes = []
     for i, c in enumerate(cols):
-        cls = content_class(F.col(c), rows.schema[c].dataType)
         listed = F.col("market").isin(*[m for m, cs in per_market.items() if c in cs])
-        for j, k in enumerate(_classes_of(rows.schema[c].dataType)):
-            aggs.append(F.count_if(listed & (cls == F.lit(k))).alias(f"_n{i}_{j}"))
+        classes.append(F.when(listed, content_class(F.col(c), rows.schema[c].dataType)).alias(f"_class{i}"))
+    scoped = rows.where(F.col("market").isin(*per_market)).select("market", *scope, *classes)
+    aggs = [
+        F.count_if(F.col(f"_class{i}") == F.lit(k)).alias(f"_n{i}_{j}")
+        for i, c in enumerate(cols)
+        for j, k in enumerate(_classes_of(rows.schema[c].dataType))
+    ]
     counts = scoped.groupBy("market", *scope).agg(*aggs)
     modes = []
     for i, c in enumerate(cols):

@@ -33,6 +33,35 @@ def monthly_totals(
     return agg.select("month", "total_sales", "total_quantity", markets.country().alias("country"))
 
 
+def sales_restatements(
+    rows: DataFrame, markets: Markets, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+) -> DataFrame:
+    """How each month's sales grew as its rows were loaded: per configured market, month of
+    sale and month of loading, the rows and sales loaded then and the sales known by then.
+
+    Rows are summed exactly to one row per pair of months; only those run through the
+    window that adds them up, so the last figure of a month equals its monthly total.
+    """
+    scoped = rows.where(F.col("sales_date").between(F.lit(start), F.lit(end)) & F.col("market").isin(*markets.codes))
+    loaded = scoped.groupBy(
+        "market",
+        F.trunc("sales_date", "month").alias("month"),
+        F.trunc(F.to_date("bq_insert_timestamp"), "month").alias("load_month"),
+    ).agg(F.count(F.lit(1)).alias("rows_loaded"), F.coalesce(F.sum("pos_sales_amt"), F.lit(0)).alias("sales"))
+    month = Window.partitionBy("market", "month")
+    known = F.sum("sales").over(month.orderBy("load_month"))
+    latest = F.sum("sales").over(month)
+    return loaded.select(
+        markets.country().alias("country"),
+        "month",
+        "load_month",
+        "rows_loaded",
+        F.col("sales").cast("double").alias("sales_loaded"),
+        known.cast("double").alias("sales_to_date"),
+        F.when(latest != 0, known.cast("double") / latest.cast("double")).alias("share_of_latest"),
+    )
+
+
 def _growth(total, keys):
     prev = F.lag(total).over(Window.partitionBy(*keys).orderBy("month"))
     return F.when(prev.isNull() | (prev == 0), F.lit(None).cast("double")).otherwise(
@@ -111,6 +140,23 @@ WHERE s.sales_date BETWEEN DATE '2022-01-01' AND DATE '2027-01-10'
 GROUP BY ALL
 """
 
+SALES_RESTATEMENTS_SQL = f"""
+WITH m AS (
+  SELECT mc.market_name AS country, CAST(date_trunc('month', s.sales_date) AS DATE) AS month,
+         CAST(date_trunc('month', timezone('UTC', s.bq_insert_timestamp)) AS DATE) AS load_month,
+         count(*) AS rows_loaded, coalesce(sum(s.pos_sales_amt), 0) AS sales
+  FROM {_SALES} s JOIN market_config mc ON mc.market_code = s.market
+  WHERE s.sales_date BETWEEN DATE '2022-01-01' AND DATE '2027-01-10'
+  GROUP BY ALL
+)
+SELECT a.country, a.month, a.load_month, a.rows_loaded, CAST(a.sales AS DOUBLE) AS sales_loaded,
+       CAST(sum(b.sales) FILTER (WHERE b.load_month <= a.load_month) AS DOUBLE) AS sales_to_date,
+       CAST(sum(b.sales) FILTER (WHERE b.load_month <= a.load_month) AS DOUBLE)
+         / nullif(CAST(sum(b.sales) AS DOUBLE), 0) AS share_of_latest
+FROM m a JOIN m b ON b.country = a.country AND b.month = a.month
+GROUP BY a.country, a.month, a.load_month, a.rows_loaded, a.sales
+"""
+
 MONTHLY_GROWTH_SQL = f"""
 WITH m AS (
   SELECT mc.market_name AS country, CAST(date_trunc('month', s.sales_date) AS DATE) AS month,

@@ -177,6 +177,7 @@ def fused_findings(
     retailer_map: DataFrame | None = None,
     key_markets: tuple[list[str] | None, list[str] | None, list[str] | None] = (None, None, None),
     scope: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Findings of every row-local check, the odd-type check and (with a retailer map)
     the three key checks in one projection over one scan: the per-market modes and the
@@ -190,7 +191,7 @@ def fused_findings(
         source = kc.with_mapped_name(source, retailer_map)
         parts.append(kc.key_entries(*key_markets))
     entries = F.concat(*[p.cast(f"array<{ENTRY_TYPE}>") for p in parts])
-    return explode_entries(source, markets, entries)
+    return explode_entries(source, markets, entries, keep)
 
 
 def fused_row_findings(rows: DataFrame, rules: RuleBook, markets: Markets, as_of: dt.datetime,
@@ -237,9 +238,11 @@ def key_check_log(ctx: AuditContext, batch: DataFrame) -> DataFrame:
 
 def whole_feed_findings(ctx: AuditContext, rows: DataFrame) -> DataFrame:
     """Findings of every row and key check over the given rows, whatever the switches:
-    row-local, odd-type and key checks fused in one pass, plus duplicates."""
-    fused = fused_findings(rows, ctx.rules, ctx.markets, ctx.as_of, retailer_map=ctx.retailer_map)
-    return fused.unionByName(rc.duplicate_check(rows, ctx.rules, ctx.markets))
+    row-local, odd-type and key checks fused in one pass, plus duplicates. Each carries its
+    row's ``market``, which a market without configuration has although it has no country."""
+    keep = ("market",)
+    fused = fused_findings(rows, ctx.rules, ctx.markets, ctx.as_of, retailer_map=ctx.retailer_map, keep=keep)
+    return fused.unionByName(rc.duplicate_check(rows, ctx.rules, ctx.markets, keep=keep))
 
 
 # -- profile ---------------------------------------------------------------------------
@@ -444,7 +447,8 @@ def audit_market(
 
 
 def held_rows(ctx: AuditContext, store: AuditStore, market: str) -> dict[str, int]:
-    """Rows each result table holds for a market; switched-off checks count 0."""
+    """Rows each result table holds for a market. A switched-off check adds none, but the
+    gap tables still hold, and count, the market's stored history."""
     spark = ctx.spark
     country = ctx.markets.name_of(market)
     rules = ctx.rules.market(market)
@@ -452,9 +456,8 @@ def held_rows(ctx: AuditContext, store: AuditStore, market: str) -> dict[str, in
     for table in ("summary", "row_findings", "key_findings", "dormant_stores", "dormant_products"):
         df = read_result_table(spark, store.table(table), T.StructType([T.StructField("country", T.StringType())]))
         out[table] = df.where(F.col("country") == country).count()
-    for et, switch in (("retailer", "Missing Retailer"), ("product", "Missing Product")):
-        hist = store.gap_history(et).read_or_empty()
-        out[f"{et}_gaps"] = hist.where(F.col("country") == country).count() if rules.on(switch) else 0
+    for et in ("retailer", "product"):
+        out[f"{et}_gaps"] = store.gap_history(et).read_or_empty().where(F.col("country") == country).count()
     totals = VersionedTable(spark, store.table("monthly_totals"), MONTHLY_TOTALS_SCHEMA).read_or_empty()
     out["monthly_totals"] = totals.where(F.col("country") == country).count() if rules.on("Month on Month Growth") else 0
     return out
@@ -608,16 +611,12 @@ def audit_market_run_sql(market: str = "TH") -> str:
     def held(sql: str, extra: str = "TRUE") -> str:
         return f"(SELECT count(*) FROM ({sql}) WHERE country = {name} AND {extra})"
 
-    def gap_count(entity_type: str, switch: str) -> str:
-        rows = held(GAP_REPORT_SQL, f"entity_type = '{entity_type}'")
-        return f"CASE WHEN {name} IN {_switched_on(switch)} THEN {rows} ELSE 0 END"
-
     parts = [
         ("summary", "1"),
         ("row_findings", held(ROW_CHECK_LOG_SQL)),
         ("key_findings", held(KEY_CHECK_LOG_SQL)),
-        ("retailer_gaps", gap_count("retailer", "Missing Retailer")),
-        ("product_gaps", gap_count("product", "Missing Product")),
+        ("retailer_gaps", held(GAP_REPORT_SQL, "entity_type = 'retailer'")),
+        ("product_gaps", held(GAP_REPORT_SQL, "entity_type = 'product'")),
         ("dormant_stores", held(DORMANCY_REPORT_SQL, "entity_type = 'store'")),
         ("dormant_products", held(DORMANCY_REPORT_SQL, "entity_type = 'product'")),
         ("monthly_totals", held(MONTHLY_TOTALS_REFRESH_SQL)),

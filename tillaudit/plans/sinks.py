@@ -28,7 +28,7 @@ def read_result_table(spark: SparkSession, path: str, schema: T.StructType) -> D
     runs = _finished_runs(spark, path)
     if not runs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*runs).select(*schema.fieldNames())
+    return spark.read.option("basePath", path).schema(schema).parquet(*runs).select(*schema.fieldNames())
 
 
 def append_run(rows: DataFrame, path: str, key: str = "country") -> None:

@@ -67,13 +67,6 @@ class Markets:
             pairs += [F.lit(code), F.lit(self.by_code[code].name)]
         return F.create_map(*pairs)[market]
 
-    def code(self, country: Column) -> Column:
-        """The market code for a column of market names, by literal lookup."""
-        if not self.by_code:
-            return F.lit(None).cast("string")
-        by_name = {self.by_code[code].name: code for code in self.codes}
-        return F.create_map(*[F.lit(x) for pair in by_name.items() for x in pair])[country]
-
     def name_of(self, code: str) -> str:
         return self.by_code[code].name
 
