@@ -9,7 +9,19 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import TableSet
-from . import credentials, decontamination, html_text, language, mixing, neighbours, sharding, simhash, token_files, toxicity
+from . import (
+    credentials,
+    decontamination,
+    html_text,
+    language,
+    mixing,
+    neighbours,
+    periodicity,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from .storage import small_text_batches
 
 
@@ -102,3 +114,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.withColumn("score", toxicity.toxicity_score(F.col("text"), model))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def described_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in documents (doc_id, text): their number, the strongest one, and
+    checksums of all runs and of the text with each run cut to one period."""
+    found = documents.select("doc_id", periodicity.periodic_runs(F.col("text")).alias("found"))
+    runs, best = F.col("found.runs"), F.col("best")
+    lines = F.transform(runs, lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.withColumn("best", periodicity.strongest_run(runs)).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"),
+        *[best[c].cast("long").alias(c) for c in ("start", "length", "period")],
+        F.expr("1000L * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("found.collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
