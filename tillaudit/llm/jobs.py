@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.tables import TableSet
 from . import (
+    collocations,
     credentials,
     decontamination,
     html_text,
@@ -130,3 +131,9 @@ def described_runs(documents: DataFrame) -> DataFrame:
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("found.collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two and three words in every language."""
+    found = collocations.collocations(_documents(spark, root).select("lang", "text"))
+    return found.select(F.col("group").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
