@@ -18,6 +18,7 @@ from . import (
     mixing,
     neighbours,
     periodicity,
+    personal_data,
     sharding,
     simhash,
     token_files,
@@ -137,3 +138,12 @@ def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The strongest phrases of two and three words in every language."""
     found = collocations.collocations(_documents(spark, root).select("lang", "text"))
     return found.select(F.col("group").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    found = personal_data.find_personal_data(_documents(spark, root).select("doc_id", "text"))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE))
+    return found.select("doc_id", *counts, F.sha2(credentials.span_list(base).cast("binary"), 256).alias("base_sha256"),
+                        credentials.span_list(F.col("spans")).alias("spans"))
