@@ -31,8 +31,11 @@ PARQUET_OPTIONS = {
     "parquet.enable.dictionary#n_tokens": "false",
     "compression": "zstd",
 }
-_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_CHUNKS = 1_000_000
 _LONG_CHUNK = 64
+# A mark behind a word of Latin letters is a piece of its own.
+_MARKS = ".,;:!?"
+_LATIN_END = "\u0250"
 _RUN = re.compile(r" \s")
 _SPLIT = re.compile(r" (?=\S)")
 
@@ -51,6 +54,7 @@ class ChunkTokens(dict):
         self.starts_chunk = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         # Byte-level vocabularies write a space as the letter \u0120.
         self.starts_chunk[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.marks = {mark: self._ids(mark).tobytes() for mark in _MARKS}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -60,12 +64,21 @@ class ChunkTokens(dict):
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode new short chunks in one go; a token with a leading space starts the next chunk."""
-        new = [c for c in chunks.difference(self) if 0 < len(c) < _LONG_CHUNK and " " not in c]
+        new, marked = [], []
+        for c in chunks:
+            if c not in self and 0 < len(c) < _LONG_CHUNK and " " not in c:
+                if c[-1] in _MARKS and c[:-1].isalpha() and max(c) < _LATIN_END:
+                    marked.append(c)
+                else:
+                    new.append(c)
+        new += [c for c in {c[:-1] for c in marked}.difference(chunks) if c not in self]
         if new:
             ids = self._ids(" " + " ".join(new))
             starts = np.flatnonzero(self.starts_chunk[ids]) * 4
             raw, ends = ids.tobytes(), np.append(starts[1:], 4 * len(ids))
             self.update(zip(new, [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], strict=True))
+        for c in marked:
+            self[c] = self[c[:-1]] + self.marks[c[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > _REMEMBERED_CHUNKS:
