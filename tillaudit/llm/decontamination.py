@@ -92,7 +92,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     items = item_words(benchmark)
     vocabulary = stored(
         items.select("word").distinct().unionByName(items.sparkSession.range(1).select(F.lit(_END).alias("word")))
-        .coalesce(1).withColumn("term", F.monotonically_increasing_id()),
+        .withColumn("term", F.monotonically_increasing_id()),
         "vocabulary",
     )
     items = items.join(vocabulary, "word").drop("word")
@@ -100,7 +100,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     found = _aligned(index, items, rare_words, window, near, slop)
 
     # All words of an item are looked up at its places, within the documents that are left.
-    postings = index.join(found.select("doc").distinct(), "doc", "left_semi").select("doc", "position", "term")
+    # The documents are stored first: while they are few, Spark then picks their postings in
+    # the scan of the index, before anything is shuffled.
+    left = stored(found.select("doc").distinct(), "candidate-documents")
+    postings = index.join(left, "doc", "left_semi").select("doc", "position", "term")
     expected = found.join(items.select("item", "item_id", "item_len", "place", "term"), "item").withColumn(
         "position", F.col("shift") + F.col("place"))
     at = ["doc", "item", "item_id", "item_len", "shift"]
