@@ -27,6 +27,10 @@ LABELLED_BLOCKS = np.array([
     [3, 0.0, 1, 1.0, 50, 0.0, 1, 0, 0, 1], [12, 0.0, 2, 1.0, 1, 0.0, 1, 0, 0, 1], [4, 0.0, 30, 0.0, 2, 1.0, 1, 0, 0, 1],
     [9, 1.0, 1, 1.0, 50, 0.0, 1, 0, 0, 1], [4, 1.0, 20, 0.0, 30, 0.0, 1, 0, 0, 1], [3, 0.6, 5, 0.0, 5, 0.0, 1, 0, 0, 1],
     [6, 0.0, 1, 1.0, 1, 1.0, 1, 0, 0, 1], [1, 0.0, 4, 1.0, 0, 0.0, 1, 0, 0, 1], [2, 0.0, 1, 0.0, 40, 0.1, 1, 0, 0, 1], [40, 0.1, 2, 0.0, 5, 1.0, 1, 0, 0, 1], [5, 1.0, 40, 0.1, 0, 0.0, 1, 0, 0, 1],
+    # link lists inside articles: their links stand side by side
+    [3, 1.0, 3, 1.0, 3, 1.0, 1, 0, 0, 0], [5, 1.0, 2, 1.0, 6, 1.0, 1, 0, 0, 0], [4, 1.0, 8, 1.0, 5, 1.0, 1, 0, 0, 0],
+    [2, 1.0, 60, 0.0, 3, 1.0, 1, 0, 0, 0], [6, 1.0, 35, 0.0, 5, 1.0, 1, 0, 0, 0], [4, 1.0, 3, 1.0, 0, 0.0, 1, 0, 0, 0],
+    [4, 1.0, 0, 0.0, 60, 0.0, 1, 0, 0, 1], [3, 1.0, 0, 0.0, 25, 0.0, 1, 0, 0, 1],
     # menus, adverts, side columns, notices, forms and footers in marked regions
     [1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0, 0], [6, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0, 0], [40, 0.0, 60, 0.0, 55, 0.0, 0, 1, 0, 0],
     [12, 0.2, 90, 0.0, 0, 0.0, 0, 1, 0, 0], [3, 0.0, 2, 0.0, 4, 0.0, 0, 1, 0, 0], [45, 0.1, 3, 0.5, 8, 1.0, 0, 1, 0, 0],
@@ -45,6 +49,7 @@ LABELLED_BLOCKS = np.array([
     # pages without marked regions: link lists and the odd words between them
     [2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0], [5, 1.0, 30, 0.0, 3, 1.0, 0, 0, 0, 0], [3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0],
     [9, 0.7, 4, 0.9, 5, 1.0, 0, 0, 0, 0], [30, 0.9, 3, 1.0, 60, 0.0, 0, 0, 0, 0], [4, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0, 0],
+    [4, 1.0, 63, 0.0, 0, 0.0, 0, 0, 0, 0], [6, 1.0, 20, 0.0, 0, 0.0, 0, 0, 0, 0], [4, 1.0, 0, 0.0, 60, 0.0, 0, 0, 0, 0],
 ])
 
 _BLOCK_TAGS = frozenset(
@@ -66,7 +71,7 @@ _TEASER_WORDS = frozenset("recommended related teaser".split())
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)(?:>|\Z)|([^<]+|<)""", re.I | re.S)
+    r"""|<(/?)([a-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>=]+|=)*+)(?:>|\Z)|([^<]+|<)""", re.I | re.S)
 
 
 class Region(NamedTuple):
@@ -144,6 +149,7 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, str]]:
                 linked.append(text)
         elif tag == "a":
             in_link = not closing
+            linked.append(" ")
         elif tag == "br":
             pieces.append(" ")
         elif tag in _BLOCK_TAGS:
