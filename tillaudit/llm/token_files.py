@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,11 +82,27 @@ class ChunkTokens(dict):
             self[c] = self[c[:-1]] + self.marks[c[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text. Chunks are cut, told apart and put together as columns, so
+        only distinct ones are looked up."""
         if len(self) > _REMEMBERED_CHUNKS:
             self.clear()
-        cut = [_SPLIT.split(t) if _RUN.search(t) else t.split(" ") for t in texts]
-        self._learn({chunk for _, *chunks in cut for chunk in chunks})
-        return [b"".join([self._ids(first).tobytes(), *map(self.__getitem__, chunks)]) for first, *chunks in cut]
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = cut.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn(set(distinct))
+        ids = pa.array([self[c] for c in distinct], pa.large_binary()).take(coded.indices)
+        starts = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        places = np.frombuffer(ids.buffers()[1], dtype=np.int64, count=len(ids) + 1)
+        rest, ends = places[starts[:-1] + 1], places[starts[1:]]
+        data = memoryview(ids.buffers()[2] or b"")
+        out = []
+        for text, begin, end in zip(texts, rest.tolist(), ends.tolist(), strict=True):
+            if _RUN.search(text):
+                first, *chunks = _SPLIT.split(text)
+                out.append(b"".join([self._ids(first).tobytes(), *map(self.__getitem__, chunks)]))
+            else:
+                out.append(self._ids(text.split(" ", 1)[0]).tobytes() + data[begin:end])
+        return out
 
 
 @lru_cache(maxsize=1)
