@@ -37,7 +37,6 @@ _LONG_CHUNK = 64
 # A mark behind a word of Latin letters is a piece of its own.
 _MARKS = ".,;:!?"
 _LATIN_END = "\u0250"
-_RUN = re.compile(r" \s")
 _SPLIT = re.compile(r" (?=\S)")
 
 
@@ -81,27 +80,33 @@ class ChunkTokens(dict):
         for c in marked:
             self[c] = self[c[:-1]] + self.marks[c[-1]]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The token ids of each text. Chunks are cut, told apart and put together as columns, so
         only distinct ones are looked up."""
         if len(self) > _REMEMBERED_CHUNKS:
             self.clear()
-        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        cut = pc.split_pattern(texts, " ")
         coded = cut.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn(set(distinct))
-        ids = pa.array([self[c] for c in distinct], pa.large_binary()).take(coded.indices)
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        known = list(map(self.get, distinct))
+        new = [i for i, found in enumerate(known) if found is None]
+        self._learn({distinct[i] for i in new})
+        for i in new:
+            known[i] = self[distinct[i]]
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
         starts = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         places = np.frombuffer(ids.buffers()[1], dtype=np.int64, count=len(ids) + 1)
-        rest, ends = places[starts[:-1] + 1], places[starts[1:]]
         data = memoryview(ids.buffers()[2] or b"")
+        # White space that follows a space belongs to neither chunk: such texts are cut by pattern.
+        blank = np.append(0, np.cumsum(np.array([not c or c[0].isspace() for c in distinct])[codes]))
+        runs = blank[starts[1:]] > blank[starts[:-1] + 1]
         out = []
-        for text, begin, end in zip(texts, rest.tolist(), ends.tolist(), strict=True):
-            if _RUN.search(text):
-                first, *chunks = _SPLIT.split(text)
+        for i, (head, begin, end) in enumerate(zip(codes[starts[:-1]], places[starts[:-1] + 1].tolist(), places[starts[1:]].tolist(), strict=True)):
+            if runs[i]:
+                first, *chunks = _SPLIT.split(texts[i].as_py())
                 out.append(b"".join([self._ids(first).tobytes(), *map(self.__getitem__, chunks)]))
             else:
-                out.append(self._ids(text.split(" ", 1)[0]).tobytes() + data[begin:end])
+                out.append(self._ids(distinct[head]).tobytes() + data[begin:end])
         return out
 
 
@@ -128,7 +133,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                ids = [x + end for x in chunks.encode([t or "" for t in rows.column(1).to_pylist()])]
+                ids = [x + end for x in chunks.encode(rows.column(1).fill_null(""))]
                 counts = np.array([len(x) // 4 for x in ids], dtype=np.int32)
                 ends = np.cumsum(counts, dtype=np.int64)
                 values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
