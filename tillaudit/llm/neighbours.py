@@ -3,6 +3,10 @@
 Trees of random hyperplanes deal every vector to one leaf each. A query walks all trees
 through one priority queue, the most promising branch first, and its candidates are all
 vectors in the leaves it reaches. Candidates are ranked exactly on the original vectors.
+
+Larger tables get deeper trees, so a leaf keeps its size. How many leaves a query has to
+search depends on how the vectors lie, so it is measured: some vectors are compared with
+all others, and the search goes as far as it takes to find their true neighbours.
 """
 
 import heapq
@@ -10,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,60 +22,74 @@ from .storage import stored
 
 
 class Forest:
-    """Complete binary trees of hyperplanes; node i has children 2i+1 and 2i+2."""
+    """Complete binary trees; node i has children 2i+1 and 2i+2.
+
+    All nodes of one level of a tree share a direction and differ in their offsets, so even
+    deep trees are small enough to send to every task.
+    """
 
-    def __init__(self, planes: np.ndarray, offsets: np.ndarray):
-        self.planes, self.offsets = planes, offsets  # trees x nodes x dimensions, trees x nodes
-        self.trees, self.nodes = offsets.shape
+    def __init__(self, directions: np.ndarray, offsets: np.ndarray):
+        self.directions, self.offsets = directions, offsets  # trees x depth x dimensions, trees x nodes
+        self.trees, self.depth = directions.shape[:2]
+        self.nodes = (1 << self.depth) - 1
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of every vector in each tree, numbered through all trees."""
         out = np.empty((len(vectors), self.trees), dtype=np.int32)
         for t in range(self.trees):
             node = np.zeros(len(vectors), dtype=np.int64)
-            side = vectors @ self.planes[t].T > self.offsets[t]
-            while node.size and node[0] < self.nodes:
-                node = 2 * node + 1 + side[np.arange(len(vectors)), node]
+            for values in self.directions[t] @ vectors.T:
+                node = 2 * node + 1 + (values > self.offsets[t, node])
             out[:, t] = t * (self.nodes + 1) + node - self.nodes
         return out
 
     def search(self, query: np.ndarray, leaves: int, sizes: np.ndarray, enough: int) -> list[int]:
-        """The most promising leaves over all trees, by the smallest margin on the way to each.
+        """The most promising leaves over all trees, by the largest margin on the wrong side on the way to each.
 
         Empty leaves don't count. The search goes on until one tree's leaves, which share no
         vector, hold ``enough`` vectors, or no leaf is left.
         """
-        margins = self.planes @ query - self.offsets
-        queue, found = [(-np.inf, t, 0) for t in range(self.trees)], []
+        values = self.directions @ query
+        queue, found = [(-np.inf, t, 0, 0) for t in range(self.trees)], []
         reached = [0] * self.trees
         while queue and (len(found) < leaves or max(reached) < enough):
-            worst, t, node = heapq.heappop(queue)
-            if node >= self.nodes:
+            worst, t, level, node = heapq.heappop(queue)
+            if level == self.depth:
                 leaf = t * (self.nodes + 1) + node - self.nodes
                 if sizes[leaf]:
                     found.append(leaf)
                     reached[t] += sizes[leaf]
                 continue
-            margin = float(margins[t, node])
-            heapq.heappush(queue, (max(worst, margin), t, 2 * node + 1))
-            heapq.heappush(queue, (max(worst, -margin), t, 2 * node + 2))
+            margin = float(values[t, level] - self.offsets[t, node])
+            heapq.heappush(queue, (max(worst, margin), t, level + 1, 2 * node + 1))
+            heapq.heappush(queue, (max(worst, -margin), t, level + 1, 2 * node + 2))
         return found
 
+    def leaves_until(self, query: np.ndarray, neighbours: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How many leaves a search from the query takes to reach each of the neighbours."""
+        values, worst = self.directions @ query, np.full((self.trees, 1), -np.inf)
+        for level in range(self.depth):
+            first = (1 << level) - 1
+            margin = values[:, level, None] - self.offsets[:, first : 2 * first + 1]
+            worst = np.stack([np.maximum(worst, margin), np.maximum(worst, -margin)], axis=2).reshape(self.trees, -1)
+        worst = worst.ravel()
+        return np.searchsorted(np.sort(worst[sizes > 0]), worst[self.leaves(neighbours)].min(axis=1), side="right")
+
 
 def fit_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 5) -> Forest:
-    """Random hyperplanes, each offset to halve the sample vectors that reach it."""
-    rng, nodes = np.random.default_rng(seed), (1 << depth) - 1
-    planes = rng.standard_normal((trees, nodes, sample.shape[1]))
-    planes /= np.linalg.norm(planes, axis=2, keepdims=True)
-    offsets = np.zeros((trees, nodes))
+    """Random directions, with offsets that halve the sample vectors at every node."""
+    rng = np.random.default_rng(seed)
+    directions = rng.standard_normal((trees, depth, sample.shape[1]))
+    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
+    offsets = np.zeros((trees, (1 << depth) - 1))
     for t in range(trees):
-        members = {0: np.arange(len(sample))}
-        for node in range(nodes):
-            here = members.pop(node)
-            values = sample[here] @ planes[t, node]
-            offsets[t, node] = np.median(values) if len(values) else 0.0
-            members[2 * node + 1], members[2 * node + 2] = here[values <= offsets[t, node]], here[values > offsets[t, node]]
-    return Forest(planes, offsets)
+        node = np.zeros(len(sample), dtype=np.int64)
+        for values in directions[t] @ sample.T:
+            order = np.lexsort((values, node))
+            here, starts, counts = np.unique(node[order], return_index=True, return_counts=True)
+            offsets[t, here] = values[order][starts + (counts - 1) // 2]
+            node = 2 * node + 1 + (values > offsets[t, node])
+    return Forest(directions, offsets)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -94,17 +112,45 @@ def _nearest(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, norms: np.
     return list(zip(ids[near][best], score[best]))
 
 
+def true_neighbours(vectors: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
+    """The ``k`` vectors nearest to each of a few queries, among all others: (query, embedding),
+    where ``query`` is the row number. Every task keeps the best of its own rows only."""
+    own, wanted = queries["vec_id"].to_numpy(), _unit(queries["embedding"])
+
+    def best_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores, rows = np.empty((len(own), 0)), np.empty((len(own), 0, wanted.shape[1]))
+        for batch in batches:
+            if len(batch):
+                unit = _unit(batch["embedding"])
+                near = np.where(batch["vec_id"].to_numpy() == own[:, None], -np.inf, wanted @ unit.T)
+                top = np.argsort(-near, axis=1, kind="stable")[:, :k]
+                scores = np.hstack([scores, np.take_along_axis(near, top, axis=1)])
+                rows = np.hstack([rows, unit[top]])
+                top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                scores, rows = np.take_along_axis(scores, top, axis=1), np.take_along_axis(rows, top[:, :, None], axis=1)
+        query, place = np.nonzero(scores > -np.inf)
+        yield pd.DataFrame({"query": query, "score": scores[query, place], "embedding": pd.Series(list(rows[query, place]), dtype="object")})
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = vectors.mapInPandas(best_of_task, "query long, score double, embedding array<double>")
+    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).select("query", "embedding")
+
+
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 8, depth: int = 6, searched: float = 0.15,
-    sample_rows: int = 10_000, rows_per_task: int = 20_000,
+    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 8, recall: float = 0.95, rows_per_leaf: int = 1000,
+    measured: int = 100, largest_sample: int = 200_000, rows_per_task: int = 20_000, queries_per_task: int = 5_000,
 ) -> DataFrame:
     """The ``k`` nearest vectors of each query other than itself: (query_id, rank, vec_id, score).
 
     Both frames hold (vec_id, embedding). ``score`` is the cosine in double precision; ties
     go to the smaller id. Vectors that are null, zero, of another length than most, or that
-    hold null or non-finite components take no part. The hyperplanes are fitted on about
-    ``sample_rows`` vectors; every vector is indexed, and each query searches the share
-    ``searched`` of all leaves, or more where these hold too few vectors. Overfull leaves are cut into parts searched one by one.
+    hold null or non-finite components take no part. Every vector is indexed.
+
+    The trees are fitted on a sample of 16 vectors a leaf, at least 10,000 and at most about
+    ``largest_sample``; only tables too large for that get leaves of more than
+    ``rows_per_leaf`` vectors. Queries search as many leaves as it takes to find the share
+    ``recall`` of the true neighbours of about ``measured`` vectors, which are compared with
+    all others. Leaves with many vectors or queries are cut into parts of both.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -118,10 +164,10 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length, count = sizes[0]
     vectors, queries = (df.where(F.size("embedding") == length) for df in (vectors, queries))
+    depth = max(0, min(int(np.ceil(np.log2(count / rows_per_leaf))), int(np.log2(largest_sample / 16))))
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = vectors.where(draw < sample_rows / count).select("embedding").toPandas()["embedding"]
-    forest = fit_forest(_unit(sample) if len(sample) else np.zeros((0, length)), trees, depth)
-    leaves_searched = max(1, round(searched * trees * (forest.nodes + 1)))
+    sample = vectors.where(draw < max(10_000, 16 << depth) / count).toPandas().sort_values("vec_id", kind="stable")
+    forest = fit_forest(_unit(sample["embedding"]) if len(sample) else np.zeros((0, length)), trees, depth)
 
     @F.pandas_udf("array<int>")
     def leaves_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -130,20 +176,39 @@ def nearest_neighbours(
 
     index = stored(vectors.withColumn("leaf", F.explode(leaves_of("embedding"))), "vector-leaves")
     counts = stored(index.groupBy("leaf").count(), "leaf-sizes")
-    parts = counts.select("leaf", F.ceil(F.col("count") / rows_per_task).cast("int").alias("parts"))
     sizes = np.zeros(trees * (forest.nodes + 1), dtype=np.int64)
     for leaf, size in counts.collect():
         sizes[leaf] = size
+    leaves_searched = 1
+    if depth and len(sample):
+        some = sample.iloc[:: max(1, len(sample) // measured)].reset_index(drop=True)
+        near = true_neighbours(vectors, some, k).toPandas().groupby("query")["embedding"]
+        taken = [forest.leaves_until(_unit(some["embedding"][[q]])[0], _unit(rows), sizes) for q, rows in near]
+        if taken:
+            leaves_searched = int(np.quantile(np.concatenate(taken), recall, method="higher"))
 
     @F.pandas_udf("array<int>")
     def leaves_near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([forest.search(v, leaves_searched, sizes, k + 1) for v in _unit(batch)] if len(batch) else [], dtype="object")
 
-    rows = index.join(F.broadcast(parts), "leaf").select(
-        "leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "embedding")
-    asked = queries.withColumn("leaf", F.explode(leaves_near("embedding"))).join(F.broadcast(parts), "leaf").select(
-        "leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "embedding")
+    # One row per leaf, of which there are at most trees * largest_sample / 16.
+    asked = stored(queries.withColumn("leaves", leaves_near("embedding")), "query-leaves").withColumn("leaf", F.explode("leaves"))
+    cuts = stored(
+        asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / queries_per_task).cast("int").alias("turns")).join(counts, "leaf")
+        .select("leaf", "turns", F.ceil(F.col("count") / rows_per_task).cast("int").alias("parts")),
+        "leaf-cuts",
+    )
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def one_of(n: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+
+    cut = ["leaf", "part", "turn"]
+    rows = index.join(F.broadcast(cuts), "leaf").select("leaf", one_of("parts").alias("part"), each("turns").alias("turn"), "vec_id", "embedding")
+    asked = asked.join(F.broadcast(cuts), "leaf").select("leaf", each("parts").alias("part"), one_of("turns").alias("turn"), "vec_id", "embedding")
 
     def rank_leaf(members: pd.DataFrame, searching: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -155,7 +220,7 @@ def nearest_neighbours(
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     found = (
-        rows.groupBy("leaf", "part").cogroup(asked.groupBy("leaf", "part"))
+        rows.groupBy(*cut).cogroup(asked.groupBy(*cut))
         .applyInPandas(rank_leaf, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     )
