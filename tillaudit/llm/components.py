@@ -12,12 +12,15 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest of them instead.
 
     ``links`` hold a > b. With both_ways, larger neighbours move to the smallest node
-    around; without, a node and its smaller neighbours do.
+    around; without, a node and its smaller neighbours do. The smallest neighbours are
+    stored before the join, so that both of its sides are plain shuffles: only those can
+    Spark split when one node has a large share of all links.
     """
     around = links
     if both_ways:
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = around.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    least = stored(least, "least-neighbours")
     joined = around.join(least, "a")
     if both_ways:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -194,9 +194,13 @@ def near_duplicate_groups(
     links = stored(fingerprint_links(prints.select("code").distinct(), radius).distinct(), "fingerprint-links")
     groups = connected_components(links)
     codes = prints.groupBy("code").agg(F.min(key).alias("least"))
-    grouped = codes.join(groups, codes["code"] == groups["node"], "left").select(
-        "code", "least", F.coalesce("component", "code").alias("component")
+    grouped = stored(codes.join(groups, codes["code"] == groups["node"], "left").select("code", "least", "component"), "grouped-fingerprints")
+    linked = grouped.where("component is not null")
+    # Stored first, so that Spark can split a component with a large share of all fingerprints.
+    least = stored(linked.groupBy("component").agg(F.min("least").alias("component_id")), "least-of-components")
+    of_code = stored(
+        linked.join(least, "component").select("code", "component_id")
+        .unionByName(grouped.where("component is null").select("code", F.col("least").alias("component_id"))),
+        "fingerprint-groups",
     )
-    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_code = stored(grouped.join(least, "component").select("code", "component_id"), "fingerprint-groups")
     return prints.join(of_code, "code").select(key, hex_digits(F.col("code")).alias("fingerprint"), "component_id")
