@@ -54,11 +54,21 @@ class ChunkTokens(dict):
         self.starts_chunk = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         # Byte-level vocabularies write a space as the letter \u0120.
         self.starts_chunk[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.heads = {}
         self.marks = {mark: self._ids(mark).tobytes() for mark in _MARKS}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
+    def _head(self, chunk: str) -> bytes:
+        """The ids of a text's first chunk, which no space precedes."""
+        ids = self.heads.get(chunk)
+        if ids is None:
+            ids = self._ids(chunk).tobytes()
+            if len(chunk) < _LONG_CHUNK:
+                self.heads[chunk] = ids
+        return ids
+
     def __missing__(self, chunk: str) -> bytes:
         return self._ids(" " + chunk).tobytes()
 
@@ -85,9 +95,10 @@ class ChunkTokens(dict):
         only distinct ones are looked up."""
         if len(self) > _REMEMBERED_CHUNKS:
             self.clear()
+            self.heads.clear()
         cut = pc.split_pattern(texts, " ")
         coded = cut.flatten().dictionary_encode()
-        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         known = list(map(self.get, distinct))
         new = [i for i, found in enumerate(known) if found is None]
         self._learn({distinct[i] for i in new})
@@ -98,15 +109,17 @@ class ChunkTokens(dict):
         places = np.frombuffer(ids.buffers()[1], dtype=np.int64, count=len(ids) + 1)
         data = memoryview(ids.buffers()[2] or b"")
         # White space that follows a space belongs to neither chunk: such texts are cut by pattern.
-        blank = np.append(0, np.cumsum(np.array([not c or c[0].isspace() for c in distinct])[codes]))
+        kept = pc.binary_length(pc.utf8_ltrim_whitespace(coded.dictionary))
+        starts_blank = pc.or_(pc.equal(kept, 0), pc.not_equal(kept, pc.binary_length(coded.dictionary)))
+        blank = np.append(0, np.cumsum(starts_blank.to_numpy(zero_copy_only=False)[codes]))
         runs = blank[starts[1:]] > blank[starts[:-1] + 1]
         out = []
         for i, (head, begin, end) in enumerate(zip(codes[starts[:-1]], places[starts[:-1] + 1].tolist(), places[starts[1:]].tolist(), strict=True)):
             if runs[i]:
                 first, *chunks = _SPLIT.split(texts[i].as_py())
-                out.append(b"".join([self._ids(first).tobytes(), *map(self.__getitem__, chunks)]))
+                out.append(b"".join([self._head(first), *map(self.__getitem__, chunks)]))
             else:
-                out.append(self._ids(distinct[head]).tobytes() + data[begin:end])
+                out.append(self._head(distinct[head]) + data[begin:end])
         return out
 
 
