@@ -9,15 +9,18 @@ from tillaudit.operators import (
     analytics,
     coverage,
     dormancy,
+    finding_sources,
+    gap_recheck,
     gaps,
     key_checks,
     master_data,
+    prices,
     profile,
     repair,
     row_checks,
     trends,
 )
-from tillaudit.plans import audit, catchup, state
+from tillaudit.plans import audit, catchup, late_rows, rule_preview, state
 from tillaudit.sources import config, feeds
 from tillaudit.streaming import jobs as stream_jobs
 
@@ -89,6 +92,11 @@ CASES = [
     (jobs.audit_window_findings, jobs.AUDIT_WINDOW_FINDINGS_SQL),
     (jobs.row_check_log, audit.ROW_CHECK_LOG_SQL),
     (jobs.key_check_log, audit.KEY_CHECK_LOG_SQL),
+    (jobs.unit_price_check, prices.UNIT_PRICE_SQL),
+    (jobs.recheck_gap_history, gap_recheck.GAP_RECHECK_SQL),
+    (jobs.audit_late_arrivals, late_rows.LATE_ROW_FINDINGS_SQL),
+    (jobs.preview_rule_changes, rule_preview.RULE_PREVIEW_SQL),
+    (jobs.trace_finding_sources, finding_sources.FINDING_SOURCES_SQL),
     (jobs.dormancy_report, audit.DORMANCY_REPORT_SQL),
 ]
 

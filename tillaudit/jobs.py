@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .operators import analytics, approx, coverage, master_data, repair
+from .operators import analytics, approx, coverage, finding_sources, gap_recheck, master_data, prices, repair
 from .operators import gaps as gap_ops
 from .operators import key_checks as kc
 from .operators import profile
@@ -25,11 +25,12 @@ from .operators.dormancy import dormant_products, dormant_stores
 from .plans import audit
 from .plans.audit import AuditContext, AuditStore
 from .plans.backfill import backfill_by_month as replay
+from .plans import late_rows, rule_preview
 from .plans.catchup import catch_up
 from .plans.sinks import append_run, read_result_table
 from .plans.state import VersionedTable, advance_watermark
 from .schema import DORMANCY_SCHEMA, FINDING_SCHEMA, GAP_SCHEMA, SUMMARY_SCHEMA, WATERMARK_SCHEMA
-from .session import new_work_dir
+from .session import new_work_dir, stored_as_parquet
 from .sources import config, feeds
 from .sources.tables import TableSet
 from .streaming import jobs as stream_jobs
@@ -157,6 +158,12 @@ def numeric_column_check(spark: SparkSession, root: str) -> DataFrame:
     return rc.numeric_column_check(config.enabled_rules(ctx.rule_sheet), ctx.market_config, ctx.sales.schema)
 
 
+def unit_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose price per unit is far from their product's usual one."""
+    ctx = context(spark, root)
+    return prices.unit_price_check(ctx.sales, ctx.markets)
+
+
 # -- key checks -------------------------------------------------------------------------
 
 
@@ -210,6 +217,18 @@ def merge_gap_history(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def recheck_gap_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored gaps later deliveries have filled. The history without the filled
+    buckets is written as a new version; the stored one stays."""
+    ctx = context(spark, root)
+    table = VersionedTable(spark, new_work_dir(spark, "gap_history"), GAP_SCHEMA)
+    table.write(ctx.gap_history.select(*GAP_SCHEMA.fieldNames()))
+    history = table.read()
+    rechecked = stored_as_parquet(gap_recheck.recheck_gaps(history, ctx.sales, ctx.markets), "gap-recheck")
+    table.write(gap_recheck.without_filled_buckets(history, rechecked))
+    return rechecked
+
+
 def dormant_stores_job(spark: SparkSession, root: str) -> DataFrame:
     """Stores whose sale collapsed and whose product then sold zero."""
     ctx = context(spark, root)
@@ -382,6 +401,20 @@ WHERE {" OR ".join(f"(s.market = '{m}' AND s.sales_date BETWEEN DATE '{lo}' AND
 """)
 
 
+def audit_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Findings that rows bring which arrived after the audit had passed their date, added to
+    the row and key findings of a fresh result store."""
+    return late_rows.audit_late_rows(context(spark, root), AuditStore(spark, new_work_dir(spark, "late_audit")))
+
+
+def preview_rule_changes(spark: SparkSession, root: str, proposed: DataFrame | None = None) -> DataFrame:
+    """What a proposed rule sheet would change in the flagged rows; by default one that
+    switches every listed column of the row checks on."""
+    ctx = context(spark, root)
+    sheet = rule_preview.all_columns_on(ctx.rule_sheet) if proposed is None else proposed
+    return rule_preview.preview_rule_changes(ctx, config.RuleBook.load(sheet))
+
+
 def audit_market_run(spark: SparkSession, root: str, market: str = "TH") -> DataFrame:
     """Audit one market end to end into a fresh result store; rows held per table."""
     ctx = context(spark, root)
@@ -571,3 +604,13 @@ def control_char_cells(spark: SparkSession, root: str) -> DataFrame:
     and code points."""
     ctx = context(spark, root)
     return analytics.control_char_cells(ctx.sales, ctx.rules, ctx.markets)
+
+
+def trace_finding_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Retailers, stores, channels, systems, file types and load jobs, alone or in pairs, in
+    which findings pile up."""
+    ctx = context(spark, root)
+    rows = audit.with_error_types(ctx.sales, ctx.rules, ctx.markets, ctx.as_of, "error_types", ctx.retailer_map)
+    keep = ("market", "channel_name", "source_system", "file_type", "bq_job_name")
+    duplicates = rc.duplicate_check(ctx.sales, ctx.rules, ctx.markets, keep=keep)
+    return finding_sources.finding_sources(rows, duplicates, ctx.markets, audit.error_types(ctx.as_of))

@@ -234,14 +234,15 @@ def _masked(name: str, per_market: dict[str, list[str]]) -> Column:
 
 
 def duplicate_rows(
-    rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = ()
+    rows: DataFrame, rules: RuleBook, markets: Markets, scope: tuple[str, ...] = (), touched: Column | None = None
 ) -> tuple[DataFrame, dict[str, list[str]]]:
     """Rows sharing every listed duplicate column with another row of their market.
 
     Groups are counted with a partial (map-side) aggregate, then the rows of groups of
     two or more are found with a null-safe semi join; AQE splits a hot group's join
     partition, where a window would send the whole group to one task. ``scope`` names
-    columns that split a market's rows into separately audited batches.
+    columns that split a market's rows into separately audited batches. With ``touched``,
+    only groups with a row for which it holds are reported.
     """
     per_market = rules.per_market_columns("Duplicate", markets.codes, set(rows.columns))
     keys = _keyed_columns(per_market)
@@ -251,7 +252,12 @@ def duplicate_rows(
         "*", *[_masked(c, per_market).alias(f"_k{i}") for i, c in enumerate(keys)]
     )
     key_cols = [f"_k{i}" for i in range(len(keys))]
-    groups = scoped.groupBy("market", *scope, *key_cols).count().where(F.col("count") > 1).drop("count")
+    groups = (
+        scoped.groupBy("market", *scope, *key_cols)
+        .agg(F.count(F.lit(1)).alias("count"), F.bool_or(F.lit(True) if touched is None else touched).alias("touched"))
+        .where((F.col("count") > 1) & F.col("touched"))
+        .drop("count", "touched")
+    )
     g = groups.alias("g")
     cond = [F.col(f"s.{k}") == F.col(f"g.{k}") for k in ("market", *scope)] + [
         F.col(f"s.{k}").eqNullSafe(F.col(f"g.{k}")) for k in key_cols

@@ -15,7 +15,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,7 +168,13 @@ def row_local_checks(as_of: dt.datetime) -> list[rc.RowCheck]:
     ]
 
 
-def fused_findings(
+def error_types(as_of: dt.datetime) -> list[str]:
+    """The error types of every row and key check that the whole-feed reports cover."""
+    local = [chk.error_type for chk in row_local_checks(as_of)]
+    return [*local, rc.ODD_TYPE_ERROR, rc.DUPLICATE_ERROR, kc.RETAILER_ERROR, kc.STORE_KEY_ERROR, kc.PRODUCT_KEY_ERROR]
+
+
+def fused_entries(
     rows: DataFrame,
     rules: RuleBook,
     markets: Markets,
@@ -177,12 +183,10 @@ def fused_findings(
     retailer_map: DataFrame | None = None,
     key_markets: tuple[list[str] | None, list[str] | None, list[str] | None] = (None, None, None),
     scope: tuple[str, ...] = (),
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Findings of every row-local check, the odd-type check and (with a retailer map)
-    the three key checks in one projection over one scan: the per-market modes and the
-    retailer map are attached by broadcast joins of a bounded size, the checks' entries
-    are concatenated per row and exploded once."""
+) -> tuple[DataFrame, Column]:
+    """The rows with what the checks need joined to them, and each row's finding entries of
+    every row-local check, the odd-type check and (with a retailer map) the three key checks.
+    The per-market modes and the retailer map are attached by joins of a bounded size."""
     source, per_market = (rc.with_odd_type_modes(rows, rules, markets, scope) if with_odd_types else (rows, {}))
     parts = [chk.entries(rows, rules, markets) for chk in row_local_checks(as_of)]
     if per_market:
@@ -190,10 +194,39 @@ def fused_findings(
     if retailer_map is not None:
         source = kc.with_mapped_name(source, retailer_map)
         parts.append(kc.key_entries(*key_markets))
-    entries = F.concat(*[p.cast(f"array<{ENTRY_TYPE}>") for p in parts])
+    return source, F.concat(*[p.cast(f"array<{ENTRY_TYPE}>") for p in parts])
+
+
+def fused_findings(
+    rows: DataFrame,
+    rules: RuleBook,
+    markets: Markets,
+    as_of: dt.datetime,
+    with_odd_types: bool = True,
+    retailer_map: DataFrame | None = None,
+    key_markets: tuple[list[str] | None, list[str] | None, list[str] | None] = (None, None, None),
+    scope: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """The entries of ``fused_entries`` as findings: one projection over one scan, in which
+    the checks' entries are concatenated per row and exploded once."""
+    source, entries = fused_entries(
+        rows, rules, markets, as_of, with_odd_types, retailer_map, key_markets, scope
+    )
     return explode_entries(source, markets, entries, keep)
 
 
+def with_error_types(
+    rows: DataFrame, rules: RuleBook, markets: Markets, as_of: dt.datetime, name: str,
+    retailer_map: DataFrame | None = None,
+) -> DataFrame:
+    """The rows with one more column ``name``: the distinct error types that the fused checks
+    find in each. Duplicates are not among them, as they show only between rows."""
+    source, entries = fused_entries(rows, rules, markets, as_of, retailer_map=retailer_map)
+    types = F.array_distinct(F.transform(entries, lambda e: e["error_type"]))
+    return source.select(*[rows[c] for c in rows.columns], types.alias(name))
+
+
 def fused_row_findings(rows: DataFrame, rules: RuleBook, markets: Markets, as_of: dt.datetime,
                        with_odd_types: bool = True) -> DataFrame:
     """Findings of every row-local check and the odd-type check in one projection."""
