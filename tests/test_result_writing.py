@@ -125,3 +125,12 @@ def test_a_feed_with_a_wrong_column_type_fails_and_a_missing_column_is_reported(
     wider = config.withColumn("contract_columns", F.array_append("contract_columns", F.lit("not_delivered")))
     assert profile.missing_columns(wider, feeds.read_feed(spark, f"{root}/pos_detail.parquet").columns).where(
         F.col("missing_columns").contains("not_delivered")).count() == config.count()
+
+
+def test_rows_of_one_country_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    path = str(tmp_path / "row_findings")
+    sinks.guarded_append(spark, _findings(spark, 60).repartition(6), path, FINDING_SCHEMA)
+    (run,) = os.listdir(path)
+    files = [f for f in os.listdir(f"{path}/{run}/country=Thailand") if f.endswith(".parquet")]
+    assert len(files) == 6
+    assert sinks.read_result_table(spark, path, FINDING_SCHEMA).count() == 60

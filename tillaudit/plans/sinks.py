@@ -71,13 +71,15 @@ def guarded_append(
     created with ``schema``. Returns the rows written per country of the new rows.
     """
     # The overlap test, the counts and the write all read the new rows: compute them once.
+    # There are few countries, so rows stay where they are: dealt out by country, all of a
+    # country's rows would go to one task.
     new_rows = materialize(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     held = materialize(overlapping_countries(new_rows, read_result_table(spark, path, schema), key)).withColumnRenamed(key, "_held")
     same = F.col(key).eqNullSafe(F.col("_held"))
     counts = new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).join(
         held.withColumn("_blocked", F.lit(True)), same, "left").collect()
     if any(not r["_blocked"] for r in counts):
-        append_run(new_rows.join(held, same, "left_anti"), path, key)
+        append_run(new_rows.join(F.broadcast(held), same, "left_anti"), path, key)
     return [AppendResult(r[key], 0 if r["_blocked"] else r["n"]) for r in sorted(counts, key=lambda r: str(r[key]))]
 
 
