@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillaudit import jobs
+from tillaudit.operators import analytics
+from tillaudit.operators import row_checks as rc
 from tillaudit.plans import audit
 
+from .builders import TH, ids, rules, sales
 from .conftest import data_root
 
 ROOT = "sf0.01"
@@ -86,8 +89,6 @@ def test_findings_by_column_count_each_named_column(spark):
 def test_a_hot_duplicate_key_is_split_by_the_skew_join(spark):
     """A third of the rows share one key; with broadcasts off the semi join shuffles and
     AQE splits the hot key's partition instead of sending it to one task."""
-    from tillaudit.operators import row_checks as rc
-
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "16",
@@ -118,3 +119,19 @@ def test_a_hot_duplicate_key_is_split_by_the_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_clean_rows_are_told_apart_without_sorting_whole_rows(spark):
+    """With too many flagged records for a broadcast, the rows meet them in a hash join."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = sales(spark, [{"retailer_name": "A"}, {"retailer_name": None}, {"record_id": None, "retailer_name": None}])
+        found = rc.null_check(rows, rules(Null=["retailer_name"]), TH).withColumn("market", F.lit("TH"))
+        clean, held = analytics.quarantine(rows, found, cut_lineage=True)
+        plan = plan_of(clean)
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
+        assert [r["record_id"] for r in clean.orderBy("record_id").collect()] == [None, 1]
+        assert ids(held) == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -116,12 +116,17 @@ def quarantine(rows: DataFrame, findings: DataFrame, cut_lineage: bool = False)
 
     The flagged records are the quarantined side; every other row is clean. Callers that
     write both sides pass ``cut_lineage=True``: the flagged records are then stored once,
-    so the checks run once and only the clean side reads the rows again.
+    so the checks run once and only the clean side reads the rows again. ``rows`` may lack rows
+    known to be flagged: their records come from the findings.
+
+    The rows are wide and the flagged records can be too many for a broadcast. A hash table of
+    a partition's record ids is small, whereas a merge join would sort, and spill, whole rows.
     """
     held = flagged_records(findings)
     if cut_lineage:
         held = stored_as_parquet(held, "flagged-records")
-    return rows.join(held.select("record_id"), "record_id", "left_anti").select(*rows.columns), held
+    ids = held.select("record_id").hint("shuffle_hash")
+    return rows.join(ids, "record_id", "left_anti").select(*rows.columns), held
 
 
 def column_missing_profile(rows: DataFrame, market_config: DataFrame, markets: Markets) -> DataFrame:
