@@ -33,6 +33,7 @@ PARQUET_OPTIONS = {
     "compression": "zstd",
 }
 _REMEMBERED_CHUNKS = 1_000_000
+_BYTES_AT_ONCE = 4 << 20
 _LONG_CHUNK = 64
 # A mark behind a word of Latin letters is a piece of its own.
 _MARKS = ".,;:!?"
@@ -123,6 +124,21 @@ class ChunkTokens(dict):
         return out
 
 
+def _joined(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a few MB, however many texts that are: the more texts are encoded
+    together, the fewer chunks are looked up again."""
+    held, size = [], 0
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            held.append(batch.slice(at, rows))
+            size += held[-1].nbytes
+            if size >= _BYTES_AT_ONCE:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 @lru_cache(maxsize=1)
 def _chunk_tokens(tokenizer_file: str) -> ChunkTokens:
     """Loaded once in each Python worker, which goes on to use it for later tasks."""
@@ -143,19 +159,17 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, part, offset = _chunk_tokens(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
-                ids = [x + end for x in chunks.encode(rows.column(1).fill_null(""))]
-                counts = np.array([len(x) // 4 for x in ids], dtype=np.int32)
-                ends = np.cumsum(counts, dtype=np.int64)
-                values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(offset + ends - counts),
-                     pa.array(counts), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), values)],
-                    names=[key, "part", "offset", "n_tokens", "ids"],
-                )
-                offset += int(ends[-1])
+        for rows in _joined(batches):
+            ids = [x + end for x in chunks.encode(rows.column(1).fill_null(""))]
+            counts = np.array([len(x) // 4 for x in ids], dtype=np.int32)
+            ends = np.cumsum(counts, dtype=np.int64)
+            values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(offset + ends - counts),
+                 pa.array(counts), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), values)],
+                names=[key, "part", "offset", "n_tokens", "ids"],
+            )
+            offset += int(ends[-1])
 
     writer = (
         documents.select(key, text).repartitionByRange(F.col(key)).sortWithinPartitions(key, text)
