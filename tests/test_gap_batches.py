@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillaudit.operators import gaps
 from tillaudit.schema import GAP_COLUMNS
+from tillaudit.sources.config import Market, Markets
+
+from .builders import sales
 
 SCHEMA = (
     "country string, entity_type string, entity string, missing_period string, period_start_date date, "
@@ -76,3 +79,31 @@ def test_replay_windows_merge_like_a_month_by_month_run(spark):
     stored = ctx.gap_history.where(F.col("entity_type") == "product").select(*GAP_COLUMNS)
     assert new.count() > 0
     assert rows(gaps.merge_gap_history(stored, new, batch="batch")) == rows(sequential(stored, new))
+
+
+def test_found_gaps_are_merged_without_moving_them(spark):
+    """Markets of one country share their products' gaps, so no gap comes twice; and where the
+    history is too long for a broadcast, stretches of gaps are dealt out, not single gaps."""
+    markets = Markets({m: Market(m, "Thailand", "WK", ()) for m in ("TH", "T2")})
+    days = [dt.date(2024, 1, 1), dt.date(2024, 6, 3)]
+    feed = sales(spark, [{"market": m, "prod_key": p, "sales_date": d} for m in ("TH", "T2") for p in "PQ" for d in days])
+    plain = gaps.product_gaps(feed, markets)
+    assert plain.count() == plain.distinct().count() > 0
+    stored = spark.createDataFrame([week("Q", "2024-01-01", 0), week("Q", "2024-03-04", 0)], SCHEMA).drop("batch")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = gaps.product_stretches(feed, markets)
+        merged = gaps.merge_gap_history(stored, found, stretches=True)
+        plan = merged._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        listed = next(i for i, line in enumerate(plan) if "Generate explode(sequence(" in line)
+        above, depth = [], plan[listed].index("Generate")
+        for line in reversed(plan[:listed]):
+            at = len(line) - len(line.lstrip(" :+-"))
+            if at < depth:
+                above.append(line.strip(" :+-"))
+                depth = at
+        assert above and not [line for line in above if line.startswith(("Join", "Aggregate"))]
+        assert rows(merged) == rows(gaps.merge_gap_history(stored, plain))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

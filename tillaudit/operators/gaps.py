@@ -18,6 +18,8 @@ from ..schema import GAP_COLUMNS
 from ..session import materialize, stored_as_parquet
 from ..sources.config import Markets
 
+GAPS_PER_TASK = 1_000_000
+
 GRAINS = ("Week", "Half-Week", "Month", "Quarter", "Year")
 
 RETAILER = {"entity_type": "retailer", "error_type": "Missing Retailer Error", "columns": "retailer_name"}
@@ -73,16 +75,17 @@ def reported_period(grain: Column, gap_start: Column, gap_end: Column) -> tuple[
     return start, end
 
 
-def find_gaps(
+def gap_stretches(
     rows: DataFrame, entity: str, markets: Markets, labels: dict[str, str], scope: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Every empty bucket of every grain within each entity's span, one row per bucket.
-    ``scope`` columns split a market's rows into separately audited batches and are
-    carried to the output."""
-    key = ["market", *scope, "entity"]
+    """Every stretch of empty buckets of every grain within each entity's span, by the numbers
+    of its first and last bucket. None comes twice, and they are far fewer than the buckets.
+    ``scope`` columns split a market's rows into separately audited batches and are carried to
+    the output."""
+    key = ["country", *scope, "entity"]
     dates = (
         rows.where(F.col("sales_date").isNotNull() & F.col(entity).isNotNull() & F.col("market").isin(*markets.codes))
-        .select("market", *scope, F.col(entity).alias("entity"), "sales_date")
+        .select(markets.country().alias("country"), *scope, F.col(entity).alias("entity"), "sales_date")
         .distinct()
     )
     span = Window.partitionBy(*key)
@@ -91,44 +94,57 @@ def find_gaps(
         *key, "first_date", F.explode(_bucket_indexes(F.col("sales_date"), F.col("first_date"))).alias("b")
     ).select(*key, "first_date", "b.grain", "b.idx").distinct()
     seq = Window.partitionBy(*key, "grain").orderBy("idx")
-    holes = (
+    return (
         buckets.withColumn("next_idx", F.lead("idx").over(seq))
         .where(F.col("next_idx") > F.col("idx") + 1)
-        .select(*key, "first_date", "grain", F.explode(F.sequence(F.col("idx") + 1, F.col("next_idx") - 1)).alias("idx"))
+        .select(
+            *key,
+            F.col("grain").alias("missing_period"),
+            "first_date",
+            (F.col("idx") + 1).alias("from_idx"),
+            (F.col("next_idx") - 1).alias("to_idx"),
+            *[F.lit(text).alias(name) for name, text in labels.items()],
+        )
     )
-    gap_start, gap_end = _bucket_bounds(F.col("grain"), F.col("idx"), F.col("first_date"))
-    holes = holes.select(markets.country().alias("country"), *scope, "entity", "grain", gap_start.alias("gap_start"),
-                         gap_end.alias("gap_end"))
-    p_start, p_end = reported_period(F.col("grain"), F.col("gap_start"), F.col("gap_end"))
-    return holes.select(
-        "country",
-        F.lit(labels["entity_type"]).alias("entity_type"),
-        "entity",
-        F.col("grain").alias("missing_period"),
-        p_start.alias("period_start_date"),
-        p_end.alias("period_end_date"),
-        (F.datediff(p_end, p_start) + 1).cast("int").alias("days_missing"),
-        F.lit(labels["error_type"]).alias("error_type"),
-        F.lit(labels["columns"]).alias("columns"),
-        "gap_start",
-        "gap_end",
-        *scope,
+
+
+def list_gaps(stretches: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """The empty buckets of the stretches, one row per bucket."""
+    grain = F.col("missing_period")
+    buckets = stretches.select("*", F.explode(F.sequence("from_idx", "to_idx")).alias("idx"))
+    gap_start, gap_end = _bucket_bounds(grain, F.col("idx"), F.col("first_date"))
+    holes = buckets.select("*", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
+    p_start, p_end = reported_period(grain, F.col("gap_start"), F.col("gap_end"))
+    days = (F.datediff("period_end_date", "period_start_date") + 1).cast("int").alias("days_missing")
+    return (
+        holes.select("*", p_start.alias("period_start_date"), p_end.alias("period_end_date"))
+        .select("*", days)
+        .select(*GAP_COLUMNS, *scope)
     )
 
 
+def retailer_stretches(rows: DataFrame, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
+    return gap_stretches(rows, "retailer_name", markets, RETAILER, scope)
+
+
+def product_stretches(rows: DataFrame, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
+    return gap_stretches(rows, "prod_key", markets, PRODUCT, scope)
+
+
 def retailer_gaps(rows: DataFrame, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
-    return find_gaps(rows, "retailer_name", markets, RETAILER, scope)
+    return list_gaps(retailer_stretches(rows, markets, scope), scope)
 
 
 def product_gaps(rows: DataFrame, markets: Markets, scope: tuple[str, ...] = ()) -> DataFrame:
-    return find_gaps(rows, "prod_key", markets, PRODUCT, scope)
+    return list_gaps(product_stretches(rows, markets, scope), scope)
 
 
 GAP_KEY = ["country", "entity_type", "entity", "missing_period"]
 
 
 def merge_gap_history(
-    history: DataFrame, new_gaps: DataFrame, cut_lineage: bool = True, batch: str | None = None
+    history: DataFrame, new_gaps: DataFrame, cut_lineage: bool = True, batch: str | None = None,
+    stretches: bool = False,
 ) -> DataFrame:
     """Merge new gaps into the stored history, per country, entity type, entity and grain.
 
@@ -148,19 +164,28 @@ def merge_gap_history(
     entity and grain without history are added as they are and take no part in this. The
     new gaps, the distinct history and the runs are read several times, so they are stored
     once instead of being recomputed from the sales rows; callers whose inputs are already
-    stored pass ``cut_lineage=False``. Merging the output again with the same new gaps
-    changes nothing.
+    stored pass ``cut_lineage=False``. With ``stretches``, the new
+    gaps are given as ``gap_stretches`` finds them: those are stored and compared with the
+    history's entities, and the many gaps they stand for are listed only afterwards.
+    Merging the output again with the same new gaps changes nothing.
     """
     keep = materialize if cut_lineage else (lambda df: df)
     hist = keep(history.select(*GAP_COLUMNS).distinct())
     order_col = batch or "_batch"
-    new = new_gaps.select(*GAP_COLUMNS, (F.col(batch) if batch else F.lit(0)).alias(order_col)).distinct()
     unseen = None
-    if not batch:  # gaps of consecutive batches can extend each other, with or without history
-        new = stored_as_parquet(new, "new-gaps") if cut_lineage else new
+    if stretches:
+        found = stored_as_parquet(new_gaps, "gap-stretches")
         known = hist.select(*GAP_KEY).distinct()
-        unseen = new.join(known, GAP_KEY, "left_anti").select(*GAP_COLUMNS)
-        new = new.join(known, GAP_KEY, "left_semi")
+        n_gaps = found.agg(F.sum(F.col("to_idx") - F.col("from_idx") + 1)).first()[0] or 0
+        unseen = list_gaps(found.join(known, GAP_KEY, "left_anti").repartition(n_gaps // GAPS_PER_TASK + 1))
+        new = list_gaps(found.join(known, GAP_KEY, "left_semi")).withColumn(order_col, F.lit(0))
+    else:
+        new = new_gaps.select(*GAP_COLUMNS, (F.col(batch) if batch else F.lit(0)).alias(order_col)).distinct()
+        if not batch:  # gaps of consecutive batches can extend each other, with or without history
+            new = stored_as_parquet(new, "new-gaps") if cut_lineage else new
+            known = hist.select(*GAP_KEY).distinct()
+            unseen = new.join(known, GAP_KEY, "left_anti").select(*GAP_COLUMNS)
+            new = new.join(known, GAP_KEY, "left_semi")
 
     # 1. Coverage: the latest stored end among stored gaps starting no later.
     tagged = hist.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)), allowMissingColumns=True)
