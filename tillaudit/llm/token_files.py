@@ -10,6 +10,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,12 @@ PARQUET_OPTIONS = {
     "parquet.enable.dictionary#n_tokens": "false",
     "compression": "zstd",
 }
-_REMEMBERED_CHUNKS = 1_000_000
+# Chunks that each Python worker remembers, at some 200 bytes each.
+_REMEMBERED_CHUNKS = 800_000
 _BYTES_AT_ONCE = 4 << 20
 _LONG_CHUNK = 64
+# A long string is encoded more slowly than the same chunks in several short ones.
+_CHUNKS_A_STRING = 100
 # A mark behind a word of Latin letters is a piece of its own.
 _MARKS = ".,;:!?"
 _LATIN_END = "\u0250"
@@ -74,7 +78,7 @@ class ChunkTokens(dict):
         return self._ids(" " + chunk).tobytes()
 
     def _learn(self, chunks: set[str]) -> None:
-        """Encode new short chunks in one go; a token with a leading space starts the next chunk."""
+        """Encode new short chunks, many in one go; a token with a leading space starts the next chunk."""
         new, marked = [], []
         for c in chunks:
             if c not in self and 0 < len(c) < _LONG_CHUNK and " " not in c:
@@ -83,20 +87,18 @@ class ChunkTokens(dict):
                 else:
                     new.append(c)
         new += [c for c in {c[:-1] for c in marked}.difference(chunks) if c not in self]
-        if new:
-            ids = self._ids(" " + " ".join(new))
+        for i in range(0, len(new), _CHUNKS_A_STRING):
+            some = new[i : i + _CHUNKS_A_STRING]
+            ids = self._ids(" " + " ".join(some))
             starts = np.flatnonzero(self.starts_chunk[ids]) * 4
             raw, ends = ids.tobytes(), np.append(starts[1:], 4 * len(ids))
-            self.update(zip(new, [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], strict=True))
+            self.update(zip(some, [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], strict=True))
         for c in marked:
             self[c] = self[c[:-1]] + self.marks[c[-1]]
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The token ids of each text. Chunks are cut, told apart and put together as columns, so
         only distinct ones are looked up."""
-        if len(self) > _REMEMBERED_CHUNKS:
-            self.clear()
-            self.heads.clear()
         cut = pc.split_pattern(texts, " ")
         coded = cut.flatten().dictionary_encode()
         distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
@@ -121,8 +123,18 @@ class ChunkTokens(dict):
                 out.append(b"".join([self._head(first), *map(self.__getitem__, chunks)]))
             else:
                 out.append(self._head(distinct[head]) + data[begin:end])
+        self._forget(distinct, known)
         return out
 
+    def _forget(self, chunks: list[str], ids: list[bytes]) -> None:
+        """Once too many chunks are remembered, keep only the latest, which frequent words are among."""
+        if len(self) > _REMEMBERED_CHUNKS:
+            self.clear()
+            latest = islice(zip(chunks, ids, strict=True), _REMEMBERED_CHUNKS // 2)
+            self.update((chunk, found) for chunk, found in latest if 0 < len(chunk) < _LONG_CHUNK)
+        if len(self.heads) > _REMEMBERED_CHUNKS // 10:
+            self.heads.clear()
+
 
 def _joined(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The rows in batches of a few MB, however many texts that are: the more texts are encoded
