@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -81,3 +82,19 @@ def test_scores_stay_exact_beyond_64_bits(spark):
         [("x", 0, "", 10**15), ("x", 1, "a", big + 3), ("x", 1, "b", big + 11), ("x", 2, "a b", big)],
         "group string, size int, phrase string, n long")
     assert collocations.scored(counts).first()["score"] == 10**6 * big * big // ((big + 3) * (big + 11))
+
+
+def test_each_distinct_word_is_hashed_once(monkeypatch):
+    hashed = Counter()
+
+    class Hashes:
+        @staticmethod
+        def crc32(data):
+            hashed[data] += 1
+            return zlib.crc32(data)
+
+    monkeypatch.setattr(collocations, "zlib", Hashes)
+    frequent = np.full(collocations.FILTER_BITS // 64, 2**64 - 1, dtype=np.uint64)
+    chunks = [b"one two three one two", b"two three one two"]
+    found = list(collocations.count_phrases(["x", "x"], chunks, np.ones(2, dtype=np.int64), range(3, 4), frequent))
+    assert found and hashed == {b"x": 1, b"one": 1, b"two": 1, b"three": 1}

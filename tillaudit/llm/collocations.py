@@ -38,24 +38,24 @@ _NORMAL = bytes(
 _NO_WORD = b"\n"
 
 
-def _is_trigger(word: bytes) -> bool:
-    return zlib.crc32(word) % TRIGGER_SHARE == 0
-
-
 class Coded(NamedTuple):
-    """Words as numbers, with what is known of each distinct one."""
+    """Words as numbers, with the hash of each. Distinct words are hashed once."""
 
     words: pa.DictionaryArray
     codes: np.ndarray
+    hashes: np.ndarray
 
     @classmethod
-    def of(cls, words: list[bytes]) -> Coded:
-        coded = pa.array(words, pa.binary()).dictionary_encode()
-        return cls(coded, coded.indices.to_numpy().astype(np.int64))
+    def of(cls, words: pa.BinaryArray) -> Coded:
+        coded = words.dictionary_encode()
+        codes, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy(zero_copy_only=False)
+        return cls(coded, codes, np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct))[codes])
+
+    def are(self, word: bytes) -> np.ndarray:
+        return pc.equal(self.words.dictionary, pa.scalar(word, pa.binary())).to_numpy(zero_copy_only=False)[self.codes]
 
-    def each(self, describe, dtype) -> np.ndarray:
-        """``describe`` of every word, computed once per distinct one."""
-        return np.array([describe(w) for w in self.words.dictionary.to_pylist()], dtype=dtype)[self.codes]
+    def are_triggers(self) -> np.ndarray:
+        return self.hashes % TRIGGER_SHARE == 0
 
 
 def parse_texts(groups: list[str], texts: list[bytes | None], overlap: int) -> tuple[list[str], list[bytes]]:
@@ -70,10 +70,10 @@ def parse_texts(groups: list[str], texts: list[bytes | None], overlap: int) -> t
         words += filter(None, marked.split(b" "))
         words.append(_NO_WORD)
         ends_of_texts.append(len(words))
-    coded = Coded.of(words)
-    gap = coded.each(lambda w: w == _NO_WORD, bool)
+    coded = Coded.of(pa.array(words, pa.binary()))
+    gap = coded.are(_NO_WORD)
     real, gaps = np.flatnonzero(~gap), np.flatnonzero(gap)
-    last = coded.each(_is_trigger, bool)[real] | gap[real + 1]
+    last = coded.are_triggers()[real] | gap[real + 1]
     ends = np.flatnonzero(last)
     starts = real[np.append(0, ends[:-1] + 1)] if len(ends) else ends
     stops = np.minimum(real[ends] + 1 + overlap, gaps[np.searchsorted(gaps, real[ends])])
@@ -102,23 +102,22 @@ def count_phrases(
     Size 0 counts all words, as one empty phrase. With a bit table of ``frequent`` phrases,
     only phrases are counted whose two parts one word shorter than ``sizes.start`` are in it.
     """
-    split = [c.split(b" ") for c in chunks]
-    lengths = np.array([len(s) for s in split])
-    coded = Coded.of([w for s in split for w in s])
+    split = pc.split_pattern(pa.array(chunks, pa.binary()), b" ")
+    lengths = np.diff(split.offsets.to_numpy()).astype(np.int64)
+    coded = Coded.of(split.flatten())
     chunk = np.repeat(np.arange(len(chunks)), lengths)
     starts = np.cumsum(lengths) - lengths
     place = np.arange(len(chunk)) - starts[chunk]
     left = lengths[chunk] - place
     # A chunk's own words end with its first trigger.
-    triggers = np.where(coded.each(_is_trigger, bool), place, len(chunk))
+    triggers = np.where(coded.are_triggers(), place, len(chunk))
     wanted = place <= np.minimum.reduceat(triggers, starts)[chunk]
     names = pa.array(groups, pa.string()).dictionary_encode()
     group_codes = names.indices.to_numpy().astype(np.int64)[chunk]
     if frequent is not None:
-        word_hash = coded.each(zlib.crc32, np.int64)
         hashes = np.array([zlib.crc32(g.encode()) for g in names.dictionary.to_pylist()], dtype=np.int64)[group_codes] % FILTER_BITS
         for i in range(sizes.start - 1):
-            hashes = (hashes * _FOLD + np.roll(word_hash, -i)) % FILTER_BITS
+            hashes = (hashes * _FOLD + np.roll(coded.hashes, -i)) % FILTER_BITS
         known = (frequent[hashes >> 6] >> (hashes & 63).astype(np.uint64)) & np.uint64(1) == 1
         wanted &= (left >= sizes.start) & known & np.roll(known, -1)
     at = np.flatnonzero(wanted)
